@@ -13,6 +13,7 @@ from rollbook.functions.parse import (
 from rollbook.functions.school import (
     SCHOOL_NAME_ALIASES,
     canonical_school_name,
+    end_year_from_school_year,
     school_year_from_end_year,
     school_year_from_month,
     school_year_from_path,
@@ -31,6 +32,7 @@ __all__ = [
     "to_number",
     "SCHOOL_NAME_ALIASES",
     "canonical_school_name",
+    "end_year_from_school_year",
     "school_year_from_end_year",
     "school_year_from_month",
     "school_year_from_path",

@@ -77,11 +77,10 @@ def cell(name: str) -> Column:
     return F.try_element_at(hits, F.lit(1))["value"]
 
 
-def result_rows(raw: DataFrame, subjects: Sequence[str]) -> DataFrame:
-    """Rows of the given subjects' files, typed and deduplicated: integer
-    state id and grade (rows lacking either dropped), the first row per
-    (subject, ssid, year, grade) in input order."""
-    rows = raw.select(
+def typed_rows(raw: DataFrame, subjects: Sequence[str]) -> DataFrame:
+    """Every row of the given subjects' files, typed: subject and school year
+    from the path, integer state id and grade, cells named by column."""
+    return raw.select(
         subject_of_path("src_file").alias("subject"),
         school_year_from_path("src_file").alias("school_year"),
         to_int_id("student_id").alias("ssid"),
@@ -94,6 +93,13 @@ def result_rows(raw: DataFrame, subjects: Sequence[str]) -> DataFrame:
         "src_file",
         "src_line",
     ).where(F.col("subject").isin(list(subjects)))
+
+
+def result_rows(raw: DataFrame, subjects: Sequence[str]) -> DataFrame:
+    """Rows of the given subjects' files as the loads keep them: integer
+    state id and grade (rows lacking either dropped), the first row per
+    (subject, ssid, year, grade) in input order."""
+    rows = typed_rows(raw, subjects)
     rows = rows.where(F.col("ssid").isNotNull() & F.col("grade").isNotNull())
     return keep_first(rows, ["subject", "ssid", "school_year", "grade"])
 
