@@ -266,8 +266,8 @@ r AS (
 ),
 lv AS (
   SELECT ssid, year,
-    arg_min(level, (src_file, src_line)) FILTER (WHERE subject = 'ela') AS ela_level,
-    arg_min(level, (src_file, src_line)) FILTER (WHERE subject = 'math') AS math_level
+    arg_min_null(level, (src_file, src_line)) FILTER (WHERE subject = 'ela') AS ela_level,
+    arg_min_null(level, (src_file, src_line)) FILTER (WHERE subject = 'math') AS math_level
   FROM r WHERE ssid IS NOT NULL AND subject IN ('ela', 'math') GROUP BY ALL
 )
 SELECT b.local_id, b.school_year, b.grade, b.ssid, b.membership, b.membership >= 160 AS full_year,
