@@ -10,6 +10,7 @@ from rollbook.operators.reshape import (
     union_tagged,
     unpivot_dated,
 )
+from rollbook.operators.graph import NotConverged, connected_components
 from rollbook.operators.filters import drop_blank, drop_null_keys, keep_latest_value
 from rollbook.operators.quality import (
     KeyViolation,
@@ -32,6 +33,8 @@ __all__ = [
     "select_strict",
     "union_tagged",
     "unpivot_dated",
+    "NotConverged",
+    "connected_components",
     "drop_blank",
     "drop_null_keys",
     "keep_latest_value",
