@@ -68,19 +68,6 @@ def attendance_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(FACT_ATTENDANCE_DAILY)
 
 
-def attendance_year_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload 2025-26 from a partial batch (even student ids only): the year
-    becomes exactly the batch, the other years stay as stored, and loading
-    the batch a second time changes nothing."""
-    store = fresh_store(spark, "attendance_year_replace")
-    periods = read_feed(spark, data_dir, "attendance_periods")
-    store.replace_partitions(FACT_ATTENDANCE_DAILY, daily_attendance(periods, per_year=True))
-    batch = attendance_batch(periods, CURRENT_SCHOOL_YEAR).where(F.col("local_id") % 2 == 0)
-    for _ in range(2):
-        store.replace_partitions(FACT_ATTENDANCE_DAILY, batch)
-    return store.read(FACT_ATTENDANCE_DAILY)
-
-
 def daily_rollup_sql(where: str) -> str:
     """Per-year student-day rollup of the period rows matching `where`, as plain SQL."""
     return f"""

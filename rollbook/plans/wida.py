@@ -89,22 +89,7 @@ def wida_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(FACT_WIDA)
 
 
-def wida_partial_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert a batch carrying only three domains over a stored full pivot.
-
-    Stored: the pivot of even score ids, all eight domains. Batch: the pivot
-    of odd score ids with only Overall, Listening and Speaking columns, so
-    those overwrite (NULLs included) and the other five keep stored values.
-    """
-    store = fresh_store(spark, "wida_partial_upsert")
-    scores = read_feed(spark, data_dir, "wida_scores")
-    store.upsert(FACT_WIDA, wida_batch(scores.where(F.col("score_id") % 2 == 0)))
-    three = ("Overall", "Listening", "Speaking")
-    store.upsert(FACT_WIDA, wida_batch(scores.where(F.col("score_id") % 2 == 1), three))
-    return store.read(FACT_WIDA)
-
-
-def _wida_pivot_sql(where: str, domains=WIDA_DOMAINS) -> str:
+def wida_pivot_sql(where: str, domains=WIDA_DOMAINS) -> str:
     cols = ", ".join(
         f"arg_min({q.number('score')}, score_id) FILTER (WHERE title = '{TITLE_PREFIX}{d}') AS {d.lower()}"
         for d in domains
@@ -120,16 +105,4 @@ GROUP BY student_id, year
 
 
 # The English-proficiency fact as plain SQL.
-WIDA_SQL = _wida_pivot_sql("true")
-
-# The partial upsert of odd-id Overall/Listening/Speaking over the even-id pivot, as plain SQL.
-WIDA_PARTIAL_UPSERT_SQL = f"""
-WITH s AS ({_wida_pivot_sql("score_id % 2 = 0")}),
-b AS ({_wida_pivot_sql("score_id % 2 = 1", ("Overall", "Listening", "Speaking"))})
-SELECT coalesce(b.local_id, s.local_id) AS local_id, coalesce(b.school_year, s.school_year) AS school_year,
-  CASE WHEN b.local_id IS NOT NULL THEN b.overall ELSE s.overall END AS overall,
-  CASE WHEN b.local_id IS NOT NULL THEN b.listening ELSE s.listening END AS listening,
-  CASE WHEN b.local_id IS NOT NULL THEN b.speaking ELSE s.speaking END AS speaking,
-  s.reading, s.writing, s.comprehension, s.literacy, s.oral
-FROM s FULL OUTER JOIN b ON s.local_id = b.local_id AND s.school_year = b.school_year
-"""
+WIDA_SQL = wida_pivot_sql("true")

@@ -222,7 +222,7 @@ class TableStore:
 def merge_by_key(
     stored: DataFrame, batch: DataFrame, key: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Stored rows overlaid by batch rows on `key`.
+    """Stored rows overlaid by batch rows on `key` (NULL key parts match NULL).
 
     With every column in the batch this is an anti-join plus union. With a
     partial batch it is a full outer join with a presence marker: a batch
@@ -230,21 +230,25 @@ def merge_by_key(
     NULL (`coalesce` would wrongly keep the stored value).
     """
     key = list(key)
+    bkeys = {k: f"_bk_{k}" for k in key}
     if set(columns) <= set(batch.columns):
-        kept = stored.join(batch.select(*key), on=key, how="left_anti")
+        keys = batch.select(*[F.col(k).alias(bkeys[k]) for k in key])
+        cond = [stored[k].eqNullSafe(keys[bkeys[k]]) for k in key]
+        kept = stored.join(keys, on=cond, how="left_anti")
         return kept.select(*columns).unionByName(batch.select(*columns))
     b = batch.select(
-        *key,
+        *[F.col(k).alias(bkeys[k]) for k in key],
         *[F.col(c).alias(f"_b_{c}") for c in batch.columns if c not in key],
         F.lit(True).alias("_in_batch"),
     )
-    j = stored.join(b, on=key, how="full_outer")
+    cond = [stored[k].eqNullSafe(b[bkeys[k]]) for k in key]
+    j = stored.join(b, on=cond, how="full_outer")
     out = []
     for c in columns:
         if c in key:
-            out.append(F.col(c))
+            out.append(F.when(F.col("_in_batch"), F.col(bkeys[c])).otherwise(stored[c]).alias(c))
         elif c in batch.columns:
-            out.append(F.when(F.col("_in_batch"), F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c))
+            out.append(F.when(F.col("_in_batch"), F.col(f"_b_{c}")).otherwise(stored[c]).alias(c))
         else:
-            out.append(F.col(c))
+            out.append(stored[c].alias(c))
     return j.select(*out)
