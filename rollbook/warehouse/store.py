@@ -149,8 +149,16 @@ class TableStore:
         return df
 
     # ----------------------------------------------------------------- write
-    def _write_commit(self, spec: TableSpec, df: DataFrame) -> str:
-        path = f"{self.table_dir(spec)}/{COMMIT_PREFIX}{new_stamp()}"
+    def has_tag(self, spec: TableSpec, tag: str) -> bool:
+        """Whether a committed write carries `tag` (used to apply a streaming
+        micro-batch exactly once)."""
+        return any(c.endswith(f"-{tag}") for c in self.commits(spec))
+
+    def _write_commit(self, spec: TableSpec, df: DataFrame, tag: str | None = None) -> str:
+        if tag is not None and not re.fullmatch(r"[A-Za-z0-9_.]+", tag):
+            raise ValueError(f"commit tag must be letters, digits, '_' or '.': {tag!r}")
+        name = new_stamp() + (f"-{tag}" if tag else "")
+        path = f"{self.table_dir(spec)}/{COMMIT_PREFIX}{name}"
         writer = df.write.mode("errorifexists")
         if spec.partition_by is not None:
             writer = writer.partitionBy(spec.partition_by)
@@ -180,20 +188,20 @@ class TableStore:
             raise ValueError(f"{spec.name} is partitioned; use replace_partitions")
         self._write_commit(spec, self.conform(spec, df))
 
-    def append(self, spec: TableSpec, df: DataFrame) -> None:
+    def append(self, spec: TableSpec, df: DataFrame, tag: str | None = None) -> None:
         """Add rows; nothing stored changes."""
         if spec.mode != "append":
             raise ValueError(f"{spec.name} is not an append table")
-        self._write_commit(spec, self.conform(spec, df))
+        self._write_commit(spec, self.conform(spec, df), tag)
 
-    def replace_partitions(self, spec: TableSpec, df: DataFrame) -> None:
+    def replace_partitions(self, spec: TableSpec, df: DataFrame, tag: str | None = None) -> None:
         """Each partition value present in `df` becomes exactly `df`'s rows;
         other partitions stay as stored. An empty batch changes nothing."""
         if spec.partition_by is None:
             raise ValueError(f"{spec.name} has no partition column")
-        self._write_commit(spec, self.conform(spec, df))
+        self._write_commit(spec, self.conform(spec, df), tag)
 
-    def upsert(self, spec: TableSpec, batch: DataFrame) -> None:
+    def upsert(self, spec: TableSpec, batch: DataFrame, tag: str | None = None) -> None:
         """Insert new keys, update matched ones, never delete.
 
         Only the batch's columns change on a matched key, and a NULL in the
@@ -216,7 +224,7 @@ class TableStore:
         else:
             stored = self.read(spec)
         merged = merge_by_key(stored, batch, key, spec.column_names)
-        self._write_commit(spec, merged)
+        self._write_commit(spec, merged, tag)
 
 
 def merge_by_key(
