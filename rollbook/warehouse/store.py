@@ -186,6 +186,8 @@ class TableStore:
         """Make `df` the whole table (a new commit; older ones are ignored)."""
         if spec.partition_by is not None:
             raise ValueError(f"{spec.name} is partitioned; use replace_partitions")
+        if spec.mode == "append":
+            raise ValueError(f"{spec.name} is append-only")
         self._write_commit(spec, self.conform(spec, df))
 
     def append(self, spec: TableSpec, df: DataFrame, tag: str | None = None) -> None:
