@@ -79,25 +79,27 @@ def math_batch(raw: DataFrame) -> DataFrame:
     return subject_batch(clean_benchmark(raw), FACT_ACADIENCE_MATH, "math")
 
 
+SUBJECT_FACTS = {"reading": FACT_ACADIENCE_READING, "math": FACT_ACADIENCE_MATH}
+
+
 def load_acadience(
     store: TableStore,
     raw: DataFrame,
     started: _dt.datetime | None = None,
     backfill: bool = False,
     raise_on_failure: bool = True,
+    subjects: tuple[str, ...] = ("reading", "math"),
 ) -> LoadResult:
     """Replace the raw snapshot (skipped for a backfill), then upsert the
-    reading and math facts; both batches are validated before writing."""
+    reading and math facts; both batches are validated before writing.
+    The cleaned, deduplicated export is computed once for both subjects."""
     started = started or utc_now()
 
     def steps() -> int:
         if not backfill:
             write_snapshot(store, RAW_SNAPSHOT, raw, started, keep_all=False)
-        clean = clean_benchmark(raw)
-        batches = {
-            FACT_ACADIENCE_READING: subject_batch(clean, FACT_ACADIENCE_READING, "reading"),
-            FACT_ACADIENCE_MATH: subject_batch(clean, FACT_ACADIENCE_MATH, "math"),
-        }
+        clean = materialize(clean_benchmark(raw))
+        batches = {SUBJECT_FACTS[s]: subject_batch(clean, SUBJECT_FACTS[s], s) for s in subjects}
         batches = {spec: materialize(b) for spec, b in batches.items()}
         for spec, batch in batches.items():
             require_valid_keys(batch, spec.key, spec.name)

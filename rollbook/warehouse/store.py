@@ -216,9 +216,13 @@ class TableStore:
         missing_key = [k for k in key if k not in batch.columns]
         if missing_key:
             raise ValueError(f"{spec.name}: batch lacks key columns {missing_key}")
+        if spec.partition_by is not None and spec.partition_by not in key:
+            raise ValueError(f"{spec.name}: partition column must be part of the key")
+        if not self.commits(spec):
+            # Nothing stored yet: the batch is the table (absent columns are NULL).
+            self._write_commit(spec, self.conform(spec, batch), tag)
+            return
         if spec.partition_by is not None:
-            if spec.partition_by not in key:
-                raise ValueError(f"{spec.name}: partition column must be part of the key")
             values = [r[0] for r in batch.select(spec.partition_by).distinct().collect()]
             if not values:
                 return
