@@ -1,4 +1,4 @@
-"""SQL text for the reference queries that test the loads and reports.
+"""SQL text for the plain-SQL statements that test the loads and reports.
 
 Each report module keeps, beside its Spark code, a plain SQL statement of
 what it computes, runnable by DuckDB over the landed tables registered as

@@ -52,3 +52,29 @@ def test_load_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, name, query, sql
     if df.count() == 0:
         pytest.skip("the load refuses this batch (key check); covered by the key-check tests")
     assert_same(df, duck_odd, sql)
+
+
+def test_repeated_school_id_fails_the_load_and_is_audited(spark, odd_dir):
+    from rollbook.plans.common import fresh_store
+    from rollbook.sources import read_feed
+    from rollbook.warehouse.tables import DIM_SCHOOLS, ETL_RUNS
+
+    store = fresh_store(spark, "school_key_check")
+    res = sis.load_sis(store, read_feed(spark, odd_dir, "student_export"), tables=("dim_schools",),
+                       raise_on_failure=False)
+    assert res.status == "failure" and "school_id=" in res.error_message
+    assert store.read(DIM_SCHOOLS).count() == 0
+    audit = store.read(ETL_RUNS).collect()
+    assert [(r["source"], r["status"], r["row_count"]) for r in audit] == [("sis", "failure", 0)]
+
+
+def test_probe_key_collision_fails_naming_the_keys(spark, odd_dir):
+    from rollbook.plans.common import fresh_store
+    from rollbook.sources import read_feed
+    from rollbook.warehouse.tables import FACT_ACADIENCE_PM
+
+    store = fresh_store(spark, "probe_key_check")
+    res = acadience_pm.load_acadience_pm(store, read_feed(spark, odd_dir, "acadience_progress"),
+                                         raise_on_failure=False)
+    assert res.status == "failure" and "ssid=" in res.error_message
+    assert store.read(FACT_ACADIENCE_PM).count() == 0
