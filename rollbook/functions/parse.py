@@ -72,3 +72,12 @@ def to_date_lenient(c: Column | str, formats: tuple[str, ...] = DATE_FORMATS) ->
     """Text to date over the declared layouts; `00/00/0000`, `unknown` give NULL."""
     t = F.trim(_col(c).cast("string"))
     return F.coalesce(*[F.try_to_date(t, fmt) for fmt in formats])
+
+
+def strict_int(c: Column | str, what: str = "value") -> Column:
+    """Integer cast that fails the job on NULL or unreadable input, for
+    columns a load must never see empty."""
+    col = _col(c)
+    v = col.cast("string").try_cast("bigint")
+    message = F.concat(F.lit(f"unreadable {what}: "), F.coalesce(col.cast("string"), F.lit("NULL")))
+    return F.when(v.isNull(), F.raise_error(message)).otherwise(v)

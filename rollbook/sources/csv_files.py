@@ -178,3 +178,108 @@ def value_from_path(pattern: str, group: int = 1, path: Column | str = "src_file
 def snake_case(name: str) -> str:
     """`Student State ID` to `student_state_id`."""
     return re.sub(r"[^0-9a-z]+", "_", name.strip().lower()).strip("_")
+
+
+def read_csv_years(
+    spark: SparkSession,
+    folder: str,
+    years: Sequence[str] | None = None,
+    na_tokens: Iterable[str] | None = NA_TOKENS,
+) -> DataFrame:
+    """One file per school year, `{folder}/{YY-YY}.csv`, with `school_year`
+    taken from the file name.
+
+    With `years`, only those files are read and missing ones are skipped;
+    an error is raised when none of them exists.
+    """
+    if years is None:
+        pattern = f"{folder.rstrip('/')}/*.csv"
+    else:
+        present = [y for y in years if list_files(spark, f"{folder.rstrip('/')}/{y}.csv")]
+        if not present:
+            raise FileNotFoundError(f"no yearly file in {folder} for {list(years)}")
+        pattern = f"{folder.rstrip('/')}/{{{','.join(present)}}}.csv"
+    df = read_csv_history(spark, pattern, na_tokens)
+    if df is None:
+        raise FileNotFoundError(pattern)
+    return df.withColumn("school_year", value_from_path(r"([0-9]{2}-[0-9]{2})\.csv$"))
+
+
+# Files of the state-test tree: subject and the grades it is given in.
+STATE_TEST_FILES = {
+    "ela": (3, 4, 5, 6, 7, 8),
+    "math": (3, 4, 5, 6, 7, 8),
+    "science": (4, 5, 6, 7, 8),
+    "writing": (5, 8),
+}
+
+
+def read_state_test_tree(
+    spark: SparkSession,
+    root: str,
+    years: Sequence[str] | None = None,
+) -> dict[str, DataFrame]:
+    """`{root}/{YY-YY}/{subject}{grade}.csv` files, one table per subject.
+
+    Headers are shortened from `Summative: {Subject} Grade {n} X` to
+    `{Subject} X` (and the writing total to `Writing Score`) before the
+    files of a subject are aligned by name, so every grade shares columns.
+    The year comes from the folder; subjects without files are left out.
+    """
+    out: dict[str, DataFrame] = {}
+    year_glob = "*" if years is None else "{" + ",".join(years) + "}"
+    for subject, grades in STATE_TEST_FILES.items():
+        names = ",".join(f"{subject}{g}" for g in grades)
+        pattern = f"{root.rstrip('/')}/{year_glob}/{{{names}}}.csv"
+        files = list_files(spark, pattern)
+        if not files:
+            continue
+        groups: dict[tuple[str, ...], list[str]] = {}
+        for f in files:
+            head = first_lines(spark, f, 1)
+            if head:
+                groups.setdefault(tuple(split_header(head[0])), []).append(f)
+        table = None
+        for header, paths in groups.items():
+            part = read_csv_group(spark, paths, header)
+            renamed = {c: short_state_test_header(c) for c in header if short_state_test_header(c) != c}
+            part = part.withColumnsRenamed(renamed)
+            table = part if table is None else table.unionByName(part, allowMissingColumns=True)
+        table = na_to_null(table, keep=("src_file",))
+        out[subject] = table.withColumn("school_year", value_from_path(r"/([0-9]{2}-[0-9]{2})/[^/]+\.csv$"))
+    return out
+
+
+def short_state_test_header(header: str) -> str:
+    """`Summative: ELA Grade 3 Scale Score` to `ELA Scale Score`; the
+    writing total (`Score` or `Scale Score`) to `Writing Score`."""
+    m = re.match(r"^Summative: (\w+) Grade \d+ (.+)$", header)
+    if not m:
+        return header
+    subject, rest = m.groups()
+    if subject == "Writing":
+        return "Writing Score"
+    return f"{subject} {rest}"
+
+
+def read_sheet_windows(
+    spark: SparkSession,
+    root: str,
+    years: Sequence[str] | None = None,
+    windows: Sequence[str] = ("BOY", "MOY", "EOY"),
+) -> DataFrame | None:
+    """Per-window sheets `{root}/{YY-YY}/{window}.csv`, tagged with year and
+    window. Blank cells stay empty text, as the sheets have them; missing
+    sheets are skipped (None when there are none)."""
+    year_glob = "*" if years is None else "{" + ",".join(years) + "}"
+    pattern = f"{root.rstrip('/')}/{year_glob}/{{{','.join(windows)}}}.csv"
+    df = read_csv_history(spark, pattern, na_tokens=None)
+    if df is None:
+        return None
+    text = [c for c in df.columns if c not in ("src_file", "src_line")]
+    return df.na.fill("", subset=text).withColumns(
+        {
+            "school_year": value_from_path(r"/([0-9]{2}-[0-9]{2})/[^/]+\.csv$"),
+            "assessment_window": value_from_path(r"/([A-Za-z]+)\.csv$"),
+        }
+    )

@@ -31,3 +31,54 @@ def test_preamble_is_skipped_and_lines_numbered(spark, tmp_path):
     assert sorted((r["ACT ID"], r["Test Date"], r["src_line"]) for r in df.collect()) == [
         ("A1", "March 2025", 1), ("A2", "Mar 2025", 2)
     ]
+
+
+def test_yearly_files_skip_missing_years(spark, tmp_path):
+    import pytest
+
+    from rollbook.sources.csv_files import read_csv_years
+
+    # made-up yearly exports for the test
+    _write(tmp_path / "y" / "23-24.csv", "id,s\n1,10\n")
+    _write(tmp_path / "y" / "24-25.csv", "id,s,t\n2,20,x\n")
+    df = read_csv_years(spark, str(tmp_path / "y"), ["24-25", "25-26"])
+    assert [(r["id"], r["school_year"], r["t"]) for r in df.collect()] == [("2", "24-25", "x")]
+    with pytest.raises(FileNotFoundError):
+        read_csv_years(spark, str(tmp_path / "y"), ["19-20"])
+
+
+def test_state_test_tree_aligns_grades(spark, tmp_path):
+    from rollbook.sources.csv_files import read_state_test_tree
+
+    # made-up state-test files for the test
+    _write(tmp_path / "t" / "24-25" / "ela3.csv", "Student ID,Summative: ELA Grade 3 Scale Score\n7,201\n")
+    _write(tmp_path / "t" / "24-25" / "ela4.csv", "Summative: ELA Grade 4 Scale Score,Student ID\n230,8\n")
+    _write(tmp_path / "t" / "20-21" / "writing5.csv", "Student ID,Summative: Writing Grade 5 Scale Score\n9,3\n")
+    tables = read_state_test_tree(spark, str(tmp_path / "t"))
+    assert sorted(tables) == ["ela", "writing"]
+    assert sorted((r["Student ID"], r["ELA Scale Score"], r["school_year"]) for r in tables["ela"].collect()) == [
+        ("7", "201", "24-25"), ("8", "230", "24-25")
+    ]
+    assert tables["writing"].first()["Writing Score"] == "3"
+
+
+def test_sheet_windows_keep_blanks_as_text(spark, tmp_path):
+    from rollbook.sources.csv_files import read_sheet_windows
+
+    # made-up fluency sheets for the test
+    _write(tmp_path / "w" / "24-25" / "BOY.csv", "ID,School Name\n1,\n")
+    _write(tmp_path / "w" / "24-25" / "EOY.csv", "ID,School Name\n2,NA\n")
+    got = sorted((r["ID"], r["School Name"], r["assessment_window"]) for r in read_sheet_windows(spark, str(tmp_path / "w")).collect())
+    assert got == [("1", "", "BOY"), ("2", "NA", "EOY")]
+
+
+def test_strict_int_fails_on_null(spark):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from rollbook.functions.parse import strict_int
+
+    ok = spark.createDataFrame([("7",)], "v string").select(strict_int("v").alias("o")).first()["o"]
+    assert ok == 7
+    with pytest.raises(Exception):
+        spark.createDataFrame([(None,)], "v string").select(strict_int(F.col("v"), "id")).collect()
