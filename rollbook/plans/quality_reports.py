@@ -92,7 +92,7 @@ def unmapped_names(benchmark: DataFrame, progress: DataFrame, export: DataFrame)
     out = None
     for feed, df in (("benchmark", benchmark), ("pm", progress)):
         names = df.where(non_blank("school_name")).select(canonical_school_name("school_name").alias("school_name"))
-        unknown = names.join(F.broadcast(known), names["school_name"] == known["_known"], "left_anti")
+        unknown = names.join(known, names["school_name"] == known["_known"], "left_anti")
         counted = unknown.groupBy("school_name").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(feed).alias("feed"), "school_name", "rows"
         )

@@ -60,7 +60,7 @@ def apply_attendance_batch(store: TableStore, batch: DataFrame, batch_id: int, j
     if months:
         stored = store.read(STREAM_FACT, months)
         merged = add_days(stored, delta)
-        store.replace_partitions(STREAM_FACT, merged.hint("rebalance", "month"), tag=tag)
+        store.replace_partitions(STREAM_FACT, merged, tag=tag)
     delta.unpersist()
 
 

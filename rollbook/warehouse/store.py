@@ -159,6 +159,10 @@ class TableStore:
             raise ValueError(f"commit tag must be letters, digits, '_' or '.': {tag!r}")
         name = new_stamp() + (f"-{tag}" if tag else "")
         path = f"{self.table_dir(spec)}/{COMMIT_PREFIX}{name}"
+        if spec.partition_by is not None:
+            # AQE sizes the files of each partition and splits a partition
+            # value that holds a large share of the rows.
+            df = df.hint("rebalance", spec.partition_by)
         writer = df.write.mode("errorifexists")
         if spec.partition_by is not None:
             writer = writer.partitionBy(spec.partition_by)
