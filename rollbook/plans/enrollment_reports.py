@@ -275,3 +275,39 @@ SELECT b.local_id, b.school_year, b.grade, b.ssid, b.membership, b.membership >=
 FROM base b LEFT JOIN days d ON b.local_id = d.suniq AND b.school_year = d.school_year
 LEFT JOIN lv ON b.ssid = lv.ssid AND b.school_year = lv.year
 """
+
+
+def full_year_by_school(stints: DataFrame) -> DataFrame:
+    """Per school year and school: students enrolled there, and how many of
+    them summed at least 160 membership days at that school (split stints
+    add up; projected stints left out)."""
+    rows = actual_stints(stints).select(
+        F.col("schyear").cast("int").alias("school_year"),
+        to_int_id("schoolc", "int").alias("school_code"),
+        "student_id", "membership",
+    )
+    per_student = rows.groupBy("school_year", "school_code", "student_id").agg(
+        F.coalesce(F.sum("membership") >= FULL_YEAR_DAYS, F.lit(False)).alias("_full")
+    )
+    agg = per_student.groupBy("school_year", "school_code").agg(
+        F.count(F.lit(1)).alias("students"), F.count_if("_full").alias("full_year_students")
+    )
+    return agg.withColumn("full_year_share", F.col("full_year_students") / F.col("students"))
+
+
+def membership_full_year_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full-year (160-day) enrolment share per school and year."""
+    return full_year_by_school(_stints(spark, data_dir))
+
+
+# Full-year enrolment share per school and year as plain SQL.
+FULL_YEAR_BY_SCHOOL_SQL = f"""
+WITH s AS (
+  SELECT CAST(schyear AS INTEGER) AS school_year, {q.int_id('schoolc', 'INTEGER')} AS school_code, student_id,
+    coalesce(sum(membership) >= 160, false) AS is_full
+  FROM enrollment_stints WHERE NOT is_projected GROUP BY 1, 2, 3
+)
+SELECT school_year, school_code, count(*) AS students, count(*) FILTER (WHERE is_full) AS full_year_students,
+  count(*) FILTER (WHERE is_full) / count(*) AS full_year_share
+FROM s GROUP BY ALL
+"""

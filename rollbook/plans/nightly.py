@@ -119,7 +119,7 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     run_nightly(stopped, data_dir, feeds=RESTART_FEEDS[:2])
     partial = attendance.attendance_batch(read_feed(spark, data_dir, "attendance_periods"), CURRENT_SCHOOL_YEAR)
     half_written = f"{stopped.table_dir(ALL_TABLES['fact_attendance_daily'])}/commit=99999999T999999999999-stopped"
-    partial.limit(10).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(half_written)
+    partial.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(half_written)
     run_nightly(stopped, data_dir, feeds=RESTART_FEEDS)
 
     tables = [

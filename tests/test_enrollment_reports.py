@@ -13,6 +13,7 @@ REPORTS = [
     ("spells", er.enrollment_spells, er.ENROLLMENT_SPELLS_SQL),
     ("participation", er.test_participation, er.TEST_PARTICIPATION_SQL),
     ("year_profile", er.student_year_profile, er.STUDENT_YEAR_PROFILE_SQL),
+    ("full_year_by_school", er.membership_full_year_by_school, er.FULL_YEAR_BY_SCHOOL_SQL),
 ]
 
 
