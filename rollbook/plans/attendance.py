@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from rollbook.operators import daily_attendance
 from rollbook.plans.common import audited, fresh_store, replace_counted
-from rollbook.plans import sqltext as q
 from rollbook.sources import read_feed
 from rollbook.warehouse.audit import LoadResult
 from rollbook.warehouse.store import TableStore

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from rollbook.functions import last_first
 from rollbook.operators import keep_first, require_valid_keys
 from rollbook.plans.common import audited, fresh_store, materialize, upsert_counted
-from rollbook.plans import sqltext as q
 from rollbook.sources import read_feed
 from rollbook.warehouse.audit import LoadResult
 from rollbook.warehouse.store import TableStore

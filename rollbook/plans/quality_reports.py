@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.functions import canonical_school_name, is_number_text, non_blank
 from rollbook.operators import key_violations, profile_batch, reject_counts
 from rollbook.operators.daily import daily_attendance_for_year
-from rollbook.plans import acadience_pm, act, aspire_plus, attendance, enrollment, sis, wida
+from rollbook.plans import acadience_pm, act, aspire_plus, enrollment, sis, wida
 from rollbook.plans import sqltext as q
 from rollbook.plans.common import fresh_store, utc_now
 from rollbook.sources import read_feed

@@ -28,7 +28,6 @@ from rollbook.warehouse.tables import (
     FACT_RISE_SCIENCE,
     FACT_RISE_WRITING,
     RISE_STRANDS,
-    WRITING_RUBRIC_TRAITS,
     WRITING_RUBRIC_TYPES,
     TableSpec,
 )

@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-import pytest
 
 from rollbook.plans.acadience_pm import ACADIENCE_PM_SQL
 from rollbook.plans.common import fresh_store
