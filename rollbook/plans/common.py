@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.session import fresh_folder
@@ -14,16 +14,6 @@ from rollbook.warehouse.store import TableStore
 from rollbook.warehouse.tables import TableSpec, snapshot_spec
 
 
-def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
-    """Attach a row counter that fills in when `df` is written."""
-    obs = Observation()
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-
-def observed_rows(obs: Observation) -> int:
-    return int(obs.get.get("rows", 0) or 0)
-
-
 def write_snapshot(
     store: TableStore, name: str, raw: DataFrame, started: _dt.datetime, keep_all: bool
 ) -> None:
@@ -55,15 +45,20 @@ def fresh_store(spark: SparkSession, purpose: str) -> TableStore:
 
 
 def upsert_counted(store: TableStore, spec: TableSpec, batch: DataFrame) -> int:
-    batch, obs = counted(batch)
+    """Upsert a (materialized) batch and return its row count.
+
+    The count is an action on the batch itself, so it stays exact when tasks
+    are retried after a lost executor (accumulator-based counters may not).
+    """
+    rows = batch.count()
     store.upsert(spec, batch)
-    return observed_rows(obs)
+    return rows
 
 
 def replace_counted(store: TableStore, spec: TableSpec, batch: DataFrame) -> int:
-    batch, obs = counted(batch)
-    store.replace_partitions(spec, batch)
-    return observed_rows(obs)
+    """Replace the batch's partitions and return the rows written, read from
+    the committed files' footers."""
+    return store.commit_rows(store.replace_partitions(spec, batch))
 
 
 def audited(
@@ -73,8 +68,6 @@ def audited(
 
 
 __all__ = [
-    "counted",
-    "observed_rows",
     "write_snapshot",
     "read_snapshot",
     "fresh_store",

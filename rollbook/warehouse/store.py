@@ -200,12 +200,17 @@ class TableStore:
             raise ValueError(f"{spec.name} is not an append table")
         self._write_commit(spec, self.conform(spec, df), tag)
 
-    def replace_partitions(self, spec: TableSpec, df: DataFrame, tag: str | None = None) -> None:
+    def replace_partitions(self, spec: TableSpec, df: DataFrame, tag: str | None = None) -> str:
         """Each partition value present in `df` becomes exactly `df`'s rows;
-        other partitions stay as stored. An empty batch changes nothing."""
+        other partitions stay as stored. An empty batch changes nothing.
+        Returns the commit folder."""
         if spec.partition_by is None:
             raise ValueError(f"{spec.name} has no partition column")
-        self._write_commit(spec, self.conform(spec, df), tag)
+        return self._write_commit(spec, self.conform(spec, df), tag)
+
+    def commit_rows(self, path: str) -> int:
+        """Rows in one commit folder, read from the Parquet footers."""
+        return self.spark.read.parquet(path).count()
 
     def upsert(self, spec: TableSpec, batch: DataFrame, tag: str | None = None) -> None:
         """Insert new keys, update matched ones, never delete.
