@@ -14,17 +14,29 @@ from rollbook.warehouse.store import TableStore
 from rollbook.warehouse.tables import TableSpec, snapshot_spec
 
 
+def run_tag(started: _dt.datetime) -> str:
+    """Commit tag naming one nightly run by its start time."""
+    return "run" + started.astimezone(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+
+
 def write_snapshot(
     store: TableStore, name: str, raw: DataFrame, started: _dt.datetime, keep_all: bool
 ) -> None:
     """Store the raw extract unchanged plus `snapshot_at`: appended on every
-    run when `keep_all`, else replacing the previous snapshot."""
+    run when `keep_all`, else replacing the previous snapshot.
+
+    A run resumed after a stop keeps its start time, so its snapshot is
+    written once, not once per attempt.
+    """
     spec = snapshot_spec(name, raw.schema, keep_all)
+    tag = run_tag(started)
+    if store.has_tag(spec, tag):
+        return
     stamped = raw.withColumn("snapshot_at", F.lit(started).cast("timestamp"))
     if keep_all:
-        store.append(spec, stamped)
+        store.append(spec, stamped, tag=tag)
     else:
-        store.overwrite(spec, stamped)
+        store.overwrite(spec, stamped, tag=tag)
 
 
 def read_snapshot(store: TableStore, name: str, raw: DataFrame, keep_all: bool) -> DataFrame:
@@ -68,6 +80,7 @@ def audited(
 
 
 __all__ = [
+    "run_tag",
     "write_snapshot",
     "read_snapshot",
     "fresh_store",

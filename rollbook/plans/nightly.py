@@ -34,11 +34,11 @@ from rollbook.plans.common import fresh_store, utc_now, write_snapshot
 from rollbook.sources import read_feed
 from rollbook.warehouse.audit import LoadResult
 from rollbook.warehouse.store import TableStore
-from rollbook.warehouse.tables import ALL_TABLES, ETL_RUNS
+from rollbook.warehouse.tables import ALL_TABLES, ETL_RUNS, snapshot_spec
 
 CURRENT_SCHOOL_YEAR = 2026
 
-Feed = Callable[[TableStore, str, int], LoadResult]
+Feed = Callable[[TableStore, str, int, _dt.datetime], LoadResult]
 
 
 def _feeds(spark: SparkSession) -> dict[str, Feed]:
@@ -46,17 +46,18 @@ def _feeds(spark: SparkSession) -> dict[str, Feed]:
         return read_feed(spark, d, name)
 
     return {
-        "sis": lambda s, d, y: sis.load_sis(s, read(d, "student_export"), raise_on_failure=False),
-        "homeroom": lambda s, d, y: homeroom.load_homeroom(s, read(d, "homeroom_roster"), y, raise_on_failure=False),
-        "attendance": lambda s, d, y: attendance.load_attendance(s, read(d, "attendance_periods"), y, raise_on_failure=False),
-        "enrollment": lambda s, d, y: enrollment.load_enrollment(s, read(d, "enrollment_stints"), raise_on_failure=False),
-        "wida": lambda s, d, y: wida.load_wida(s, read(d, "wida_scores"), raise_on_failure=False),
-        "acadience": lambda s, d, y: acadience.load_acadience(s, read(d, "acadience_benchmark"), raise_on_failure=False),
-        "acadience_pm": lambda s, d, y: acadience_pm.load_acadience_pm(s, read(d, "acadience_progress"), raise_on_failure=False),
-        "act": lambda s, d, y: act.load_act(s, read(d, "act_sittings"), read(d, "act_crosswalk"), raise_on_failure=False),
-        "aspire_plus": lambda s, d, y: aspire_plus.load_aspire_plus(s, read(d, "aspire_plus_scores"), raise_on_failure=False),
-        "rise": lambda s, d, y: rise.load_rise(s, read(d, "rise_scores"), raise_on_failure=False),
-        "toscrf": lambda s, d, y: toscrf.load_toscrf(s, read(d, "toscrf_scores"), raise_on_failure=False),
+        "sis": lambda s, d, y, t: sis.load_sis(s, read(d, "student_export"), started=t, raise_on_failure=False),
+        "homeroom": lambda s, d, y, t: homeroom.load_homeroom(s, read(d, "homeroom_roster"), y, raise_on_failure=False),
+        "attendance": lambda s, d, y, t: attendance.load_attendance(s, read(d, "attendance_periods"), y, raise_on_failure=False),
+        "enrollment": lambda s, d, y, t: enrollment.load_enrollment(s, read(d, "enrollment_stints"), raise_on_failure=False),
+        "wida": lambda s, d, y, t: wida.load_wida(s, read(d, "wida_scores"), raise_on_failure=False),
+        "acadience": lambda s, d, y, t: acadience.load_acadience(s, read(d, "acadience_benchmark"), started=t,
+                                                                 raise_on_failure=False),
+        "acadience_pm": lambda s, d, y, t: acadience_pm.load_acadience_pm(s, read(d, "acadience_progress"), raise_on_failure=False),
+        "act": lambda s, d, y, t: act.load_act(s, read(d, "act_sittings"), read(d, "act_crosswalk"), raise_on_failure=False),
+        "aspire_plus": lambda s, d, y, t: aspire_plus.load_aspire_plus(s, read(d, "aspire_plus_scores"), raise_on_failure=False),
+        "rise": lambda s, d, y, t: rise.load_rise(s, read(d, "rise_scores"), raise_on_failure=False),
+        "toscrf": lambda s, d, y, t: toscrf.load_toscrf(s, read(d, "toscrf_scores"), raise_on_failure=False),
     }
 
 
@@ -71,10 +72,16 @@ def run_nightly(
     data_dir: str,
     school_year: int = CURRENT_SCHOOL_YEAR,
     feeds: Sequence[str] = FEED_ORDER,
+    started: _dt.datetime | None = None,
 ) -> list[LoadResult]:
-    """Run the given feeds in order into `store`; one audit row per feed."""
+    """Run the given feeds in order into `store`; one audit row per feed.
+
+    `started` identifies the run; pass the original start time when resuming
+    a stopped run so raw snapshots are not taken twice.
+    """
     registry = _feeds(store.spark)
-    return [registry[name](store, data_dir, school_year) for name in feeds]
+    started = started or utc_now()
+    return [registry[name](store, data_dir, school_year, started) for name in feeds]
 
 
 def exit_code(results: Sequence[LoadResult]) -> int:
@@ -112,23 +119,30 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     Output: one row per warehouse table the feeds write, with row counts of
     both warehouses and whether their rows are identical as bags.
     """
+    started = utc_now()
     clean = fresh_store(spark, "restart_clean")
-    run_nightly(clean, data_dir, feeds=RESTART_FEEDS)
+    run_nightly(clean, data_dir, feeds=RESTART_FEEDS, started=started)
 
     stopped = fresh_store(spark, "restart_stopped")
-    run_nightly(stopped, data_dir, feeds=RESTART_FEEDS[:2])
+    run_nightly(stopped, data_dir, feeds=RESTART_FEEDS[:2], started=started)
     partial = attendance.attendance_batch(read_feed(spark, data_dir, "attendance_periods"), CURRENT_SCHOOL_YEAR)
     half_written = f"{stopped.table_dir(ALL_TABLES['fact_attendance_daily'])}/commit=99999999T999999999999-stopped"
     partial.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(half_written)
-    run_nightly(stopped, data_dir, feeds=RESTART_FEEDS)
+    run_nightly(stopped, data_dir, feeds=RESTART_FEEDS, started=started)
 
+    raw_export = read_feed(spark, data_dir, "student_export")
+    raw_bench = read_feed(spark, data_dir, "acadience_benchmark")
+    snapshots = {
+        sis.RAW_SNAPSHOT: snapshot_spec(sis.RAW_SNAPSHOT, raw_export.schema, keep_all=True),
+        acadience.RAW_SNAPSHOT: snapshot_spec(acadience.RAW_SNAPSHOT, raw_bench.schema, keep_all=False),
+    }
     tables = [
         "dim_students", "dim_schools", "fact_attendance_daily", "fact_acadience_reading",
         "fact_acadience_math", "fact_rise_ela", "fact_rise_math", "fact_rise_science", "fact_rise_writing",
     ]
+    specs = {**{name: ALL_TABLES[name] for name in tables}, **snapshots}
     rows = []
-    for name in tables:
-        spec = ALL_TABLES[name]
+    for name, spec in specs.items():
         a, b = clean.read(spec), stopped.read(spec)
         same = a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
         rows.append((name, a.count(), b.count(), same))

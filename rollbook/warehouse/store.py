@@ -186,13 +186,13 @@ class TableStore:
                 cols.append(F.lit(None).cast(f.dataType).alias(f.name))
         return df.select(*cols)
 
-    def overwrite(self, spec: TableSpec, df: DataFrame) -> None:
+    def overwrite(self, spec: TableSpec, df: DataFrame, tag: str | None = None) -> None:
         """Make `df` the whole table (a new commit; older ones are ignored)."""
         if spec.partition_by is not None:
             raise ValueError(f"{spec.name} is partitioned; use replace_partitions")
         if spec.mode == "append":
             raise ValueError(f"{spec.name} is append-only")
-        self._write_commit(spec, self.conform(spec, df))
+        self._write_commit(spec, self.conform(spec, df), tag)
 
     def append(self, spec: TableSpec, df: DataFrame, tag: str | None = None) -> None:
         """Add rows; nothing stored changes."""
