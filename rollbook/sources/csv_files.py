@@ -78,16 +78,36 @@ def na_to_null(df: DataFrame, tokens: Iterable[str] = NA_TOKENS, keep: Sequence[
 
 
 def _with_position(df: DataFrame) -> DataFrame:
-    """Add src_file and src_line: the row number within its file, from the
-    split offset and the row's order inside the split."""
-    df = df.select(
+    """Add src_file and src_line, the row's 1-based position in its file.
+
+    A split is read whole, in order, by one task, so within a split the
+    monotonically increasing id grows by one per row. Rows are counted per
+    (file, split) in a small aggregate, a running total over each file's
+    splits gives every split its offset, and the row's line is offset plus
+    its place in the split. No row is shuffled or sorted, however large one
+    file is.
+    """
+    base = df.select(
         "*",
         F.col("_metadata.file_path").alias("src_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
     )
-    w = Window.partitionBy("src_file").orderBy("_block", "_seq")
-    return df.withColumn("src_line", F.row_number().over(w).cast("bigint")).drop("_block", "_seq")
+    splits = base.groupBy("src_file", "_block").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_seq").alias("_first")
+    )
+    earlier = Window.partitionBy("src_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select(
+        F.col("src_file").alias("_file"),
+        F.col("_block").alias("_split"),
+        "_first",
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
+    )
+    joined = base.join(
+        splits, (base["src_file"] == splits["_file"]) & (base["_block"] == splits["_split"]), "inner"
+    )
+    line = (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("bigint")
+    return joined.withColumn("src_line", line).drop("_block", "_seq", "_file", "_split", "_first", "_offset")
 
 
 def read_csv_group(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -144,18 +164,11 @@ def read_csv_with_preamble(spark: SparkSession, path: str, preamble_lines: int)
         raise ValueError(f"{path}: no header after {preamble_lines} preamble lines")
     columns = split_header(head[preamble_lines])
     ddl = ", ".join(f"`{c.replace('`', '')}` string" for c in columns)
-    lines = spark.read.text(path).select(
-        F.col("value"),
-        F.col("_metadata.file_path").alias("src_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"),
-    )
-    w = Window.partitionBy("src_file").orderBy("_block", "_seq")
-    numbered = lines.withColumn("_line", F.row_number().over(w))
-    data = numbered.where((F.col("_line") > preamble_lines + 1) & (F.trim("value") != ""))
+    lines = _with_position(spark.read.text(path))
+    data = lines.where((F.col("src_line") > preamble_lines + 1) & (F.trim("value") != ""))
     parsed = data.select(
         F.from_csv("value", ddl, {"escape": '"'}).alias("_r"), "src_file",
-        (F.col("_line") - preamble_lines - 1).cast("bigint").alias("src_line"),
+        (F.col("src_line") - preamble_lines - 1).cast("bigint").alias("src_line"),
     )
     return parsed.select("_r.*", "src_file", "src_line")
 

@@ -82,3 +82,21 @@ def test_strict_int_fails_on_null(spark):
     assert ok == 7
     with pytest.raises(Exception):
         spark.createDataFrame([(None,)], "v string").select(strict_int(F.col("v"), "id")).collect()
+
+
+def test_line_numbers_survive_many_splits(spark, tmp_path):
+    # made-up roster for the test, large enough to be split many times
+    path = tmp_path / "big.csv"
+    with open(path, "w") as f:
+        f.write("pre1\npre2\npre3\nid,v\n")
+        for i in range(1, 50001):
+            f.write(f"{i},x{i}\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32768")
+    try:
+        assert spark.read.text(str(path)).rdd.getNumPartitions() > 5
+        df = read_csv_with_preamble(spark, str(path), 3)
+        assert df.count() == 50000
+        assert df.where("cast(id as bigint) != src_line").count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
