@@ -16,7 +16,15 @@ from pyspark.sql import types as T
 
 from rollbook.functions import canonical_school_name, non_blank, to_date_lenient, to_int_id, to_number
 from rollbook.operators import add_rank_pair, keep_first, require_valid_keys
-from rollbook.plans.common import audited, fresh_store, materialize, upsert_counted, utc_now, write_snapshot
+from rollbook.plans.common import (
+    audited,
+    fresh_store,
+    materialize,
+    read_snapshot,
+    upsert_counted,
+    utc_now,
+    write_snapshot,
+)
 from rollbook.plans import sqltext as q
 from rollbook.sources import read_feed
 from rollbook.warehouse.audit import LoadResult
@@ -134,8 +142,6 @@ def benchmark_snapshot_replace(spark: SparkSession, data_dir: str) -> DataFrame:
         write_snapshot(store, RAW_SNAPSHOT, raw, started, keep_all=False)
     load_acadience(store, raw, started=t2 + _dt.timedelta(seconds=1), backfill=True,
                    raise_on_failure=False)
-    from rollbook.plans.common import read_snapshot
-
     return read_snapshot(store, RAW_SNAPSHOT, raw, keep_all=False)
 
 

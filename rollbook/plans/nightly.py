@@ -30,7 +30,7 @@ from rollbook.plans import (
     toscrf,
     wida,
 )
-from rollbook.plans.common import fresh_store, utc_now, write_snapshot
+from rollbook.plans.common import fresh_store, read_snapshot, utc_now, write_snapshot
 from rollbook.sources import read_feed
 from rollbook.warehouse.audit import LoadResult
 from rollbook.warehouse.store import TableStore
@@ -104,8 +104,6 @@ def raw_snapshot_append(spark: SparkSession, data_dir: str) -> DataFrame:
     t1 = utc_now()
     for started in (t1, t1 + _dt.timedelta(seconds=1)):
         write_snapshot(store, sis.RAW_SNAPSHOT, raw, started, keep_all=True)
-    from rollbook.plans.common import read_snapshot
-
     return read_snapshot(store, sis.RAW_SNAPSHOT, raw, keep_all=True)
 
 
