@@ -7,32 +7,40 @@ from pyspark.sql import functions as F
 
 
 class NotConverged(RuntimeError):
-    """Label propagation did not settle within the round limit."""
+    """Labels did not settle within the round limit."""
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every node with the smallest node of its component.
 
-    `nodes` has a `node` column, `edges` has `src` and `dst` (both node
-    values; direction is ignored). Each round every node takes the smallest
-    label among itself and its neighbours; the round count is the graph's
-    diameter. Labels are checkpointed every round so lineage stays short and
-    a lost executor re-reads the last round instead of replaying all. The
-    per-node minimum combines map-side, so a node with very many neighbours
-    is not gathered into one task.
+    `nodes` has a `node` column, `edges` has `src` and `dst` (direction is
+    ignored). Returns (node, label).
+
+    Each round every node takes the smallest label among itself and its
+    neighbours, then jumps to its label's label (pointer jumping). A label is
+    always a node of the same component, so jumping is safe, and it halves
+    the distance labels still have to travel: a path of n nodes settles in
+    about log2(n) rounds instead of n. The per-node minimum combines
+    map-side, so a node with very many neighbours is not gathered into one
+    task. Labels are checkpointed every round, keeping lineage short and
+    letting a lost executor re-read the last round instead of replaying all.
     """
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).where(F.col("src") != F.col("dst")).distinct()
+    ).where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
     for _ in range(max_rounds):
         offers = both.join(labels, both["src"] == labels["node"]).select(
             both["dst"].alias("node"), labels["label"]
         )
-        new = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+        hooked = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
+        parent = hooked.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
+        jumped = hooked.join(parent, hooked["label"] == parent["_p"], "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
+        ).checkpoint()
         old = labels.withColumnRenamed("label", "_old")
-        moved = new.join(old, "node").where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
+        moved = jumped.join(old, "node").where(F.col("label") != F.col("_old")).limit(1).count()
+        labels = jumped
         if moved == 0:
             return labels
     raise NotConverged(f"components did not settle in {max_rounds} rounds")

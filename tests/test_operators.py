@@ -223,3 +223,17 @@ def test_accountability_sums_split_stints_at_current_school(spark):
     got = sorted((r["local_id"], r["school_year"], r["enrolled_160_days"], r["has_iep"], r["is_ml"])
                  for r in accountability_view(students, enrol).collect())
     assert got == [(1, 2026, True, False, False), (2, 2026, False, True, False), (3, None, False, False, False)]
+
+
+def test_components_of_a_long_chain_and_isolated_nodes(spark):
+    from rollbook.operators import connected_components
+
+    # made-up graph for the test: a 40-node path, a triangle and a lone node
+    chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(39)]
+    tri = [("t1", "t2"), ("t2", "t3"), ("t3", "t1")]
+    edges = spark.createDataFrame(chain + tri, "src string, dst string")
+    nodes = spark.createDataFrame([(n,) for e in chain + tri for n in e] + [("lone",)], "node string")
+    got = {r["node"]: r["label"] for r in connected_components(nodes, edges).collect()}
+    assert {got[f"n{i:03d}"] for i in range(40)} == {"n000"}
+    assert {got["t1"], got["t2"], got["t3"]} == {"t1"}
+    assert got["lone"] == "lone"
