@@ -55,16 +55,26 @@ def key_violations(
     return counts.selectExpr(f"stack({len(rules)}, {stack}) as (rule, violations)")
 
 
-def require_valid_keys(df: DataFrame, key: Sequence[str], table: str, sample: int = 10) -> None:
+def require_valid_keys(df: DataFrame, key: Sequence[str], table: str, sample: int = 10) -> int:
     """Raise `KeyViolation`, naming up to `sample` offending keys, when the
-    batch has a NULL or repeated key. Runs one aggregate job."""
+    batch has a NULL or repeated key; otherwise return the batch's row count.
+
+    One aggregate job counts rows and violations together; offending keys
+    are only fetched when there are some.
+    """
     groups = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-    bad = groups.where(_any_null(key) | (F.col("_n") > 1)).limit(sample).collect()
-    if bad:
+    bad = _any_null(key) | (F.col("_n") > 1)
+    totals = groups.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+        F.count_if(bad).alias("bad_groups"),
+    ).first()
+    if totals["bad_groups"]:
+        rows = groups.where(bad).limit(sample).collect()
         shown = "; ".join(
-            "(" + ", ".join(f"{k}={r[k]!r}" for k in key) + f") x{r['_n']}" for r in bad
+            "(" + ", ".join(f"{k}={r[k]!r}" for k in key) + f") x{r['_n']}" for r in rows
         )
         raise KeyViolation(f"{table}: null or repeated key ({', '.join(key)}): {shown}")
+    return int(totals["rows"])
 
 
 def reject_counts(

@@ -109,9 +109,8 @@ def load_acadience(
         clean = materialize(clean_benchmark(raw))
         batches = {SUBJECT_FACTS[s]: subject_batch(clean, SUBJECT_FACTS[s], s) for s in subjects}
         batches = {spec: materialize(b) for spec, b in batches.items()}
-        for spec, batch in batches.items():
-            require_valid_keys(batch, spec.key, spec.name)
-        return sum(upsert_counted(store, spec, b) for spec, b in batches.items())
+        rows = {spec: require_valid_keys(b, spec.key, spec.name) for spec, b in batches.items()}
+        return sum(upsert_counted(store, spec, b, rows[spec]) for spec, b in batches.items())
 
     return audited(store, "acadience", steps, raise_on_failure)
 

@@ -85,8 +85,8 @@ def load_aspire_plus(store: TableStore, raw: DataFrame, raise_on_failure: bool =
         absent = empty_areas(batch)
         if absent:
             batch = batch.drop(*[c for c in batch.columns if c.split("_")[0] in absent])
-        require_valid_keys(batch, FACT_ASPIRE_PLUS.key, FACT_ASPIRE_PLUS.name)
-        return upsert_counted(store, FACT_ASPIRE_PLUS, batch)
+        rows = require_valid_keys(batch, FACT_ASPIRE_PLUS.key, FACT_ASPIRE_PLUS.name)
+        return upsert_counted(store, FACT_ASPIRE_PLUS, batch, rows)
 
     return audited(store, "aspire_plus", steps, raise_on_failure)
 

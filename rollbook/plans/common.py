@@ -56,13 +56,15 @@ def fresh_store(spark: SparkSession, purpose: str) -> TableStore:
     return TableStore(spark, fresh_folder(spark, purpose) + "/warehouse")
 
 
-def upsert_counted(store: TableStore, spec: TableSpec, batch: DataFrame) -> int:
+def upsert_counted(store: TableStore, spec: TableSpec, batch: DataFrame, rows: int | None = None) -> int:
     """Upsert a (materialized) batch and return its row count.
 
-    The count is an action on the batch itself, so it stays exact when tasks
-    are retried after a lost executor (accumulator-based counters may not).
+    The count is an action on the batch itself (or the count the key check
+    already took), so it stays exact when tasks are retried after a lost
+    executor; accumulator-based counters may not.
     """
-    rows = batch.count()
+    if rows is None:
+        rows = batch.count()
     store.upsert(spec, batch)
     return rows
 

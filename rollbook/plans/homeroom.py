@@ -53,8 +53,8 @@ def load_homeroom(
     """Upsert the roster into `dim_homeroom` by (local_id, school_year)."""
     def steps() -> int:
         batch = materialize(homeroom_batch(roster, school_year))
-        require_valid_keys(batch, DIM_HOMEROOM.key, DIM_HOMEROOM.name)
-        return upsert_counted(store, DIM_HOMEROOM, batch)
+        rows = require_valid_keys(batch, DIM_HOMEROOM.key, DIM_HOMEROOM.name)
+        return upsert_counted(store, DIM_HOMEROOM, batch, rows)
 
     return audited(store, "homeroom", steps, raise_on_failure)
 

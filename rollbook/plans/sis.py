@@ -123,9 +123,8 @@ def load_sis(
         if "dim_schools" in tables:
             batches[DIM_SCHOOLS] = school_batch(raw)
         batches = {spec: materialize(b) for spec, b in batches.items()}
-        for spec, batch in batches.items():
-            require_valid_keys(batch, spec.key, spec.name)
-        return sum(upsert_counted(store, spec, batch) for spec, batch in batches.items())
+        rows = {spec: require_valid_keys(b, spec.key, spec.name) for spec, b in batches.items()}
+        return sum(upsert_counted(store, spec, b, rows[spec]) for spec, b in batches.items())
 
     return audited(store, source, steps, raise_on_failure)
 

@@ -50,8 +50,8 @@ def load_toscrf(store: TableStore, raw: DataFrame, raise_on_failure: bool = True
     """Upsert `fact_toscrf` by (local_id, school_year, assessment_window)."""
     def steps() -> int:
         batch = materialize(toscrf_batch(raw))
-        require_valid_keys(batch, FACT_TOSCRF.key, FACT_TOSCRF.name)
-        return upsert_counted(store, FACT_TOSCRF, batch)
+        rows = require_valid_keys(batch, FACT_TOSCRF.key, FACT_TOSCRF.name)
+        return upsert_counted(store, FACT_TOSCRF, batch, rows)
 
     return audited(store, "toscrf", steps, raise_on_failure)
 

@@ -76,8 +76,8 @@ def load_wida(
         if not present:
             return 0
         batch = materialize(wida_batch(scores, present))
-        require_valid_keys(batch, FACT_WIDA.key, FACT_WIDA.name)
-        return upsert_counted(store, FACT_WIDA, batch)
+        rows = require_valid_keys(batch, FACT_WIDA.key, FACT_WIDA.name)
+        return upsert_counted(store, FACT_WIDA, batch, rows)
 
     return audited(store, "wida", steps, raise_on_failure)
 
