@@ -46,3 +46,26 @@ def test_keep_first_is_earliest_row_under_any_partitioning(spark, keys, parts):
     got = sorted((r["k"], r["src_line"]) for r in keep_first(df, ["k"]).collect())
     expected = sorted((k, min(i for i, kk in enumerate(keys) if kk == k)) for k in set(keys))
     assert got == expected
+
+
+def _rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)
+
+
+def test_loading_twice_equals_loading_once(spark, tiny_dir):
+    from rollbook.plans import attendance, sis, wida
+    from rollbook.plans.common import fresh_store
+    from rollbook.sources import read_feed
+    from rollbook.warehouse.tables import DIM_STUDENTS, FACT_ATTENDANCE_DAILY, FACT_WIDA
+
+    once, twice = fresh_store(spark, "idempotent_once"), fresh_store(spark, "idempotent_twice")
+    export = read_feed(spark, tiny_dir, "student_export")
+    periods = read_feed(spark, tiny_dir, "attendance_periods")
+    scores = read_feed(spark, tiny_dir, "wida_scores")
+    for store, times in ((once, 1), (twice, 2)):
+        for _ in range(times):
+            sis.load_sis(store, export, tables=("dim_students",))
+            attendance.load_attendance(store, periods, 2026)
+            wida.load_wida(store, scores)
+    for spec in (DIM_STUDENTS, FACT_ATTENDANCE_DAILY, FACT_WIDA):
+        assert _rows(once.read(spec)) == _rows(twice.read(spec)), spec.name
