@@ -107,16 +107,19 @@ def load_sis(
     tables: tuple[str, ...] = ("dim_students", "dim_schools"),
     raise_on_failure: bool = True,
     source: str = "sis",
+    snapshot: bool = True,
 ) -> LoadResult:
     """Snapshot the raw export, then upsert the student and school dimensions.
 
     Both batches are validated before either is written, so a failure leaves
-    both tables untouched.
+    both tables untouched. `snapshot=False` skips the raw snapshot, for
+    warehouses built only to serve a view.
     """
     started = started or utc_now()
 
     def steps() -> int:
-        write_snapshot(store, RAW_SNAPSHOT, raw, started, keep_all=True)
+        if snapshot:
+            write_snapshot(store, RAW_SNAPSHOT, raw, started, keep_all=True)
         batches = {}
         if "dim_students" in tables:
             batches[DIM_STUDENTS] = student_batch(raw)
