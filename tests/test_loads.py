@@ -78,3 +78,9 @@ def test_probe_key_collision_fails_naming_the_keys(spark, odd_dir):
                                          raise_on_failure=False)
     assert res.status == "failure" and "ssid=" in res.error_message
     assert store.read(FACT_ACADIENCE_PM).count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_quarantine_report_matches_sql(spark, sf_dir, odd_dir, duck, duck_odd, which):
+    data, con = (sf_dir, duck) if which == "sf" else (odd_dir, duck_odd)
+    assert_same(act.act_quarantine_report(spark, data), con, act.ACT_QUARANTINE_SQL)
