@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.session import ensure_checkpoint_dir
+
 
 class NotConverged(RuntimeError):
     """Labels did not settle within the round limit."""
@@ -25,6 +27,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     task. Labels are checkpointed every round, keeping lineage short and
     letting a lost executor re-read the last round instead of replaying all.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).where(F.col("src") != F.col("dst")).distinct().checkpoint()

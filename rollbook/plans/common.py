@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.session import fresh_folder
+from rollbook.session import ensure_checkpoint_dir, fresh_folder
 from rollbook.warehouse.audit import LoadResult, run_audited, utc_now
 from rollbook.warehouse.store import TableStore
 from rollbook.warehouse.tables import TableSpec, snapshot_spec
@@ -48,6 +48,7 @@ def materialize(df: DataFrame) -> DataFrame:
     session's shared checkpoint folder, so validating a batch and then
     merging it does not run the whole pipeline twice, and a lost executor
     re-reads the checkpoint instead of recomputing."""
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -32,3 +32,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under the checkpoint root for one run of `purpose`."""
     return f"{checkpoint_root(spark)}/rollbook/{purpose}-{new_stamp()}-{uuid.uuid4().hex[:6]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point the SparkContext's checkpoint folder at the session's setting
+    when the context has none yet (the setting may be made after start-up)."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(spark))
