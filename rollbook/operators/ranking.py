@@ -75,7 +75,8 @@ def add_rank_pairs(
     (measure, cohort, score), counted and windowed once, and each score then
     joins its slice of that table back.
     """
-    present = {p: s for p, s in scores.items() if s in df.columns}
+    columns = set(df.columns)
+    present = {p: s for p, s in scores.items() if s in columns}
     if len(present) <= 1:
         for prefix, score in present.items():
             df = add_rank_pair(df, score, cohort, f"{prefix}class_rank", f"{prefix}quartile")

@@ -68,11 +68,12 @@ def split_header(line: str) -> list[str]:
 def na_to_null(df: DataFrame, tokens: Iterable[str] = NA_TOKENS, keep: Sequence[str] = ()) -> DataFrame:
     """Turn missing-value tokens into NULL in every text column but `keep`."""
     toks = list(tokens)
+    fields = df.schema.fields
     return df.select(
         *[
-            F.when(~F.col(c).isin(toks), F.col(c)).alias(c)
-            if c not in keep and isinstance(df.schema[c].dataType, T.StringType) else F.col(c)
-            for c in df.columns
+            F.when(~F.col(f.name).isin(toks), F.col(f.name)).alias(f.name)
+            if f.name not in keep and isinstance(f.dataType, T.StringType) else F.col(f.name)
+            for f in fields
         ]
     )
 

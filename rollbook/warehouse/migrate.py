@@ -25,9 +25,10 @@ def migrate(store: TableStore, old: TableSpec, new: TableSpec, defaults: Mapping
         raise ValueError("a migration keeps the table name")
     defaults = dict(defaults or {})
     stored = store.read(old)
+    present = set(stored.columns)
     cols = []
     for f in new.schema.fields:
-        if f.name in stored.columns:
+        if f.name in present:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(defaults.get(f.name)).cast(f.dataType).alias(f.name))

@@ -175,12 +175,13 @@ class TableStore:
         With `partial`, columns absent from the batch stay absent (an upsert
         must not overwrite them); otherwise they are added as typed NULLs.
         """
-        unknown = [c for c in df.columns if c not in spec.column_names]
+        present = set(df.columns)
+        unknown = sorted(present - set(spec.column_names))
         if unknown:
             raise ValueError(f"{spec.name}: columns not in the table: {unknown}")
         cols = []
         for f in spec.schema.fields:
-            if f.name in df.columns:
+            if f.name in present:
                 cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
             elif not partial:
                 cols.append(F.lit(None).cast(f.dataType).alias(f.name))
@@ -222,7 +223,8 @@ class TableStore:
         """
         key = list(spec.key)
         batch = self.conform(spec, batch, partial=True)
-        missing_key = [k for k in key if k not in batch.columns]
+        batch_columns = set(batch.columns)
+        missing_key = [k for k in key if k not in batch_columns]
         if missing_key:
             raise ValueError(f"{spec.name}: batch lacks key columns {missing_key}")
         if spec.partition_by is not None and spec.partition_by not in key:
@@ -254,14 +256,15 @@ def merge_by_key(
     """
     key = list(key)
     bkeys = {k: f"_bk_{k}" for k in key}
-    if set(columns) <= set(batch.columns):
+    batch_columns = list(batch.columns)
+    if set(columns) <= set(batch_columns):
         keys = batch.select(*[F.col(k).alias(bkeys[k]) for k in key])
         cond = [stored[k].eqNullSafe(keys[bkeys[k]]) for k in key]
         kept = stored.join(keys, on=cond, how="left_anti")
         return kept.select(*columns).unionByName(batch.select(*columns))
     b = batch.select(
         *[F.col(k).alias(bkeys[k]) for k in key],
-        *[F.col(c).alias(f"_b_{c}") for c in batch.columns if c not in key],
+        *[F.col(c).alias(f"_b_{c}") for c in batch_columns if c not in key],
         F.lit(True).alias("_in_batch"),
     )
     cond = [stored[k].eqNullSafe(b[bkeys[k]]) for k in key]
@@ -270,7 +273,7 @@ def merge_by_key(
     for c in columns:
         if c in key:
             out.append(F.when(F.col("_in_batch"), F.col(bkeys[c])).otherwise(stored[c]).alias(c))
-        elif c in batch.columns:
+        elif c in batch_columns:
             out.append(F.when(F.col("_in_batch"), F.col(f"_b_{c}")).otherwise(stored[c]).alias(c))
         else:
             out.append(stored[c].alias(c))
