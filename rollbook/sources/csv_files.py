@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import csv
 import re
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -60,6 +61,22 @@ def first_lines(spark: SparkSession, path: str, n: int) -> list[str]:
         stream.close()
 
 
+def header_groups(spark: SparkSession, files: Sequence[str], threads: int = 16) -> dict[tuple[str, ...], list[str]]:
+    """Files grouped by their header line, in name order within each group.
+
+    Only each file's first line is read; the reads are I/O-bound, so a small
+    thread pool overlaps them (many files on an object store otherwise take
+    one round trip each, in series).
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(files)))) as pool:
+        heads = list(pool.map(lambda f: first_lines(spark, f, 1), files))
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for f, head in zip(files, heads):
+        if head:
+            groups.setdefault(tuple(split_header(head[0])), []).append(f)
+    return groups
+
+
 def split_header(line: str) -> list[str]:
     """Column names of a CSV header line (double quotes, doubled to escape)."""
     return next(csv.reader([line.lstrip("\ufeff")]))
@@ -139,11 +156,7 @@ def read_csv_history(
     files = list_files(spark, pattern)
     if not files:
         return None
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for f in files:
-        head = first_lines(spark, f, 1)
-        if head:
-            groups.setdefault(tuple(split_header(head[0])), []).append(f)
+    groups = header_groups(spark, files)
     out = None
     for header, paths in groups.items():
         part = read_csv_group(spark, paths, header)
@@ -248,11 +261,7 @@ def read_state_test_tree(
         files = list_files(spark, pattern)
         if not files:
             continue
-        groups: dict[tuple[str, ...], list[str]] = {}
-        for f in files:
-            head = first_lines(spark, f, 1)
-            if head:
-                groups.setdefault(tuple(split_header(head[0])), []).append(f)
+        groups = header_groups(spark, files)
         table = None
         for header, paths in groups.items():
             part = read_csv_group(spark, paths, header)
