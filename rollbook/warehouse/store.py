@@ -163,6 +163,12 @@ class TableStore:
             # AQE sizes the files of each partition and splits a partition
             # value that holds a large share of the rows.
             df = df.hint("rebalance", spec.partition_by)
+        if spec.key:
+            # The writer sorts by the partition column anyway; extending that
+            # sort with the key gives row groups tight min/max statistics on
+            # the key, so lookups by student or date skip most of a file.
+            order = [c for c in [spec.partition_by, *spec.key] if c]
+            df = df.sortWithinPartitions(*order)
         writer = df.write.mode("errorifexists")
         if spec.partition_by is not None:
             writer = writer.partitionBy(spec.partition_by)
