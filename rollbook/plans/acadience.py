@@ -80,10 +80,12 @@ def subject_batch(clean: DataFrame, spec: TableSpec, subject: str) -> DataFrame:
 
 
 def reading_batch(raw: DataFrame) -> DataFrame:
+    """The reading fact batch of a raw screening export."""
     return subject_batch(clean_benchmark(raw), FACT_ACADIENCE_READING, "reading")
 
 
 def math_batch(raw: DataFrame) -> DataFrame:
+    """The math fact batch of a raw screening export."""
     return subject_batch(clean_benchmark(raw), FACT_ACADIENCE_MATH, "math")
 
 

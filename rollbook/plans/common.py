@@ -40,6 +40,7 @@ def write_snapshot(
 
 
 def read_snapshot(store: TableStore, name: str, raw: DataFrame, keep_all: bool) -> DataFrame:
+    """The raw snapshot table of `raw`'s columns as it stands."""
     return store.read(snapshot_spec(name, raw.schema, keep_all))
 
 
@@ -79,6 +80,7 @@ def replace_counted(store: TableStore, spec: TableSpec, batch: DataFrame) -> int
 def audited(
     store: TableStore, source: str, steps: Callable[[], int], raise_on_failure: bool
 ) -> LoadResult:
+    """Run a load's steps under the audit (see `run_audited`)."""
     return run_audited(store, source, steps, raise_on_failure=raise_on_failure)
 
 

@@ -85,6 +85,7 @@ def run_nightly(
 
 
 def exit_code(results: Sequence[LoadResult]) -> int:
+    """0 when every feed loaded, else 1."""
     return 0 if all(r.ok for r in results) else 1
 
 
@@ -148,6 +149,7 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Command-line nightly run; returns the exit status."""
     p = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     p.add_argument("data_dir")
     p.add_argument("warehouse_dir")

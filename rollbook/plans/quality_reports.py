@@ -58,6 +58,7 @@ def batch_profiles(scores: DataFrame, sittings: DataFrame, crosswalk: DataFrame,
 
 
 def benchmark_rejects(raw: DataFrame) -> DataFrame:
+    """Reject counts of the screening export's cleaning rules."""
     rules = [
         ("null_period", F.col("benchmark_period").isNull()),
         ("null_ssid", F.col("student_state_id").isNull()),
@@ -67,6 +68,7 @@ def benchmark_rejects(raw: DataFrame) -> DataFrame:
 
 
 def wida_rejects(scores: DataFrame) -> DataFrame:
+    """Reject counts of the English-proficiency feed's cleaning rules."""
     titles = list(wida.domain_titles(WIDA_DOMAINS))
     rules = [
         ("other_assessment", ~F.col("short_title").eqNullSafe(wida.ASSESSMENT)),

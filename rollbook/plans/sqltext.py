@@ -39,10 +39,12 @@ def strip(x: str) -> str:
 
 
 def non_blank(x: str) -> str:
+    """True when the text holds something besides whitespace."""
     return f"coalesce({strip(x)} <> '', false)"
 
 
 def school_alias(x: str) -> str:
+    """Vendor school spellings replaced by the canonical name."""
     return (
         f"(CASE {x} WHEN 'Birchwood Elem' THEN 'Birchwood Elementary' "
         f"WHEN 'Birchwood ES' THEN 'Birchwood Elementary' "
@@ -100,6 +102,7 @@ def school_year_from_month(x: str) -> str:
 
 
 def school_year_from_end(y: str) -> str:
+    """Ending year to `YY-YY`."""
     return (
         f"(CASE WHEN {y} IS NOT NULL THEN lpad(CAST(({y} - 1) % 100 AS VARCHAR), 2, '0') "
         f"|| '-' || lpad(CAST({y} % 100 AS VARCHAR), 2, '0') END)"
@@ -120,6 +123,7 @@ def rise_cell(name: str, answers: str = "answers") -> str:
 
 
 def rise_subject(path: str) -> str:
+    """Subject of a state-test file path."""
     return f"nullif(regexp_extract({path}, '(^|/)rise/[0-9]{{2}}-[0-9]{{2}}/([a-z]+)[0-9]+\\.csv$', 2), '')"
 
 

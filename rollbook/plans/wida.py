@@ -90,6 +90,7 @@ def wida_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wida_pivot_sql(where: str, domains=WIDA_DOMAINS) -> str:
+    """Plain-SQL pivot of valid domain scores of rows matching `where`."""
     cols = ", ".join(
         f"arg_min({q.number('score')}, score_id) FILTER (WHERE title = '{TITLE_PREFIX}{d}') AS {d.lower()}"
         for d in domains

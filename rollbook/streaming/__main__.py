@@ -31,6 +31,7 @@ FEEDS = {
 
 
 def main(argv=None) -> int:
+    """Run the named streaming job; returns the exit status."""
     p = argparse.ArgumentParser(description="Run a rollbook streaming job.")
     p.add_argument("job", choices=sorted(FEEDS))
     p.add_argument("landing_dir")

@@ -33,6 +33,7 @@ JOB = "act"
 
 
 def apply_sitting_batch(store: TableStore, batch: DataFrame, crosswalk: DataFrame, batch_id: int, job: str = JOB) -> None:
+    """Fold one micro-batch of roster rows into the sittings table, once."""
     tag = batch_tag(job, batch_id)
     if store.has_tag(SITTINGS, tag):
         return
@@ -60,6 +61,7 @@ def apply_sitting_batch(store: TableStore, batch: DataFrame, crosswalk: DataFram
 
 def start_sitting_stream(store: TableStore, stream: DataFrame, crosswalk: DataFrame, checkpoint: str,
                          available_now: bool = True):
+    """Start the roster job; returns the StreamingQuery."""
     return run_stream(
         stream, lambda df, bid: apply_sitting_batch(store, df, crosswalk, bid), checkpoint, available_now
     )

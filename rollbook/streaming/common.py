@@ -29,6 +29,7 @@ def stream_feed(
 
 
 def batch_tag(job: str, batch_id: int) -> str:
+    """Commit tag naming one micro-batch of one job."""
     return f"{job}.b{batch_id}"
 
 

@@ -36,6 +36,7 @@ JOB = "enrollment"
 
 
 def candidates(stints: DataFrame) -> DataFrame:
+    """Stints shaped as current-enrolment rows with their ordering columns."""
     return stints.select(
         F.col("student_id").cast("bigint").alias("local_id"),
         F.col("schyear").cast("int").alias("school_year"),
@@ -52,12 +53,14 @@ def candidates(stints: DataFrame) -> DataFrame:
 
 
 def latest_per_student(rows: DataFrame) -> DataFrame:
+    """The greatest stint per student by the ranking order."""
     cols = CURRENT_ENROLMENT.column_names
     best = F.max_by(F.struct(*cols), F.struct(*RANK_ORDER))
     return rows.groupBy("local_id").agg(best.alias("_b")).select("_b.*")
 
 
 def apply_enrolment_batch(store: TableStore, batch: DataFrame, batch_id: int, job: str = JOB) -> None:
+    """Fold one micro-batch of stints into the current enrolment, once."""
     tag = batch_tag(job, batch_id)
     if store.has_tag(CURRENT_ENROLMENT, tag):
         return
@@ -68,6 +71,7 @@ def apply_enrolment_batch(store: TableStore, batch: DataFrame, batch_id: int, jo
 
 
 def start_enrolment_stream(store: TableStore, stream: DataFrame, checkpoint: str, available_now: bool = True):
+    """Start the enrolment job; returns the StreamingQuery."""
     return run_stream(stream, lambda df, bid: apply_enrolment_batch(store, df, bid), checkpoint, available_now)
 
 

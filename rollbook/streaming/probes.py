@@ -61,6 +61,7 @@ def apply_probe_batch(store: TableStore, batch: DataFrame, batch_id: int, job: s
 
 
 def start_probe_stream(store: TableStore, stream: DataFrame, checkpoint: str, available_now: bool = True):
+    """Start the probe job; returns the StreamingQuery."""
     return run_stream(stream, lambda df, bid: apply_probe_batch(store, df, bid), checkpoint, available_now)
 
 

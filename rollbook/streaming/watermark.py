@@ -26,6 +26,7 @@ WINDOW_COUNTS = TableSpec(
 
 
 def windowed_counts(stream: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
+    """Per track and one-day window: periods, absences, tardies and rate, late rows dropped."""
     events = stream.where(F.col("ddate").isNotNull()).withColumn("event_time", F.col("ddate").cast("timestamp"))
     agg = events.withWatermark("event_time", lateness).groupBy(
         F.window("event_time", "1 day"), F.col("trkuniq")

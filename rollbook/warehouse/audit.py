@@ -16,11 +16,13 @@ log = logging.getLogger(__name__)
 
 
 def utc_now() -> _dt.datetime:
+    """The current time, timezone-aware, in UTC."""
     return _dt.datetime.now(_dt.timezone.utc)
 
 
 @dataclass
 class LoadResult:
+    """One load's outcome, as written to `etl_runs`."""
     id: str
     source: str
     row_count: int
@@ -31,6 +33,7 @@ class LoadResult:
 
     @property
     def ok(self) -> bool:
+        """Whether the load succeeded."""
         return self.status == "success"
 
 

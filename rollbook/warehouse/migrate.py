@@ -43,8 +43,10 @@ def migrate(store: TableStore, old: TableSpec, new: TableSpec, defaults: Mapping
 
 
 def added_columns(old: TableSpec, new: TableSpec) -> list[str]:
+    """Columns the new spec has and the old one lacks."""
     return [c for c in new.column_names if c not in old.column_names]
 
 
 def dropped_columns(old: TableSpec, new: TableSpec) -> list[str]:
+    """Columns the old spec has and the new one lacks."""
     return [c for c in old.column_names if c not in new.column_names]

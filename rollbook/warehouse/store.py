@@ -55,6 +55,7 @@ class FileSystem:
         return p, p.getFileSystem(self._conf)
 
     def exists(self, path: str) -> bool:
+        """Whether `path` exists."""
         p, fs = self._path(path)
         return bool(fs.exists(p))
 
@@ -66,6 +67,7 @@ class FileSystem:
         return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
 
     def mkdirs(self, path: str) -> None:
+        """Create `path` and its parents."""
         p, fs = self._path(path)
         fs.mkdirs(p)
 
@@ -80,6 +82,7 @@ class TableStore:
 
     # ---------------------------------------------------------------- layout
     def table_dir(self, spec: TableSpec) -> str:
+        """The folder that holds a table's commits."""
         return f"{self.root}/{spec.name}"
 
     def commits(self, spec: TableSpec) -> list[str]:

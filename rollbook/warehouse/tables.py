@@ -8,7 +8,7 @@ snapshots, the load audit and the quarantine of unreadable rows.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
@@ -17,12 +17,12 @@ WRITE_MODES = ("upsert", "replace", "append", "overwrite")
 
 @dataclass(frozen=True)
 class TableSpec:
+    """A warehouse table: columns and types, key, partition column and write mode."""
     name: str
     schema: T.StructType
     key: tuple[str, ...] = ()
     partition_by: str | None = None
     mode: str = "upsert"
-    not_null: tuple[str, ...] = field(default=())
 
     def __post_init__(self):
         if self.mode not in WRITE_MODES:
@@ -33,10 +33,12 @@ class TableSpec:
 
     @property
     def column_names(self) -> list[str]:
+        """Column names in declared order."""
         return [f.name for f in self.schema.fields]
 
     @property
     def ddl(self) -> str:
+        """The columns as `name type, ...` text."""
         return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self.schema.fields)
 
 
