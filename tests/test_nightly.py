@@ -31,3 +31,17 @@ def test_snapshot_append_keeps_every_row_per_run(spark, tiny_dir):
 def test_restart_ends_as_one_clean_run(spark, tiny_dir):
     rows = nightly.restart_after_stop(spark, tiny_dir).collect()
     assert rows and all(r["identical"] for r in rows), rows
+
+
+def test_failing_feeds_are_isolated_and_the_run_exits_non_zero(spark, odd_dir):
+    from rollbook.plans.common import fresh_store
+    from rollbook.warehouse.tables import DIM_SCHOOLS, DIM_STUDENTS, FACT_ACADIENCE_PM, FACT_ATTENDANCE_DAILY
+
+    store = fresh_store(spark, "nightly_isolation")
+    results = nightly.run_nightly(store, odd_dir)
+    failed = sorted(r.source for r in results if not r.ok)
+    assert failed == ["acadience_pm", "sis"]
+    assert nightly.exit_code(results) == 1
+    for spec in (DIM_SCHOOLS, DIM_STUDENTS, FACT_ACADIENCE_PM):
+        assert store.read(spec).count() == 0
+    assert store.read(FACT_ATTENDANCE_DAILY).count() > 0
