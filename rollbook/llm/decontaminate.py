@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.text import lower_ascii
+from rollbook.llm.text import let, lower_ascii
 from rollbook.session import fresh_folder
 
 #: Words of a window, of a fingerprint, and neighbouring fingerprints of which one is kept.
@@ -38,11 +38,6 @@ def words_of(text: Column) -> Column:
     return F.when(last >= first, F.slice(split, first, last - first + 1)).otherwise(F.array().cast("array<string>"))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """body(value), with value computed once however often the body names it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def _paired(left: Column, right: Column, by: int, function: Callable[[Column, Column], Column]) -> Column:
     """function(left[i], right[i + by]) for each i; what runs over the end is cut off."""
     kept = F.greatest(F.least(F.size(left), F.size(right) - by), F.lit(0))
@@ -51,8 +46,8 @@ def _paired(left: Column, right: Column, by: int, function: Callable[[Column, Co
 
 def _run_hashes(words: Column) -> Column:
     """The hashes of all six-word runs."""
-    return _let(F.transform(words, lambda w: F.xxhash64(w)), lambda one: _let(
-        _paired(one, one, 1, F.xxhash64), lambda two: _let(
+    return let(F.transform(words, lambda w: F.xxhash64(w)), lambda one: let(
+        _paired(one, one, 1, F.xxhash64), lambda two: let(
             _paired(two, two, 2, F.xxhash64), lambda four: _paired(four, two, 4, F.xxhash64)
         )
     ))
@@ -60,8 +55,8 @@ def _run_hashes(words: Column) -> Column:
 
 def _winnowed(words: Column) -> Column:
     """The smallest hash of each eight neighbouring runs, without repeats."""
-    return _let(_run_hashes(words), lambda runs: _let(
-        _paired(runs, runs, 1, F.least), lambda two: _let(
+    return let(_run_hashes(words), lambda runs: let(
+        _paired(runs, runs, 1, F.least), lambda two: let(
             _paired(two, two, 2, F.least), lambda four: F.array_distinct(_paired(four, four, 4, F.least))
         )
     ))
@@ -77,7 +72,7 @@ def _whole_runs(words: Column, length: int) -> Column:
             found = F.zip_with(F.slice(found, 1, left), F.slice(one, n + 1, left), lambda a, b: F.xxhash64(a, b))
         return F.array_distinct(found)
 
-    return _let(F.transform(words, lambda w: F.xxhash64(w)), runs)
+    return let(F.transform(words, lambda w: F.xxhash64(w)), runs)
 
 
 def _benchmark_windows(items: DataFrame) -> DataFrame:
