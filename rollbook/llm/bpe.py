@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.llm.batches import lean
 from rollbook.llm.word_blocks import block_texts, block_vocabulary, join_back, word_table
 
 # The split pattern of the public byte-level vocabularies.
@@ -140,7 +141,7 @@ def decode(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     def run(batches):
         table = pa.array(shared.value, pa.binary())
         sizes = pc.binary_length(table).to_numpy()
-        for batch in batches:
+        for batch in lean(batches):
             ids = batch["ids"].flatten()
             lengths = pc.fill_null(pc.list_value_length(batch["ids"]), 0).to_numpy(zero_copy_only=False)
             ends = np.concatenate([[0], np.cumsum(sizes[ids.to_numpy()])])[np.concatenate([[0], np.cumsum(lengths)])]

@@ -14,10 +14,12 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from rollbook.llm.batches import lean, texts
 
 BINS = 4_096
 #: Labelled rows to learn from, at most about this many, the same number for each language.
@@ -121,8 +123,8 @@ def fit(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Model | None:
     share = rows / len(counts)
 
     def describe(batches):
-        for batch in batches:
-            rows = [features(t) for t in batch["text"].to_pylist()]
+        for batch in lean(batches):
+            rows = [features(t) for t in texts(batch["text"])]
             yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(rows, pa.list_(pa.float32()))], ["lang", "features"])
 
     sampled = usable.sampleBy("lang", {lang: min(1.0, share / n) for lang, n in counts.items()}, seed=11)
@@ -136,16 +138,18 @@ def fit(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Model | None:
 def identify(docs: DataFrame, model: Model | None) -> DataFrame:
     """`docs`, which needs a `text` column, with lang_pred and lang_score added."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    schema = T.StructType([*docs.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("lang_score", T.DoubleType())])
 
-    @F.pandas_udf("lang_pred string, lang_score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
+    def predict(batches):
         known = shared.value
-        found = [
-            known.predict(t) if known and t and any(map(str.isalpha, t)) else (UNDETERMINED, 0.0) for t in texts
-        ]
-        return pd.DataFrame(found, columns=["lang_pred", "lang_score"])
+        for batch in lean(batches):
+            found = [
+                known.predict(t) if known and t and any(map(str.isalpha, t)) else (UNDETERMINED, 0.0) for t in texts(batch["text"])
+            ]
+            columns = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, "lang_pred", "lang_score"])
 
-    return docs.withColumn("_found", predict(docs["text"])).select(*[docs[c] for c in docs.columns], "_found.lang_pred", "_found.lang_score")
+    return docs.mapInArrow(predict, schema)
 
 
 def _in_test_fold(doc_id: Column) -> Column:
@@ -160,6 +164,6 @@ def fit_on_documents(docs: DataFrame) -> Model | None:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document; held_out marks those never learnt from."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    texts = docs.select("doc_id", _in_test_fold(docs["doc_id"]).alias("held_out"), "text")
-    found = identify(texts, fit_on_documents(docs))
+    marked = docs.select("doc_id", _in_test_fold(docs["doc_id"]).alias("held_out"), "text")
+    found = identify(marked, fit_on_documents(docs))
     return found.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from rollbook.session import fresh_folder
 
 MIN_CHARS = 30
+#: Lines with a possible near line, at most, for which every task may hold all names (about 50 MB).
+BROADCAST_ROWS = 500_000
 
 
 def _half_keys(line: Column) -> Column:
@@ -56,26 +58,32 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
         "doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
     place = F.struct("doc_id", "line_no", "text_key").alias("place")
-    trimmed = F.regexp_replace("line", r"^\s+|\s+$", "")
-    long_lines = cut.select(place, trimmed.alias("line")).where(F.char_length("line") >= min_chars)
+    trimmed = F.btrim("line", F.lit(" \t\r\x0b\f")).alias("line")
     # Two independent hashes stand for a line: 128 bits do not collide in any corpus.
     name = F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")).alias("name")
-    named = stored(long_lines.select("place", name, F.char_length("line").alias("size"), _half_keys(F.col("line")).alias("halves")), "places")
-    firsts = stored(named.groupBy("name").agg(F.min(F.struct("place", "halves")).alias("x")).select("name", "x.*"), "firsts")
+    long_lines = cut.select(place, trimmed).where(F.char_length("line") >= min_chars).select("place", name, "line")
+    named = stored(long_lines.select("place", "name", _half_keys(F.col("line")).alias("halves")), "places")
+    firsts = named.groupBy("name").agg(F.min("place").alias("place"), F.first("halves").alias("halves"))
+    firsts = stored(firsts.withColumn("id", F.monotonically_increasing_id()), "firsts")
+
+    def shared(keyed: DataFrame, key: str) -> DataFrame:
+        """Rows of `keyed` whose key belongs to more than one line id."""
+        ids = keyed.groupBy(key).agg(F.min("id").alias("_low"), F.max("id").alias("_high"))
+        return keyed.join(ids.where("_low < _high").select(key), key)
+
+    halves = shared(firsts.select("id", F.explode("halves").alias("half")), "half").select("id").distinct()
+    suspects = stored(firsts.select("id", "name", "place").join(halves, "id"), "suspects")
+    # Reading their texts again costs no shuffle while every task can hold the names.
+    wanted = suspects.withColumnRenamed("place", "at")
+    wanted = F.broadcast(wanted) if suspects.count() <= BROADCAST_ROWS else wanted
+    texts = stored(long_lines.join(wanted, "name").where("place = at").select("id", "place", "line"), "texts")
 
-    halves = firsts.select("name", F.explode(F.array_distinct("halves")).alias("half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    suspects = stored(halves.join(shared, "half").select("name").distinct().join(firsts.select("name", "place"), "name"), "suspects")
-
-    texts = suspects.join(long_lines.withColumnRenamed("place", "at"), F.col("place") == F.col("at")).select("place", "line")
-    texts = stored(texts, "texts")
     every = F.sequence(F.lit(1), F.char_length("line"))
     without = lambda i: F.concat(F.substring("line", F.lit(1), i - 1), F.substring("line", i + 1, F.char_length("line")))
-    deletions = texts.select("place", "line", F.explode(every).alias("cut")).select("place", F.xxhash64(without(F.col("cut"))).alias("key"), "cut")
-    whole = texts.select("place", F.xxhash64("line").alias("key"), F.lit(0).alias("cut"))
+    deletions = texts.select("id", "line", F.explode(every).alias("cut")).select("id", F.xxhash64(without(F.col("cut"))).alias("key"), "cut")
+    whole = texts.select("id", F.xxhash64("line").alias("key"), F.lit(0).alias("cut"))
+    variants = stored(shared(deletions.unionByName(whole), "key").join(texts.select("id", "place"), "id"), "variants")
     # Substitutions meet at the same deletion (key, cut); a missing character where a deletion equals a whole line.
-    variants = deletions.unionByName(whole)
-    variants = stored(variants, "variants")
     earliest = lambda df, *by: df.groupBy(*by).agg(F.min("place").alias("first"))
     cuts, wholes = variants.where("cut > 0"), variants.where("cut = 0")
     met = (

@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.llm.batches import lean
 from rollbook.llm.word_blocks import block_texts, block_vocabulary, join_back, word_table
 from rollbook.session import fresh_folder
 
@@ -187,7 +188,7 @@ def score(docs: DataFrame, training: Column | None = None) -> DataFrame:
 
 
 def _lower_split(batches):
-    for batch in batches:
+    for batch in lean(batches):
         words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(batch["text"], "")))
         flat, ends = words.flatten(), np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy())])
         kept = pc.not_equal(flat, "")  # white space at either end leaves an empty word

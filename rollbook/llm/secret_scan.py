@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.llm.batches import lean, texts
+
 BASE = ("assign", "access", "hex")
 #: Kinds in the order of equal starts.
 KINDS = (*BASE, "github", "npm", "extended_key")
@@ -100,10 +102,10 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     def run(batches):
         automaton = _automaton()
-        for batch in batches:
+        for batch in lean(batches):
             found = [
                 [{"kind": kind, "start": a, "end": b} for a, kind, b in find_spans(text or "", automaton)]
-                for text in batch["text"].to_pylist()
+                for text in texts(batch["text"])
             ]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.list_(span))], ["doc_id", "spans"])
 

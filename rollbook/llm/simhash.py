@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.llm.batches import lean, texts
 from rollbook.operators.graph import connected_components
 from rollbook.session import fresh_folder
 
@@ -63,8 +64,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """(doc_id, fingerprint bigint) for each row of `docs` (doc_id, text)."""
 
     def run(batches):
-        for batch in batches:
-            values = np.array([fingerprint(t, shingle_words) for t in batch["text"].to_pylist()], np.uint64)
+        for batch in lean(batches):
+            values = np.array([fingerprint(t, shingle_words) for t in texts(batch["text"])], np.uint64)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(values.view(np.int64))], ["doc_id", "fingerprint"])
 
     narrow = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), docs["text"].alias("text"))

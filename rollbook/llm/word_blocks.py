@@ -31,6 +31,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.llm.batches import lean
+
 BLOCK_WORDS = 2_000_000
 
 _TEXTS = "block bigint, doc_ids binary, flags binary, lengths binary, numbers binary"
@@ -60,9 +62,9 @@ class _Block:
         # Frequent words get small numbers, which makes the high planes nearly empty.
         uses = np.bincount(numbers, minlength=len(encoded.dictionary))
         order = np.argsort(-uses, kind="stable")
-        rank = np.empty(len(order), np.int64)
+        rank = np.empty(len(order), np.int32)
         rank[order] = np.arange(len(order))
-        self.numbers = rank[numbers] if len(order) else numbers.astype(np.int64)
+        self.numbers = rank[numbers]
         self.words = encoded.dictionary.take(pa.array(order))
         self.uses = uses[order]
         self.packed = _pack(self.numbers)
@@ -73,7 +75,7 @@ class _Block:
 
 def _blocks(batches: Iterator[pa.RecordBatch], split_rest, block_words: int) -> Iterator[_Block]:
     parts, held = [], 0
-    for batch in batches:
+    for batch in lean(batches):
         ids = batch["doc_id"].to_numpy(zero_copy_only=False)
         flags = batch["flag"].to_numpy(zero_copy_only=False).astype(np.uint8)
         lists = batch["words"]
