@@ -8,11 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.session import ensure_checkpoint_dir
 
 
-class NotConverged(RuntimeError):
-    """Labels did not settle within the round limit."""
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     `nodes` has a `node` column, `edges` has `src` and `dst` (direction is
@@ -32,7 +28,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:  # labels only ever fall, so they settle
         offers = both.join(labels, both["src"] == labels["node"]).select(
             both["dst"].alias("node"), labels["label"]
         )
@@ -46,4 +42,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = jumped
         if moved == 0:
             return labels
-    raise NotConverged(f"components did not settle in {max_rounds} rounds")

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.session import fresh_folder
+
 
 class KeyViolation(ValueError):
     """A batch breaks its table's key; raised before anything is written."""
@@ -55,9 +57,12 @@ def key_violations(
     return counts.selectExpr(f"stack({len(rules)}, {stack}) as (rule, violations)")
 
 
-def require_valid_keys(df: DataFrame, key: Sequence[str], table: str, sample: int = 10) -> int:
-    """Raise `KeyViolation`, naming up to `sample` offending keys, when the
-    batch has a NULL or repeated key; otherwise return the batch's row count.
+def require_valid_keys(df: DataFrame, key: Sequence[str], table: str, shown: int = 10) -> int:
+    """Raise `KeyViolation` when the batch has a NULL or repeated key;
+    otherwise return the batch's row count.
+
+    The error shows the first `shown` offending keys and names a Parquet
+    folder that lists them all with their row counts (column `_n`).
 
     One aggregate job counts rows and violations together; offending keys
     are only fetched when there are some.
@@ -69,11 +74,15 @@ def require_valid_keys(df: DataFrame, key: Sequence[str], table: str, sample: in
         F.count_if(bad).alias("bad_groups"),
     ).first()
     if totals["bad_groups"]:
-        rows = groups.where(bad).limit(sample).collect()
-        shown = "; ".join(
+        folder = fresh_folder(df.sparkSession, f"key-violations-{table}")
+        groups.where(bad).write.parquet(folder)
+        rows = df.sparkSession.read.parquet(folder).limit(shown).collect()
+        named = "; ".join(
             "(" + ", ".join(f"{k}={r[k]!r}" for k in key) + f") x{r['_n']}" for r in rows
         )
-        raise KeyViolation(f"{table}: null or repeated key ({', '.join(key)}): {shown}")
+        raise KeyViolation(
+            f"{table}: {totals['bad_groups']} null or repeated keys ({', '.join(key)}), all in {folder}: {named}"
+        )
     return int(totals["rows"])
 
 

@@ -120,14 +120,14 @@ def load_acadience(
 def acadience_reading_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading benchmark fact after a load into an empty warehouse."""
     store = fresh_store(spark, "acadience_reading")
-    load_acadience(store, read_feed(spark, data_dir, "acadience_benchmark"), raise_on_failure=False)
+    load_acadience(store, read_feed(spark, data_dir, "acadience_benchmark"))
     return store.read(FACT_ACADIENCE_READING)
 
 
 def acadience_math_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The math benchmark fact after a load into an empty warehouse."""
     store = fresh_store(spark, "acadience_math")
-    load_acadience(store, read_feed(spark, data_dir, "acadience_benchmark"), raise_on_failure=False)
+    load_acadience(store, read_feed(spark, data_dir, "acadience_benchmark"))
     return store.read(FACT_ACADIENCE_MATH)
 
 
@@ -141,8 +141,7 @@ def benchmark_snapshot_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     t2 = t1 + _dt.timedelta(seconds=1)
     for started in (t1, t2):
         write_snapshot(store, RAW_SNAPSHOT, raw, started, keep_all=False)
-    load_acadience(store, raw, started=t2 + _dt.timedelta(seconds=1), backfill=True,
-                   raise_on_failure=False)
+    load_acadience(store, raw, started=t2 + _dt.timedelta(seconds=1), backfill=True)
     return read_snapshot(store, RAW_SNAPSHOT, raw, keep_all=False)
 
 

@@ -1,8 +1,8 @@
 """High-school summative files, one per school year, to their fact.
 
-ELA and English were dropped from the files from 2023-24 on; a batch in
-which those areas are entirely empty leaves them out of the upsert, so
-stored values survive.
+ELA and English were dropped from the files from 2023-24 on. Years in which
+an area has no value at all leave it out of the upsert, so stored values
+survive; a file may lack the area's columns altogether.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions import school_year_from_path, to_int_id, to_number
 from rollbook.operators import add_rank_pairs, keep_first, require_valid_keys
-from rollbook.plans.common import audited, fresh_store, materialize, upsert_counted
+from rollbook.plans.common import audited, fresh_store, materialize
 from rollbook.plans import sqltext as q
 from rollbook.sources import read_feed
 from rollbook.warehouse.audit import LoadResult
@@ -33,7 +33,11 @@ RETIRED_AREAS = ("ela", "english")
 
 
 def typed_scores(raw: DataFrame) -> DataFrame:
-    """Every row typed: integer ids, school year from the file name, numbers."""
+    """Every row typed: integer ids, school year from the file name, numbers.
+    A score column that the files lack is NULL."""
+    def number(name: str):
+        return to_number(name) if name in raw.columns else to_number(F.lit(None).cast("string"))
+
     cols = [
         to_int_id("local_student_id").alias("local_id"),
         school_year_from_path("src_file").alias("school_year"),
@@ -44,15 +48,15 @@ def typed_scores(raw: DataFrame) -> DataFrame:
         "src_line",
     ]
     for a in ASPIRE_AREAS:
-        cols.append(to_number(f"{a}_scale_score").alias(f"{a}_scale_score"))
+        cols.append(number(f"{a}_scale_score").alias(f"{a}_scale_score"))
         if a in ASPIRE_PROFICIENCY:
-            cols.append(to_number(f"{a}_proficiency_level").alias(f"{a}_proficiency"))
+            cols.append(number(f"{a}_proficiency_level").alias(f"{a}_proficiency"))
         if a in ASPIRE_PREDICTED:
             base = f"{a}_predicted_act_score"
             cols += [
-                to_number(base).alias(f"{a}_predicted_act"),
-                to_number(f"{base}_range_low").alias(f"{a}_predicted_act_low"),
-                to_number(f"{base}_range_high").alias(f"{a}_predicted_act_high"),
+                number(base).alias(f"{a}_predicted_act"),
+                number(f"{base}_range_low").alias(f"{a}_predicted_act_low"),
+                number(f"{base}_range_high").alias(f"{a}_predicted_act_high"),
             ]
     return raw.select(*cols)
 
@@ -65,13 +69,17 @@ def aspire_batch(raw: DataFrame) -> DataFrame:
     return ranked.select(*FACT_ASPIRE_PLUS.column_names)
 
 
-def empty_areas(batch: DataFrame, areas=RETIRED_AREAS) -> list[str]:
-    """Retired areas with no value at all in the batch (one small aggregate)."""
-    cols = {a: [c for c in batch.columns if c.startswith(a + "_")] for a in areas}
-    row = batch.agg(
-        *[F.max(F.coalesce(*[F.col(c).isNotNull() for c in cs])).alias(a) for a, cs in cols.items()]
-    ).first()
-    return [a for a in areas if not row[a]]
+def years_by_empty_areas(batch: DataFrame, areas=RETIRED_AREAS) -> dict[tuple[str, ...], list[int]]:
+    """School years by the retired areas in which they have no value at all.
+
+    Only values as landed count; ranks are derived from them. One small
+    aggregate with a row for each year."""
+    landed = {a: [c for c in batch.columns if c.startswith(a + "_") and "rank" not in c and "quartile" not in c] for a in areas}
+    filled = [F.max(F.coalesce(*[F.col(c).cast("string") for c in cs]).isNotNull()).alias(a) for a, cs in landed.items()]
+    years: dict[tuple[str, ...], list[int]] = {}
+    for row in batch.groupBy("school_year").agg(*filled).collect():
+        years.setdefault(tuple(a for a in areas if not row[a]), []).append(row["school_year"])
+    return years
 
 
 def load_aspire_plus(store: TableStore, raw: DataFrame, raise_on_failure: bool = True) -> LoadResult:
@@ -82,11 +90,11 @@ def load_aspire_plus(store: TableStore, raw: DataFrame, raise_on_failure: bool =
         ).count()
         log.info("aspire_plus: %d rows dropped for unreadable local ids", bad_ids)
         batch = materialize(aspire_batch(raw))
-        absent = empty_areas(batch)
-        if absent:
-            batch = batch.drop(*[c for c in batch.columns if c.split("_")[0] in absent])
         rows = require_valid_keys(batch, FACT_ASPIRE_PLUS.key, FACT_ASPIRE_PLUS.name)
-        return upsert_counted(store, FACT_ASPIRE_PLUS, batch, rows)
+        for absent, years in years_by_empty_areas(batch).items():
+            kept = batch.drop(*[c for c in batch.columns if c.split("_")[0] in absent])
+            store.upsert(FACT_ASPIRE_PLUS, kept.where(F.col("school_year").isin(years)))
+        return rows
 
     return audited(store, "aspire_plus", steps, raise_on_failure)
 
@@ -94,7 +102,7 @@ def load_aspire_plus(store: TableStore, raw: DataFrame, raise_on_failure: bool =
 def aspire_plus_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summative fact after loading every file into an empty warehouse."""
     store = fresh_store(spark, "aspire_plus")
-    load_aspire_plus(store, read_feed(spark, data_dir, "aspire_plus_scores"), raise_on_failure=False)
+    load_aspire_plus(store, read_feed(spark, data_dir, "aspire_plus_scores"))
     return store.read(FACT_ASPIRE_PLUS)
 
 

@@ -56,14 +56,14 @@ def backfill_attendance(
 def attendance_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily fact after loading 2025-26 into an empty warehouse."""
     store = fresh_store(spark, "attendance_daily")
-    load_attendance(store, read_feed(spark, data_dir, "attendance_periods"), raise_on_failure=False)
+    load_attendance(store, read_feed(spark, data_dir, "attendance_periods"))
     return store.read(FACT_ATTENDANCE_DAILY)
 
 
 def attendance_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily fact after backfilling 2020-21 through 2025-26 into an empty warehouse."""
     store = fresh_store(spark, "attendance_backfill")
-    backfill_attendance(store, read_feed(spark, data_dir, "attendance_periods"), raise_on_failure=False)
+    backfill_attendance(store, read_feed(spark, data_dir, "attendance_periods"))
     return store.read(FACT_ATTENDANCE_DAILY)
 
 

@@ -74,7 +74,7 @@ def upsert_counted(store: TableStore, spec: TableSpec, batch: DataFrame, rows: i
 def replace_counted(store: TableStore, spec: TableSpec, batch: DataFrame) -> int:
     """Replace the batch's partitions and return the rows written, read from
     the committed files' footers."""
-    return store.commit_rows(store.replace_partitions(spec, batch))
+    return store.commit_rows(spec, store.replace_partitions(spec, batch))
 
 
 def audited(

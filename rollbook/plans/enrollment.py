@@ -73,7 +73,7 @@ def load_enrollment(
 def enrollment_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enrolment fact after loading every year into an empty warehouse."""
     store = fresh_store(spark, "enrollment")
-    load_enrollment(store, read_feed(spark, data_dir, "enrollment_stints"), raise_on_failure=False)
+    load_enrollment(store, read_feed(spark, data_dir, "enrollment_stints"))
     return store.read(FACT_ENROLLMENT)
 
 

@@ -62,7 +62,7 @@ def load_homeroom(
 def homeroom_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The homeroom dimension for 2025-26 after a load into an empty warehouse."""
     store = fresh_store(spark, "homeroom")
-    load_homeroom(store, read_feed(spark, data_dir, "homeroom_roster"), raise_on_failure=False)
+    load_homeroom(store, read_feed(spark, data_dir, "homeroom_roster"))
     return store.read(DIM_HOMEROOM)
 
 

@@ -177,7 +177,7 @@ def load_rise(
 
 def _load_one(spark: SparkSession, data_dir: str, subject: str, spec: TableSpec) -> DataFrame:
     store = fresh_store(spark, f"rise_{subject}")
-    load_rise(store, read_feed(spark, data_dir, "rise_scores"), [subject], raise_on_failure=False)
+    load_rise(store, read_feed(spark, data_dir, "rise_scores"), [subject])
     return store.read(spec)
 
 

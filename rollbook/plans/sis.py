@@ -135,16 +135,14 @@ def load_sis(
 def student_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The student dimension after loading the export into an empty warehouse."""
     store = fresh_store(spark, "student_dimension")
-    load_sis(store, read_feed(spark, data_dir, "student_export"), tables=("dim_students",),
-             raise_on_failure=False)
+    load_sis(store, read_feed(spark, data_dir, "student_export"), tables=("dim_students",))
     return store.read(DIM_STUDENTS)
 
 
 def school_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The school dimension after loading the export into an empty warehouse."""
     store = fresh_store(spark, "school_dimension")
-    load_sis(store, read_feed(spark, data_dir, "student_export"), tables=("dim_schools",),
-             raise_on_failure=False)
+    load_sis(store, read_feed(spark, data_dir, "student_export"), tables=("dim_schools",))
     return store.read(DIM_SCHOOLS)
 
 

@@ -59,7 +59,7 @@ def load_toscrf(store: TableStore, raw: DataFrame, raise_on_failure: bool = True
 def toscrf_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading-fluency fact after a load into an empty warehouse."""
     store = fresh_store(spark, "toscrf")
-    load_toscrf(store, read_feed(spark, data_dir, "toscrf_scores"), raise_on_failure=False)
+    load_toscrf(store, read_feed(spark, data_dir, "toscrf_scores"))
     return store.read(FACT_TOSCRF)
 
 

@@ -85,7 +85,7 @@ def load_wida(
 def wida_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The proficiency fact after a load into an empty warehouse."""
     store = fresh_store(spark, "wida")
-    load_wida(store, read_feed(spark, data_dir, "wida_scores"), raise_on_failure=False)
+    load_wida(store, read_feed(spark, data_dir, "wida_scores"))
     return store.read(FACT_WIDA)
 
 

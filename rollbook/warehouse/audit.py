@@ -71,7 +71,7 @@ def run_audited(store, source: str, load: Callable[[], int], raise_on_failure: b
         rows = int(load())
         status, error = "success", None
     except Exception as exc:
-        rows, status, error = 0, "failure", f"{type(exc).__name__}: {exc}"[:4000]
+        rows, status, error = 0, "failure", f"{type(exc).__name__}: {exc}"
     result = LoadResult(uuid.uuid4().hex, source, rows, status, error, started, utc_now())
     write_audit_row(store, result)
     if not result.ok and raise_on_failure:

@@ -218,9 +218,10 @@ class TableStore:
             raise ValueError(f"{spec.name} has no partition column")
         return self._write_commit(spec, self.conform(spec, df), tag)
 
-    def commit_rows(self, path: str) -> int:
-        """Rows in one commit folder, read from the Parquet footers."""
-        return self.spark.read.parquet(path).count()
+    def commit_rows(self, spec: TableSpec, path: str) -> int:
+        """Rows in one commit folder, read from the Parquet footers; 0 for an
+        empty batch, which leaves no file to take a schema from."""
+        return self.spark.read.schema(spec.schema).parquet(path).count()
 
     def upsert(self, spec: TableSpec, batch: DataFrame, tag: str | None = None) -> None:
         """Insert new keys, update matched ones, never delete.

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from rollbook.operators import require_valid_keys
+from rollbook.operators.quality import KeyViolation
 from rollbook.plans import (
     acadience,
     acadience_pm,
@@ -17,6 +20,10 @@ from rollbook.plans import (
     toscrf,
     wida,
 )
+from rollbook.plans.common import fresh_store
+from rollbook.sources import read_feed
+from rollbook.warehouse.audit import LoadFailed
+from rollbook.warehouse.tables import FACT_ASPIRE_PLUS, FACT_ATTENDANCE_DAILY
 from tests.compare import assert_same
 
 LOADS = [
@@ -41,6 +48,10 @@ LOADS = [
 ]
 
 
+# Loads whose batch in the odd tables repeats a key.
+REFUSED_ODD = {"school_dimension", "acadience_pm"}
+
+
 @pytest.mark.parametrize("name,query,sql", LOADS, ids=[x[0] for x in LOADS])
 def test_load_matches_sql(spark, sf_dir, duck, name, query, sql):
     assert_same(query(spark, sf_dir), duck, sql)
@@ -48,10 +59,41 @@ def test_load_matches_sql(spark, sf_dir, duck, name, query, sql):
 
 @pytest.mark.parametrize("name,query,sql", LOADS, ids=[x[0] for x in LOADS])
 def test_load_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, name, query, sql):
-    df = query(spark, odd_dir)
-    if df.count() == 0:
-        pytest.skip("the load refuses this batch (key check); covered by the key-check tests")
-    assert_same(df, duck_odd, sql)
+    if name in REFUSED_ODD:
+        with pytest.raises(LoadFailed, match="null or repeated key"):
+            query(spark, odd_dir)
+    else:
+        assert_same(query(spark, odd_dir), duck_odd, sql)
+
+
+def test_scores_of_retired_areas_survive(spark, tiny_dir):
+    """Stored ELA scores outlive files without them, and levels outlive unreadable scores."""
+    store = fresh_store(spark, "retired_areas")
+    raw = read_feed(spark, tiny_dir, "aspire_plus_scores")
+    # Made-up scores for a year whose files have none.
+    late = F.col("src_file").contains("24-25")
+    aspire_plus.load_aspire_plus(store, raw.withColumn("ela_scale_score", F.when(late, F.lit("420")).otherwise(F.col("ela_scale_score"))))
+    aspire_plus.load_aspire_plus(store, raw.withColumn("ela_scale_score", F.lit("--")).drop("english_predicted_act_score_range_low"))
+    fact = store.read(FACT_ASPIRE_PLUS)
+    assert fact.where("school_year = '24-25' and ela_scale_score = 420").count() > 0
+    early = aspire_plus.aspire_batch(raw).where("ela_proficiency is not null").count()
+    assert fact.where("ela_proficiency is not null").count() == early > 0
+
+
+def test_year_without_rows_loads_as_zero_rows(spark, tiny_dir):
+    store = fresh_store(spark, "empty_year")
+    periods = read_feed(spark, tiny_dir, "attendance_periods")
+    results = attendance.backfill_attendance(store, periods, [2025, 2031, 2026])
+    assert [r.row_count > 0 for r in results] == [True, False, True] and all(r.ok for r in results)
+    assert {r[0] for r in store.read(FACT_ATTENDANCE_DAILY).select("school_year").distinct().collect()} == {2025, 2026}
+
+
+def test_every_bad_key_is_listed(spark):
+    batch = spark.createDataFrame([(i // 2,) for i in range(100)], "k int")
+    with pytest.raises(KeyViolation, match="50 null or repeated keys") as raised:
+        require_valid_keys(batch, ["k"], "t")
+    folder = str(raised.value).split("all in ")[1].split(": (")[0]
+    assert spark.read.parquet(folder).count() == 50
 
 
 def test_repeated_school_id_fails_the_load_and_is_audited(spark, odd_dir):
