@@ -73,11 +73,13 @@ def test_scores_of_retired_areas_survive(spark, tiny_dir):
     # Made-up scores for a year whose files have none.
     late = F.col("src_file").contains("24-25")
     aspire_plus.load_aspire_plus(store, raw.withColumn("ela_scale_score", F.when(late, F.lit("420")).otherwise(F.col("ela_scale_score"))))
-    aspire_plus.load_aspire_plus(store, raw.withColumn("ela_scale_score", F.lit("--")).drop("english_predicted_act_score_range_low"))
+    # Levels of another year, beside scores that cannot be read.
+    levels = F.when(F.col("src_file").contains("25-26"), F.lit("3"))
+    later = raw.withColumn("ela_scale_score", F.lit("--")).withColumn("ela_proficiency_level", levels)
+    aspire_plus.load_aspire_plus(store, later.drop("english_predicted_act_score_range_low"))
     fact = store.read(FACT_ASPIRE_PLUS)
     assert fact.where("school_year = '24-25' and ela_scale_score = 420").count() > 0
-    early = aspire_plus.aspire_batch(raw).where("ela_proficiency is not null").count()
-    assert fact.where("ela_proficiency is not null").count() == early > 0
+    assert fact.where("school_year = '25-26' and ela_proficiency = 3").count() > 0
 
 
 def test_year_without_rows_loads_as_zero_rows(spark, tiny_dir):
