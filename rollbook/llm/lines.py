@@ -82,7 +82,9 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     without = lambda i: F.concat(F.substring("line", F.lit(1), i - 1), F.substring("line", i + 1, F.char_length("line")))
     deletions = texts.select("id", "line", F.explode(every).alias("cut")).select("id", F.xxhash64(without(F.col("cut"))).alias("key"), "cut")
     whole = texts.select("id", F.xxhash64("line").alias("key"), F.lit(0).alias("cut"))
-    variants = stored(shared(deletions.unionByName(whole), "key").join(texts.select("id", "place"), "id"), "variants")
+    # Stored, as each deletion costs a pass over its line and is read twice.
+    offered = stored(deletions.unionByName(whole), "deletions")
+    variants = stored(shared(offered, "key").join(texts.select("id", "place"), "id"), "variants")
     # Substitutions meet at the same deletion (key, cut); a missing character where a deletion equals a whole line.
     earliest = lambda df, *by: df.groupBy(*by).agg(F.min("place").alias("first"))
     cuts, wholes = variants.where("cut > 0"), variants.where("cut = 0")
