@@ -20,15 +20,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _rank_table(df: DataFrame, score: str, cohort: Sequence[str]) -> DataFrame:
+def _rank_table(df: DataFrame, score: str, cohort: Sequence[str], rows: Column | None = None) -> DataFrame:
+    """Rank and quartile of each (cohort, score); `rows` counts the rows of a group."""
     valid = F.col(score).isNotNull()
     for c in cohort:
         valid = valid & F.col(c).isNotNull()
-    hist = df.where(valid).groupBy(*cohort, score).agg(F.count(F.lit(1)).alias("_at"))
+    counted = F.count(F.lit(1)) if rows is None else rows
+    hist = df.where(valid).groupBy(*cohort, score).agg(counted.alias("_at"))
     by_cohort = Window.partitionBy(*cohort)
     higher_first = by_cohort.orderBy(F.col(score).desc()).rowsBetween(
         Window.unboundedPreceding, -1
@@ -71,9 +73,9 @@ def add_rank_pairs(
     """Rank several scores in one cohort: `{prefix: score_col}` adds
     `{prefix}class_rank` and `{prefix}quartile` for each score present.
 
-    All scores share one histogram pass: rows are stacked to
-    (measure, cohort, score), counted and windowed once, and each score then
-    joins its slice of that table back.
+    Rows with the same cohort and scores have the same ranks, so these
+    combinations are counted once, stacked to (measure, cohort, score), ranked
+    with one join, and joined back to the rows, whatever the number of scores.
     """
     columns = set(df.columns)
     present = {p: s for p, s in scores.items() if s in columns}
@@ -81,6 +83,8 @@ def add_rank_pairs(
         for prefix, score in present.items():
             df = add_rank_pair(df, score, cohort, f"{prefix}class_rank", f"{prefix}quartile")
         return df
+    keys = list(dict.fromkeys([*cohort, *present.values()]))
+    combinations = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     stacked = F.explode(
         F.array(
             *[
@@ -89,20 +93,13 @@ def add_rank_pairs(
             ]
         )
     )
-    long = df.select(*cohort, stacked.alias("_cell")).select(*cohort, "_cell._measure", "_cell._score")
-    table = _rank_table(long, "_score", [*cohort, "_measure"])
-    out = df
-    for prefix, score in present.items():
-        rank_col, quartile_col = f"{prefix}class_rank", f"{prefix}quartile"
-        part = table.where(F.col("_measure") == prefix).select(
-            *[F.col(c).alias(f"_key{i}") for i, c in enumerate(cohort)],
-            F.col("_score").alias("_key_score"),
-            F.col("_rank").alias(rank_col),
-            F.col("_quartile").alias(quartile_col),
-        )
-        cond = [out[c] == part[f"_key{i}"] for i, c in enumerate(cohort)]
-        cond.append(out[score].cast("double") == part["_key_score"])
-        out = out.join(part, on=cond, how="left").select(
-            *[out[c] for c in out.columns], part[rank_col], part[quartile_col]
-        )
-    return out
+    long = combinations.select(*keys, "_rows", stacked.alias("_cell")).select(*keys, "_rows", "_cell.*")
+    table = _rank_table(long, "_score", [*cohort, "_measure"], F.sum("_rows"))
+    added = [(f"{p}{name}", p, value) for p in present for name, value in (("class_rank", "_rank"), ("quartile", "_quartile"))]
+    ranks = (
+        long.join(table, [*cohort, "_measure", "_score"])
+        .groupBy(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)])
+        .agg(*[F.max(F.when(F.col("_measure") == p, F.col(value))).alias(name) for name, p, value in added])
+    )
+    cond = [df[k].eqNullSafe(ranks[f"_key{i}"]) for i, k in enumerate(keys)]
+    return df.join(ranks, on=cond, how="left").select(*[df[c] for c in df.columns], *[ranks[name] for name, _, _ in added])

@@ -62,12 +62,12 @@ def test_null_cohort_key_gives_no_rank(spark):
 
 def test_rank_pairs_share_one_histogram_and_match_single(spark):
     df = spark.createDataFrame(
-        [("a", 1, 5), ("a", 2, 5), ("a", 3, None), ("b", 1, 1)], "g string, x int, y int"
+        [("a", 1, 5), ("a", 1, 5), ("a", 2, 5), ("a", 3, None), ("a", None, None), (None, 1, 1), ("b", 1, 1)], "g string, x int, y int"
     )
     many = add_rank_pairs(df, {"x_": "x", "y_": "y"}, ["g"])
     one = add_rank_pair(add_rank_pair(df, "x", ["g"], "x_class_rank", "x_quartile"), "y", ["g"],
                         "y_class_rank", "y_quartile")
-    assert sorted(map(tuple, many.collect())) == sorted(map(tuple, one.select(*many.columns).collect()))
+    assert sorted(map(tuple, many.collect()), key=str) == sorted(map(tuple, one.select(*many.columns).collect()), key=str)
 
 
 def test_rank_before_dedup_counts_repeats(spark):
