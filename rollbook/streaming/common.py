@@ -16,16 +16,18 @@ def stream_feed(
 ) -> DataFrame:
     """A file stream of a landed feed.
 
-    With `name`, only `{name}.parquet` files in `folder` are read (the landed
-    layout keeps every feed in one folder); without it every Parquet file in
-    `folder` is. The schema comes from the files already there.
+    With `name`, every landing of that feed in `folder` is read:
+    `{name}.parquet` and any `{name}.{label}.parquet`, each a file or a folder
+    of part files. Without it every Parquet file in `folder` is. The schema
+    comes from what is already there. A file is read once by its path, so
+    each landing needs a label of its own.
     """
-    glob = f"{name}.parquet" if name else "*.parquet"
-    schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    path = f"{folder.rstrip('/')}/{name}{{,.*}}.parquet" if name else folder
+    schema = spark.read.option("pathGlobFilter", "*.parquet").parquet(path).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def batch_tag(job: str, batch_id: int) -> str:

@@ -56,6 +56,17 @@ def test_attendance_stream_restart_counts_each_row_once(spark, sf_dir, duck):
     assert_same(out, duck, satt.ATTENDANCE_STREAM_SQL)
 
 
+def test_later_landings_of_a_feed_are_streamed_once(spark, sf_dir, duck, tmp_path):
+    periods = read_feed(spark, sf_dir, "attendance_periods")
+    store = fresh_store(spark, "test_landings")
+    periods.write.parquet(f"{tmp_path}/attendance_periods_archive.parquet")  # another feed, left alone
+    for label, part in (("", 0), (".second", 1)):
+        periods.where(f"suniq % 2 = {part}").write.parquet(f"{tmp_path}/attendance_periods{label}.parquet")
+        stream = stream_feed(spark, str(tmp_path), "attendance_periods")
+        satt.start_attendance_stream(store, stream, store.root + "/_checkpoints/test").awaitTermination()
+    assert_same(store.read(satt.STREAM_FACT).select(*satt.OUTPUT_COLUMNS), duck, satt.ATTENDANCE_STREAM_SQL)
+
+
 def test_probe_stream_matches_batch(spark, sf_dir, duck):
     root, files = _split(spark, sf_dir, "acadience_progress", 3)
     store = fresh_store(spark, "test_pm_stream")
