@@ -17,6 +17,13 @@ def lean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from batches
 
 
+def short(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of a few rows, for work that needs much memory for each."""
+    for batch in lean(batches):
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
+
+
 def texts(column: pa.Array) -> Iterator[str | None]:
     """The texts of a column one by one, never all as Python strings at once."""
     return (value.as_py() for value in column)

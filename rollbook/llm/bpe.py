@@ -14,6 +14,7 @@ import hashlib
 import json
 import os
 import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.batches import lean
-from rollbook.llm.word_blocks import block_texts, block_vocabulary, join_back, word_table
+from rollbook.llm.batches import lean, short
+from rollbook.llm.word_blocks import block_texts, block_vocabulary, join_back
 
 # The split pattern of the public byte-level vocabularies.
 WORDS = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -92,11 +93,40 @@ def encode(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     words, rest = _split_columns(F.coalesce(docs["text"], F.lit("")), specials)
     split = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), F.lit(False).alias("flag"), words.alias("words"), rest.alias("rest"))
 
+    highest = max([*json.loads(definition)["model"]["vocab"].values(), *(t["id"] for t in json.loads(definition)["added_tokens"])])
+    id_type = np.uint16 if highest < 1 << 16 else np.uint32
+
     def encode_words(batches):
+        """Encode sorted words; a row for each block that waits for some of them."""
         tokenizer = _tokenizer(shared.value)
-        for batch in batches:
-            ids = [e.ids for e in tokenizer.encode_batch(batch["word"].to_pylist(), add_special_tokens=False)]
-            yield pa.RecordBatch.from_arrays([batch["places"], pa.array(ids, pa.list_(pa.int32()))], ["places", "ids"])
+        for batch in lean(batches):
+            if not len(batch):
+                continue
+            words = batch["word"].dictionary_encode()
+            found = tokenizer.encode_batch(words.dictionary.to_pylist(), add_special_tokens=False)
+            ids = pa.array([np.array(e.ids, id_type).tobytes() for e in found], pa.binary())
+            blocks = batch["block"].to_numpy()
+            order = np.argsort(blocks, kind="stable")
+            which = words.indices.take(pa.array(order))
+            taken, numbers = ids.take(which), batch["number"].to_numpy()[order]
+            sizes = pc.binary_length(taken).to_numpy() // id_type().itemsize
+            firsts = np.flatnonzero(np.diff(blocks[order], prepend=~blocks[order[0]]))
+            ends, joined = np.append(firsts, len(order)), _value_bytes(taken)
+            bytes_at = np.concatenate([[0], np.cumsum(sizes)])[ends] * id_type().itemsize
+            cut = lambda data, at: pa.array([data[a:b] for a, b in zip(at, at[1:])], pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(blocks[order][firsts]), cut(numbers.astype(np.uint32).tobytes(), ends * 4),
+                 cut(sizes.astype(np.uint32).tobytes(), ends * 4), cut(joined, bytes_at)],
+                ["block", "numbers", "sizes", "ids"],
+            )
+
+    def unpack(packed: pa.Table) -> pa.Table:
+        numbers, sizes, ids = (
+            np.frombuffer(_value_bytes(packed[c].combine_chunks()) if len(packed) else b"", kind)
+            for c, kind in (("numbers", np.uint32), ("sizes", np.uint32), ("ids", id_type))
+        )
+        ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        return pa.table({"number": numbers, "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))})
 
     def read_off(doc_ids, _flags, lengths, numbers, values):
         ids = values["ids"].combine_chunks() if len(values) else pa.array([], pa.list_(pa.int32()))
@@ -105,10 +135,10 @@ def encode(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
         flat = ids.take(pa.array(numbers)).flatten()
         return pa.table({"doc_id": doc_ids, "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)})
 
-    distinct = word_table(block_vocabulary(split, split_rest)).select("word", "places")
-    encoded = distinct.mapInArrow(encode_words, "places array<struct<block: bigint, number: int>>, ids array<int>")
-    values = encoded.select(F.explode("places").alias("place"), "ids").select("place.block", "place.number", "ids")
-    return join_back(block_texts(split, split_rest), values, read_off, "doc_id bigint, ids array<int>")
+    # Sorting brings the places of a word together without an array of them, which would grow with the corpus.
+    distinct = block_vocabulary(split, split_rest).select("word", "block", "number").repartition("word").sortWithinPartitions("word")
+    values = distinct.mapInArrow(encode_words, "block bigint, numbers binary, sizes binary, ids binary")
+    return join_back(block_texts(split, split_rest), values, read_off, "doc_id bigint, ids array<int>", unpack)
 
 
 def pieces(spark: SparkSession, tokenizer_file: str | None = None) -> DataFrame:
@@ -125,60 +155,73 @@ def pieces(spark: SparkSession, tokenizer_file: str | None = None) -> DataFrame:
     return spark.createDataFrame(rows, "id int, piece binary")
 
 
-def decode(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """`encoded` (doc_id, ids) with the decoded `text` added.
+def _decoder(spark: SparkSession, tokenizer_file: str | None) -> Callable[[pa.Array], list[str]]:
+    """A function that decodes a column of id lists.
 
     The id-to-piece table is as large as the vocabulary, never as the data,
-    so every task holds it whole and joins ids to pieces by position. Bytes
-    that are not valid UTF-8 become the replacement character.
+    so every task holds it whole and joins ids to pieces by position.
     """
-    table = pieces(encoded.sparkSession, tokenizer_file).orderBy("id").toPandas()
+    table = pieces(spark, tokenizer_file).orderBy("id").toPandas()
     by_id = [b""] * (int(table["id"].max()) + 1)
     for i, piece in zip(table["id"], table["piece"]):
         by_id[i] = bytes(piece)
-    shared = encoded.sparkSession.sparkContext.broadcast(by_id)
+    shared = spark.sparkContext.broadcast(pa.array(by_id, pa.binary()))
+
+    def texts(lists: pa.Array) -> list[str]:
+        taken = shared.value.take(lists.flatten())
+        lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+        sizes = pc.binary_length(taken).to_numpy(zero_copy_only=False)
+        ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])[np.concatenate([[0], np.cumsum(lengths)])]
+        joined = _value_bytes(taken)
+        return [joined[a:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
+
+    return texts
+
+
+def decode(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """`encoded` (doc_id, ids) with the decoded `text` added.
+
+    Bytes that are not valid UTF-8 become the replacement character.
+    """
+    texts = _decoder(encoded.sparkSession, tokenizer_file)
 
     def run(batches):
-        table = pa.array(shared.value, pa.binary())
-        sizes = pc.binary_length(table).to_numpy()
-        for batch in lean(batches):
-            ids = batch["ids"].flatten()
-            lengths = pc.fill_null(pc.list_value_length(batch["ids"]), 0).to_numpy(zero_copy_only=False)
-            ends = np.concatenate([[0], np.cumsum(sizes[ids.to_numpy()])])[np.concatenate([[0], np.cumsum(lengths)])]
-            joined = _joined(table, ids) if len(ids) else b""
-            texts = [joined[a:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+        for batch in short(batches):
+            decoded = pa.array(texts(batch["ids"]), pa.string())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], decoded], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids array<int>, text string")
 
 
-def _joined(table: pa.Array, ids: pa.Array) -> bytes:
-    """The ids' pieces, one after another: the value buffer of the joined column."""
-    taken = table.take(ids)
-    offsets = np.frombuffer(taken.buffers()[1], np.int32)[taken.offset : taken.offset + len(taken) + 1]
-    return taken.buffers()[2][int(offsets[0]) : int(offsets[-1])].to_pybytes()
+def _value_bytes(column: pa.Array) -> bytes:
+    """The values of a binary column, one after another."""
+    if not len(column):
+        return b""
+    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
+    return column.buffers()[2][int(offsets[0]) : int(offsets[-1])].to_pybytes() if offsets[-1] > offsets[0] else b""
 
 
-def _ids_sha256(encoded: DataFrame) -> DataFrame:
-    """Replace ids by their number and the SHA-256 of their little-endian 32-bit values."""
+def round_trip_digests(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """Encode and decode every text: (doc_id, n_tokens, ids_sha256, decoded_sha256).
+
+    The first digest is that of the ids as little-endian 32-bit integers.
+    Decoding and digests share a pass, so that a task needs one Python worker less.
+    """
+    texts = _decoder(docs.sparkSession, tokenizer_file)
+    sha256 = lambda data: hashlib.sha256(data).hexdigest()
 
     def run(batches):
-        for batch in batches:
+        for batch in short(batches):
             flat = batch["ids"].flatten().to_numpy(zero_copy_only=False).astype("<u4")
             ends = np.concatenate([[0], np.cumsum(pc.list_value_length(batch["ids"]).to_numpy())])
-            digests = [hashlib.sha256(flat[a:b].tobytes()).hexdigest() for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(np.diff(ends), pa.int64()), pa.array(digests), batch["decoded_sha256"]],
+                [batch["doc_id"], pa.array(np.diff(ends), pa.int64()),
+                 pa.array([sha256(flat[a:b].tobytes()) for a, b in zip(ends, ends[1:])], pa.string()),
+                 pa.array([sha256(t.encode()) for t in texts(batch["ids"])], pa.string())],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
             )
 
-    return encoded.mapInArrow(run, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
-
-
-def round_trip_digests(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Encode and decode every text: (doc_id, n_tokens, ids_sha256, decoded_sha256)."""
-    decoded = decode(encode(docs, tokenizer_file), tokenizer_file)
-    return _ids_sha256(decoded.select("doc_id", "ids", F.sha2("text", 256).alias("decoded_sha256")))
+    return encode(docs, tokenizer_file).mapInArrow(run, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

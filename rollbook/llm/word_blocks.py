@@ -153,16 +153,18 @@ def join_back(
     values: DataFrame,
     read_off: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.Table], pa.Table],
     schema: str,
+    unpack: Callable[[pa.Table], pa.Table] | None = None,
 ) -> DataFrame:
     """Bring the words' values to their blocks and read the documents off.
 
     `values` has block, number and the value columns. `read_off` gets a
     block's doc ids, flags, words per document, word numbers, and the values
-    in the order of the numbers.
+    in the order of the numbers. With `unpack`, values may have any columns
+    beside block: it turns a block's rows into number and the value columns.
     """
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        right = right.sort_by("number").combine_chunks()
+        right = (unpack(right) if unpack else right).sort_by("number").combine_chunks()
         tables = []
         for row in left.to_pylist():
             numbers = _unpack(row["numbers"]) if row["numbers"] else np.zeros(0, np.uint32)
