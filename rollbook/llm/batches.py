@@ -24,6 +24,18 @@ def short(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.Rec
             yield batch.slice(first, rows)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The batches joined into tables of about as many rows, never empty ones."""
+    held: list[pa.RecordBatch] = []
+    for batch in lean(batches):
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if sum(map(len, held)):
+        yield pa.Table.from_batches(held)
+
+
 def texts(column: pa.Array) -> Iterator[str | None]:
     """The texts of a column one by one, never all as Python strings at once."""
     return (value.as_py() for value in column)

@@ -22,12 +22,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.batches import lean, short
-from rollbook.llm.word_blocks import block_texts, block_vocabulary, join_back
+from rollbook.llm.batches import gathered, short
+from rollbook.llm.word_blocks import block_texts, block_vocabulary, join_back, pack, unpack
 
 # The split pattern of the public byte-level vocabularies.
 WORDS = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: Words that are encoded before their ids are packed for the blocks: more pack tighter.
+GATHERED_WORDS = 100_000
+
 
 def default_tokenizer() -> str:
     """The tokenizer file in the folder that TOKENIZER_DIR names."""
@@ -41,6 +44,8 @@ def _read(path: str) -> str:
 
 def _tokenizer(definition: str):
     """The tokenizer of a definition, once for each worker process."""
+    # Spark runs a task for each core; more threads would only hold more memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     if _LOADED.get("definition") != definition:
@@ -93,40 +98,38 @@ def encode(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     words, rest = _split_columns(F.coalesce(docs["text"], F.lit("")), specials)
     split = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), F.lit(False).alias("flag"), words.alias("words"), rest.alias("rest"))
 
-    highest = max([*json.loads(definition)["model"]["vocab"].values(), *(t["id"] for t in json.loads(definition)["added_tokens"])])
-    id_type = np.uint16 if highest < 1 << 16 else np.uint32
-
     def encode_words(batches):
         """Encode sorted words; a row for each block that waits for some of them."""
         tokenizer = _tokenizer(shared.value)
-        for batch in lean(batches):
-            if not len(batch):
-                continue
-            words = batch["word"].dictionary_encode()
-            found = tokenizer.encode_batch(words.dictionary.to_pylist(), add_special_tokens=False)
-            ids = pa.array([np.array(e.ids, id_type).tobytes() for e in found], pa.binary())
-            blocks = batch["block"].to_numpy()
-            order = np.argsort(blocks, kind="stable")
-            which = words.indices.take(pa.array(order))
-            taken, numbers = ids.take(which), batch["number"].to_numpy()[order]
-            sizes = pc.binary_length(taken).to_numpy() // id_type().itemsize
-            firsts = np.flatnonzero(np.diff(blocks[order], prepend=~blocks[order[0]]))
-            ends, joined = np.append(firsts, len(order)), _value_bytes(taken)
-            bytes_at = np.concatenate([[0], np.cumsum(sizes)])[ends] * id_type().itemsize
-            cut = lambda data, at: pa.array([data[a:b] for a, b in zip(at, at[1:])], pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(blocks[order][firsts]), cut(numbers.astype(np.uint32).tobytes(), ends * 4),
-                 cut(sizes.astype(np.uint32).tobytes(), ends * 4), cut(joined, bytes_at)],
-                ["block", "numbers", "sizes", "ids"],
-            )
-
-    def unpack(packed: pa.Table) -> pa.Table:
-        numbers, sizes, ids = (
-            np.frombuffer(_value_bytes(packed[c].combine_chunks()) if len(packed) else b"", kind)
-            for c, kind in (("numbers", np.uint32), ("sizes", np.uint32), ("ids", id_type))
-        )
-        ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-        return pa.table({"number": numbers, "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))})
+        for table in gathered(batches, GATHERED_WORDS):
+            words = table["word"].combine_chunks().dictionary_encode()
+            ids = pa.concat_arrays([
+                pa.array([e.ids for e in tokenizer.encode_batch(words.dictionary[k : k + 1_000].to_pylist(), add_special_tokens=False)], pa.list_(pa.int32()))
+                for k in range(0, len(words.dictionary), 1_000)
+            ])
+            blocks, numbers = table["block"].to_numpy(), table["number"].to_numpy()
+            order = np.lexsort((numbers, blocks))
+            blocks, numbers, ids = blocks[order], numbers[order], ids.take(words.indices.take(pa.array(order)))
+            sizes, flat = pc.list_value_length(ids).to_numpy(), ids.flatten().to_numpy()
+            ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+            firsts = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1]))
+            packed = [
+                pack(np.concatenate([[b - a], np.diff(numbers[a:b], prepend=0), sizes[a:b], flat[ends[a] : ends[b]]]))
+                for a, b in zip(firsts, [*firsts[1:], len(order)])
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(blocks[firsts]), pa.array(packed, pa.binary())], ["block", "packed"])
+
+    def unpack_ids(table: pa.Table) -> pa.Table:
+        numbers, sizes, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+        for packed in table["packed"]:
+            values = unpack(packed.as_py())
+            n = int(values[0])
+            numbers.append(np.cumsum(values[1 : n + 1], dtype=np.int64))
+            sizes.append(values[n + 1 : 2 * n + 1])
+            ids.append(values[2 * n + 1 :].astype(np.int32))
+        ends = np.concatenate([[0], np.cumsum(np.concatenate(sizes), dtype=np.int64)])
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
+        return pa.table({"number": np.concatenate(numbers), "ids": lists})
 
     def read_off(doc_ids, _flags, lengths, numbers, values):
         ids = values["ids"].combine_chunks() if len(values) else pa.array([], pa.list_(pa.int32()))
@@ -137,8 +140,8 @@ def encode(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
 
     # Sorting brings the places of a word together without an array of them, which would grow with the corpus.
     distinct = block_vocabulary(split, split_rest).select("word", "block", "number").repartition("word").sortWithinPartitions("word")
-    values = distinct.mapInArrow(encode_words, "block bigint, numbers binary, sizes binary, ids binary")
-    return join_back(block_texts(split, split_rest), values, read_off, "doc_id bigint, ids array<int>", unpack)
+    values = distinct.mapInArrow(encode_words, "block bigint, packed binary")
+    return join_back(block_texts(split, split_rest), values, read_off, "doc_id bigint, ids array<int>", unpack_ids)
 
 
 def pieces(spark: SparkSession, tokenizer_file: str | None = None) -> DataFrame:

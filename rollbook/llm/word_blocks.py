@@ -31,7 +31,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.batches import lean
+from rollbook.llm.batches import short
 
 BLOCK_WORDS = 2_000_000
 
@@ -39,13 +39,14 @@ _TEXTS = "block bigint, doc_ids binary, flags binary, lengths binary, numbers bi
 _WORDS = "block bigint, number int, word string, uses bigint, flagged_uses bigint"
 
 
-def _pack(numbers: np.ndarray) -> bytes:
+def pack(numbers: np.ndarray) -> bytes:
     """Word numbers as three byte planes; the high ones are nearly constant and compress away."""
     planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4)
     return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(planes.T).tobytes())
 
 
-def _unpack(packed: bytes) -> np.ndarray:
+def unpack(packed: bytes) -> np.ndarray:
+    """The numbers that `pack` packed."""
     planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(4, -1)
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
@@ -67,7 +68,7 @@ class _Block:
         self.numbers = rank[numbers]
         self.words = encoded.dictionary.take(pa.array(order))
         self.uses = uses[order]
-        self.packed = _pack(self.numbers)
+        self.packed = pack(self.numbers)
         digest = xxhash.xxh64(self.packed)
         digest.update(self.doc_ids.tobytes())
         self.key = int(np.array(digest.intdigest(), np.uint64).view(np.int64))
@@ -75,7 +76,7 @@ class _Block:
 
 def _blocks(batches: Iterator[pa.RecordBatch], split_rest, block_words: int) -> Iterator[_Block]:
     parts, held = [], 0
-    for batch in lean(batches):
+    for batch in short(batches):  # few texts at a time become Python strings
         ids = batch["doc_id"].to_numpy(zero_copy_only=False)
         flags = batch["flag"].to_numpy(zero_copy_only=False).astype(np.uint8)
         lists = batch["words"]
@@ -153,21 +154,21 @@ def join_back(
     values: DataFrame,
     read_off: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.Table], pa.Table],
     schema: str,
-    unpack: Callable[[pa.Table], pa.Table] | None = None,
+    prepare: Callable[[pa.Table], pa.Table] | None = None,
 ) -> DataFrame:
     """Bring the words' values to their blocks and read the documents off.
 
     `values` has block, number and the value columns. `read_off` gets a
     block's doc ids, flags, words per document, word numbers, and the values
-    in the order of the numbers. With `unpack`, values may have any columns
+    in the order of the numbers. With `prepare`, values may have any columns
     beside block: it turns a block's rows into number and the value columns.
     """
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        right = (unpack(right) if unpack else right).sort_by("number").combine_chunks()
+        right = (prepare(right) if prepare else right).sort_by("number").combine_chunks()
         tables = []
         for row in left.to_pylist():
-            numbers = _unpack(row["numbers"]) if row["numbers"] else np.zeros(0, np.uint32)
+            numbers = unpack(row["numbers"]) if row["numbers"] else np.zeros(0, np.uint32)
             if len(numbers) and int(numbers.max()) >= len(right):
                 raise RuntimeError("a block lacks words: the documents differed between two passes; store them first")
             tables.append(read_off(
