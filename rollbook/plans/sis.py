@@ -8,6 +8,7 @@ and dates come in two layouts or as junk.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,13 @@ def student_rows(raw: DataFrame) -> DataFrame:
     return typed_export(raw).where(F.col("local_id").isNotNull())
 
 
+def one_row_per_student(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Typed ids and the given export columns of each student's chosen row:
+    the one with the lowest school id (NULLs last), then the earliest."""
+    rows = student_rows(raw).select("local_id", "ssid_id", "school_id", "grade", *columns, "src_file", "src_line")
+    return keep_first_by_priority(rows, ["local_id"], "school_id")
+
+
 def student_batch(raw: DataFrame) -> DataFrame:
     """One row per student: the row with the lowest school id (NULLs last),
     then the earliest in the export."""

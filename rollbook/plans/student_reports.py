@@ -19,12 +19,12 @@ def _export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roster_counts(export: DataFrame) -> DataFrame:
     """Active students per school and grade with subgroup counts."""
-    dim = sis.student_batch(export).where(F.col("exit_code").isNull())
-    return dim.groupBy("school_id", "grade").agg(
+    students = sis.one_row_per_student(export, ["student_exit_code", "iep_disability", "ell", "homeless"])
+    return students.where(F.col("student_exit_code").isNull()).groupBy("school_id", "grade").agg(
         F.count(F.lit(1)).alias("students"),
         F.count_if(non_blank("iep_disability")).alias("iep"),
         F.count_if(non_blank("ell")).alias("ml"),
-        F.count_if(F.col("homeless") > 0).alias("homeless"),
+        F.count_if(to_int_id("homeless", "int") > 0).alias("homeless"),
     )
 
 
@@ -36,8 +36,8 @@ def dual_enrolment(export: DataFrame) -> DataFrame:
 
 def shared_state_ids(export: DataFrame) -> DataFrame:
     """State ids held by more than one student in the student dimension."""
-    dim = sis.student_batch(export).where(F.col("ssid").isNotNull())
-    return dim.groupBy("ssid").agg(
+    students = sis.one_row_per_student(export, []).where(F.col("ssid_id").isNotNull())
+    return students.groupBy(F.col("ssid_id").alias("ssid")).agg(
         F.sort_array(F.collect_set("local_id")).alias("local_ids")
     ).where(F.size("local_ids") > 1)
 

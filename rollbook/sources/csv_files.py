@@ -88,13 +88,18 @@ def na_to_null(df: DataFrame, tokens: Iterable[str] = NA_TOKENS, keep: Sequence[
     fields = df.schema.fields
     return df.select(
         *[
-            F.when(~F.col(f.name).isin(toks), F.col(f.name)).alias(f.name)
-            if f.name not in keep and isinstance(f.dataType, T.StringType) else F.col(f.name)
+            F.when(~column_named(f.name).isin(toks), column_named(f.name)).alias(f.name)
+            if f.name not in keep and isinstance(f.dataType, T.StringType) else column_named(f.name)
             for f in fields
         ]
     )
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, which may hold dots, as in `No. of items`."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _with_position(df: DataFrame) -> DataFrame:
     """Add src_file and src_line, the row's 1-based position in its file.
 
@@ -128,14 +133,18 @@ def _with_position(df: DataFrame) -> DataFrame:
     return joined.withColumn("src_line", line).drop("_block", "_seq", "_file", "_split", "_first", "_offset")
 
 
-def read_csv_group(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Files that share one header, read in one scan with every column as text."""
+def read_csv_group(spark: SparkSession, paths: Sequence[str], columns: Sequence[str], line_breaks: bool = True) -> DataFrame:
+    """Files that share one header, read in one scan with every column as text.
+
+    Cells may hold line breaks, which makes one task read each file whole;
+    large files without them are split among tasks with `line_breaks=False`.
+    """
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
     df = (
         spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .option("mode", "PERMISSIVE")
         .csv(list(paths))
     )
@@ -147,11 +156,13 @@ def read_csv_history(
     pattern: str,
     na_tokens: Iterable[str] | None = NA_TOKENS,
     keep_text: Sequence[str] = (),
+    line_breaks: bool = True,
 ) -> DataFrame | None:
     """Every file matching `pattern`, aligned by column name, with input order.
 
     Columns absent from some files are NULL there. Returns None when no
-    file matches, so callers decide whether that is an error.
+    file matches, so callers decide whether that is an error. See
+    `read_csv_group` for `line_breaks`.
     """
     files = list_files(spark, pattern)
     if not files:
@@ -159,7 +170,7 @@ def read_csv_history(
     groups = header_groups(spark, files)
     out = None
     for header, paths in groups.items():
-        part = read_csv_group(spark, paths, header)
+        part = read_csv_group(spark, paths, header, line_breaks)
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     if out is not None and na_tokens is not None:
         out = na_to_null(out, na_tokens, keep=("src_file", *keep_text))
@@ -299,8 +310,11 @@ def read_sheet_windows(
     df = read_csv_history(spark, pattern, na_tokens=None)
     if df is None:
         return None
-    text = [c for c in df.columns if c not in ("src_file", "src_line")]
-    return df.na.fill("", subset=text).withColumns(
+    filled = [
+        column_named(c) if c in ("src_file", "src_line") else F.coalesce(column_named(c), F.lit("")).alias(c)
+        for c in df.columns
+    ]
+    return df.select(*filled).withColumns(
         {
             "school_year": value_from_path(r"/([0-9]{2}-[0-9]{2})/[^/]+\.csv$"),
             "assessment_window": value_from_path(r"/([A-Za-z]+)\.csv$"),

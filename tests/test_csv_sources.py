@@ -20,6 +20,26 @@ def test_history_aligns_columns_by_name(spark, tmp_path):
     assert all(r["src_file"].endswith(".csv") for r in df.collect())
 
 
+def test_headers_may_hold_dots(spark, tmp_path):
+    # made-up export for the test
+    _write(tmp_path / "d" / "a.csv", "id,No. of items\n1,NA\n2,7\n")
+    rows = read_csv_history(spark, str(tmp_path / "d" / "*.csv")).collect()
+    assert sorted((r["id"], r["No. of items"]) for r in rows) == [("1", None), ("2", "7")]
+
+
+def test_large_files_without_line_breaks_are_split(spark, tmp_path):
+    # made-up export for the test, large enough to be split many times
+    _write(tmp_path / "s" / "a.csv", "id,v\n" + "".join(f"{i},x{i}\n" for i in range(1, 30001)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32768")
+    try:
+        df = read_csv_history(spark, str(tmp_path / "s" / "*.csv"), line_breaks=False)
+        assert df.rdd.getNumPartitions() > 5
+        assert df.count() == 30000 and df.where("cast(id as bigint) != src_line").isEmpty()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
 def test_history_of_no_files_is_none(spark, tmp_path):
     assert read_csv_history(spark, str(tmp_path / "none" / "*.csv")) is None
 

@@ -62,6 +62,17 @@ def test_year_filter_reaches_the_scan(spark, tiny_dir):
     assert "EqualTo(school_year,2026)" in re.search(r"PushedFilters: \[[^]]*\]", plan).group(0)
 
 
+@pytest.mark.parametrize("query, most", [
+    (assessment_reports.benchmark_status_by_school, 8),
+    (assessment_reports.benchmark_growth_boy_eoy, 10),
+    (student_reports.school_roster_counts, 10),
+    (student_reports.shared_state_id_report, 6),
+], ids=lambda x: getattr(x, "__name__", x))
+def test_reports_read_only_the_columns_they_use(spark, tiny_dir, query, most):
+    scans = re.findall(r"FileScan parquet \[([^]]*)\]", plan_text(query(spark, tiny_dir)))
+    assert scans and all(s.count("#") <= most for s in scans)
+
+
 def test_state_test_batch_has_no_python(spark, tiny_dir):
     assert not PYTHON_NODES.search(plan_text(rise.subject_batch(read_feed(spark, tiny_dir, "rise_scores"), "ela")))
 
