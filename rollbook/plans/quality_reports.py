@@ -20,7 +20,7 @@ PROFILE_COLUMNS = ("feed", "rows", "distinct_students", "distinct_years", "grade
 def key_checks(export: DataFrame, progress: DataFrame, periods: DataFrame, school_year: int = 2026) -> DataFrame:
     """Null keys, repeated keys and unknown students of three batches as
     their loads build them, one row per (batch, rule)."""
-    students = sis.student_rows(export).select("local_id").distinct()
+    students = sis.one_row_per_student(export, []).withColumnRenamed("ssid_id", "ssid")
     batches = {
         "students": (sis.typed_export(export), ["local_id"], "local_id", "local_id"),
         "probes": (acadience_pm.pm_batch(progress), ["ssid", "school_year", "assessment_date", "measure"], "ssid", "ssid"),
