@@ -10,8 +10,9 @@ Most lines have no near line, and a line of n characters has n deletions, so
 variants are emitted only for lines that share their first or their second
 half with another line, as lines within one edit must.
 
-Lines are compared without the white space around them. Lines of fewer than
-`min_chars` characters always stay: one edit turns them into another word.
+Lines are compared without the white space around them. Blank lines always
+stay. Lines of fewer than `min_chars` characters go only when they repeat an
+earlier line exactly: one edit turns them into another word.
 Earlier means a smaller doc_id (null first), then a smaller line number.
 """
 
@@ -61,8 +62,9 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     trimmed = F.btrim("line", F.lit(" \t\r\x0b\f")).alias("line")
     # Two independent hashes stand for a line: 128 bits do not collide in any corpus.
     name = F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")).alias("name")
-    long_lines = cut.select(place, trimmed).where(F.char_length("line") >= min_chars).select("place", name, "line")
-    named = stored(long_lines.select("place", "name", _half_keys(F.col("line")).alias("halves")), "places")
+    full_lines = cut.select(place, trimmed).where("line != ''").select("place", name, "line")
+    is_long = F.char_length("line") >= min_chars
+    named = stored(full_lines.select("place", "name", F.when(is_long, _half_keys(F.col("line"))).alias("halves")), "places")
     firsts = named.groupBy("name").agg(F.min("place").alias("place"), F.first("halves").alias("halves"))
     firsts = stored(firsts.withColumn("id", F.monotonically_increasing_id()), "firsts")
 
@@ -76,7 +78,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     # Reading their texts again costs no shuffle while every task can hold the names.
     wanted = suspects.withColumnRenamed("place", "at")
     wanted = F.broadcast(wanted) if suspects.count() <= BROADCAST_ROWS else wanted
-    texts = stored(long_lines.join(wanted, "name").where("place = at").select("id", "place", "line"), "texts")
+    texts = stored(full_lines.where(is_long).join(wanted, "name").where("place = at").select("id", "place", "line"), "texts")
 
     every = F.sequence(F.lit(1), F.char_length("line"))
     without = lambda i: F.concat(F.substring("line", F.lit(1), i - 1), F.substring("line", i + 1, F.char_length("line")))

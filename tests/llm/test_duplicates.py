@@ -75,15 +75,21 @@ def test_repeated_lines(spark):
         kept = []
         for line in (text or "").split("\n"):
             bare = line.strip()
-            if len(bare) < 8 or not any(within_one_edit(bare, s) for s in seen):
+            near = [s for s in seen if len(s) >= 8 and within_one_edit(bare, s)] if len(bare) >= 8 else []
+            if not bare or not (near or bare in seen):
                 kept.append(line)
-            seen += [bare] if len(bare) >= 8 else []
+            seen.append(bare)
         want[i] = None if text is None else "\n".join(kept)
     frame = spark.createDataFrame([(*d, "clash") for d in docs], "doc_id bigint, text string, line string")
     assert {r.doc_id: r.text for r in lines.drop_repeated_lines(frame, 8).collect()} == want
     assert lines.drop_repeated_lines(frame.limit(0)).count() == 0
 
 
+def test_short_lines_go_only_when_repeated_exactly(spark):
+    docs = spark.createDataFrame([(1, "Share\n\nOne"), (2, " Share \n\nOnes\nOne")], "doc_id bigint, text string")
+    assert {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()} == {1: "Share\n\nOne", 2: "\nOnes"}
+
+
 def test_contamination(spark):
     rng = random.Random(3)
     words = ["a", "b", "c", "d", "É", "é", "zz"]
