@@ -3,13 +3,16 @@
 A text and each of its lines are brought to a canonical form: lower case, no
 punctuation, no copyright lines, one spelling for equivalent words. Their
 digests are joined with those of known licences. Only entire texts and entire
-lines match, never parts of them.
+lines match, never parts of them. An entire text matches however its lines are
+wrapped, and with or without the licence's name as its title.
 
 A null or empty text has no licence. Repeated rows each get their row.
 """
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +45,10 @@ NAMES = {
     "CC-BY-NC-4.0": ("CC BY-NC 4.0",),
 }
 
-#: Whole licence texts, without their copyright lines.
+#: A line that only names a licence, in plain words.
+TITLE = r"^(\S+ ){1,7}licen[cs]e( \S+){0,3}$"
+
+#: Short licence texts, without their copyright lines; longer ones are files in licence_texts, named by SPDX identifier.
 TEXTS = {
     "MIT": """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -71,27 +77,49 @@ THIS SOFTWARE.
 }
 
 
-def canonical(line: Column) -> Column:
-    """The canonical form of one line; empty for a copyright line."""
+def _plain(line: Column) -> Column:
+    """One line in lower case without punctuation; empty for a copyright line."""
     form = F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
-    # Only lines that speak of licences or permissions have words to bring to one spelling.
-    spelt = form
-    for pattern, word in EQUIVALENT:
-        spelt = F.regexp_replace(spelt, pattern, word)
-    form = F.when(form.rlike("licen[cs]e|under|copyright"), spelt).otherwise(form)
     return F.when(F.lower(line).rlike(r"^\W*(copyright|©|\(c\))\W.*\d{4}|^\W*all rights reserved\W*$"), "").otherwise(form)
 
 
+def _unified(plain: Column) -> Column:
+    """Plain words with one spelling for equivalent ones."""
+
+    def unify(form: Column) -> Column:
+        spelt = form
+        for pattern, word in EQUIVALENT:
+            spelt = F.regexp_replace(spelt, pattern, word)
+        # Only texts that speak of licences or permissions have words to bring to one spelling.
+        return F.when(form.rlike("licen[cs]e|under|copyright"), spelt).otherwise(form)
+
+    return let(plain, unify)
+
+
 def _forms(text: Column) -> Column:
-    """(line_no, form) of each line that has one, and of the whole text as line -1."""
-    lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("line_no"), canonical(line).alias("form")))
-    full = lambda found: F.struct(F.lit(-1).alias("line_no"), F.array_join(found["form"], " ").alias("form"))
-    return let(F.filter(lines, lambda x: x["form"] != ""), lambda found: F.concat(F.array(full(found)), found))
+    """(line_no, form) of each line that has one, and of the whole text as line -1.
+
+    The whole text is joined before its words are unified, as a phrase may
+    run over a line's end. A text with a title has a second form without it.
+    """
+    lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("line_no"), _plain(line).alias("form")))
+    row = lambda line_no, plain: F.struct(line_no.alias("line_no"), _unified(plain).alias("form"))
+
+    def forms(found: Column) -> Column:
+        full = F.array_join(found["form"], " ")
+        titled = (F.size(found) > 1) & F.get(found, F.lit(0))["form"].rlike(TITLE)
+        untitled = F.array_join(F.slice(found, 2, F.size(found))["form"], " ")
+        wholes = F.when(titled, F.array(full, untitled)).otherwise(F.array(full))
+        return F.concat(F.transform(wholes, lambda x: row(F.lit(-1), x)), F.transform(found, lambda x: row(x["line_no"], x["form"])))
+
+    return let(F.filter(lines, lambda x: x["form"] != ""), forms)
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """(licence_id, text): whole texts, and a notice for each name of a licence."""
     rows = [(spdx, text) for spdx, text in TEXTS.items()]
+    files = resources.files("rollbook.llm").joinpath("licence_texts").iterdir()
+    rows += [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files]
     rows += [(spdx, f"Licensed under the {name}.") for spdx, names in NAMES.items() for name in names]
     rows += [(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES]
     return spark.createDataFrame(rows, "licence_id string, text string")
@@ -107,8 +135,8 @@ def find_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     known = known if known is not None else known_licences(docs.sparkSession)
     digest = lambda form: F.sha2(form, 256).alias("digest")
     digests = (
-        known.select("licence_id", F.get(_forms(F.col("text")), F.lit(0))["form"].alias("form"))
-        .groupBy(digest(F.col("form"))).agg(F.min("licence_id").alias("licence_id"))
+        known.select("licence_id", F.explode(_forms(F.col("text"))).alias("x")).where("x.line_no < 0")
+        .groupBy(digest(F.col("x.form"))).agg(F.min("licence_id").alias("licence_id"))
     )
     keyed = docs.select(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_key"), docs["text"].alias("text"))
     forms = keyed.select("doc_id", "text_key", F.explode_outer(_forms(F.col("text"))).alias("x"))

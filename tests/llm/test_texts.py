@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import re
 import zlib
 
 import numpy as np
@@ -23,6 +24,18 @@ def test_licences(spark):
     ]
 
 
+def test_whole_licences_in_another_wrapping(spark):
+    known = [(r.licence_id, r.text) for r in licences.known_licences(spark).collect() if len(r.text) > 500]
+    assert {"MIT", "ISC", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "MPL-2.0"} <= {k for k, _ in known}
+    rewrapped = lambda text: re.sub(r"(?m)^(?!.*[Cc]opyright.*\d{4})(.{25}\S*) ", r"\1\n", text)
+    docs = [(k, rewrapped(text)) for k, text in known]
+    mit = licences.TEXTS["MIT"].replace("\n", " ").replace("AUTHORS OR COPYRIGHT HOLDERS", "\nAUTHORS OR COPYRIGHT HOLDERS\n")
+    docs += [("MIT", f"{title}\n\nCopyright (c) 2020 Somebody\n{mit}") for title in ("MIT License", "The MIT License (MIT)")]
+    found = licences.find_licences(spark.createDataFrame(docs, "doc_id string, text string")).collect()
+    assert [(r.doc_id, r.whole_text) for r in found if r.doc_id != r.whole_text] == []
+    assert len(found) == len(docs)
+
+
 def made_up_github_token() -> str:
     body, value, digits = "x" * 30, zlib.crc32(b"x" * 30), ""
     while value:
