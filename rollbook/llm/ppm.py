@@ -7,10 +7,13 @@ seen from the shorter ones. Escapes are estimated by method D: half a count
 for each kind of byte seen. A context counts a byte once for each longer
 context that has seen it (update exclusion), as only those would escape to it.
 
-Contexts reach back to the space before the current word, so a word costs the
-same wherever it stands and each distinct word of the corpus is scored once;
-the trie and the word table are spread over the cluster by key and grow with
-the corpus.
+Contexts run over the spaces between words; a text begins after the end of
+another. Only the first bytes of a word have contexts that reach into the text
+before it. A text is therefore cut into words, which cost the same wherever
+they stand from their fifth byte on, and edges: the four bytes before a space
+and the four after it. Each distinct word and edge of the corpus is scored
+once; the trie and their table are spread over the cluster by key and grow
+with the corpus.
 
 Tokens are words between ASCII white space, A-Z lower-cased, and one end of
 text. A null text counts as empty: it has the end token alone. Repeated rows
@@ -26,28 +29,71 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.batches import lean
-from rollbook.llm.word_blocks import block_texts, block_vocabulary, join_back, word_table
+from rollbook.llm.word_blocks import BLOCK_WORDS, block_texts, blocks, join_back, word_table
 from rollbook.session import fresh_folder
 
-#: Longest context in bytes. A trie key holds the context's length, the context and the byte.
+#: Context in bytes. A trie key holds the context and the byte after it.
 ORDER = 5
+#: Bytes of an edge on either side of its space.
+SIDE = ORDER - 1
 SPACE, END = 0x20, 0xFF  # neither occurs inside a word: words hold no space, UTF-8 no 0xFF
+_ENDS = 0xFFFFFFFF  # the bytes before a text
+_END_HEAD = 0xFF202020
 
 
-def trie_keys(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of each word and the space after it: the word's index, and
-    the key of the byte in its longest context."""
-    data = np.frombuffer((" " + "".join(w + " " for w in words)).encode(), np.uint8).astype(np.int64)
+def word_keys(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte of a word or the space after it whose context lies within
+    the word and the space before it: the word's index and the byte's key."""
+    data = np.frombuffer(b" " + b"".join(w + b" " for w in words), np.uint8).astype(np.int64)
     at = np.arange(1, len(data))
     opened = np.flatnonzero(data == SPACE)
     word = np.searchsorted(opened, at, side="left") - 1
-    length = np.minimum(at - opened[word], ORDER)
-    context = np.zeros(len(at), np.int64)
+    inside = at - opened[word] >= ORDER
+    at, word = at[inside], word[inside]
+    keys = data[at]
     for back in range(1, ORDER + 1):
-        value = np.zeros(len(at), np.int64)
-        value[back - 1 :] = data[: len(data) - back]
-        context |= np.where(length >= back, value, 0) << (8 * (back - 1))
-    return word, (length << (8 * ORDER + 8)) | (context << 8) | data[1:]
+        keys |= data[at - back] << (8 * back)
+    return word, keys
+
+
+def edge_keys(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte after the space of an edge, up to the next space or the end: the edge's index and the byte's key."""
+    rows, found = [], []
+    row, context = np.arange(len(edges)), ((edges >> np.uint64(32)).astype(np.int64) << 8) | SPACE
+    for k in range(SIDE):
+        byte = (edges[row] >> np.uint64(8 * (SIDE - 1 - k))).astype(np.int64) & 0xFF
+        key = (context << 8) | byte
+        rows.append(row)
+        found.append(key)
+        on = (byte != SPACE) & (byte != END)
+        row, context = row[on], key[on] & ((1 << 8 * ORDER) - 1)
+    return np.concatenate(rows), np.concatenate(found)
+
+
+def text_edges(words: list[bytes], numbers: np.ndarray, lengths: np.ndarray) -> pa.DictionaryArray:
+    """The edges of texts, given as numbers of `words`: one before each word and one before each text's end.
+
+    Of a word only its first and last four bytes matter, and its length up to four.
+    """
+    data = np.frombuffer(b"    " + b"".join(w + b" " for w in words) + b"    ", np.uint8).astype(np.uint64)
+    size = np.array([len(w) for w in words], np.int64)
+    stop = np.cumsum(size + 1) + 3
+    start = stop - size
+    head, tail = np.zeros(len(words), np.uint64), np.zeros(len(words), np.uint64)
+    for k in range(SIDE):
+        head |= np.where(k < size, data[start + k], np.uint64(SPACE)) << np.uint64(8 * (SIDE - 1 - k))
+        tail |= np.where(k <= size, data[stop - 1 - k], np.uint64(0)) << np.uint64(8 * k)
+    is_end = np.zeros(len(numbers) + len(lengths), bool)
+    is_end[np.cumsum(lengths + 1) - 1] = True
+    heads, tails = np.full(len(is_end), _END_HEAD, np.uint64), np.full(len(is_end), _ENDS, np.uint64)
+    bits = np.full(len(is_end), 8 * SIDE, np.uint64)
+    heads[~is_end], tails[~is_end] = head[numbers], tail[numbers]
+    bits[~is_end] = (8 * np.minimum(size + 1, SIDE)).astype(np.uint64)[numbers]
+    # A short word and its space leave room for the end of the word before.
+    before = np.concatenate([[np.uint64(_ENDS)], tails[:-1]])
+    tails = (tails | (before << bits)) & np.uint64(_ENDS)
+    before = np.concatenate([[np.uint64(_ENDS)], tails[:-1]])
+    return pa.array((before << np.uint64(32)) | heads).dictionary_encode()
 
 
 def log_probabilities(keys: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
@@ -59,40 +105,35 @@ def log_probabilities(keys: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -
     training. `pairs` has the counts of each byte after each single byte,
     by update exclusion.
     """
-    length = keys >> (8 * ORDER + 8)
-    context = (keys >> 8) & ((1 << 8 * ORDER) - 1)
-    symbol = keys & 0xFF
+    context, symbol = keys >> 8, keys & 0xFF
     singles, n = (pairs > 0).sum(axis=0).astype(float), len(keys)
     result, open_ = np.zeros(n), np.ones(n, bool)
     count_at = {0: singles[symbol], 1: pairs[context & 0xFF, symbol]}
-    groups, longer = {}, np.zeros(n)
-    for k in range(int(length.max(initial=1)), 1, -1):
-        rows = np.flatnonzero(length >= k)
-        node = ((context[rows] & ((1 << 8 * k) - 1)) << 8) | symbol[rows]
+    groups, longer = {}, counts
+    for k in range(ORDER, 1, -1):
+        node = ((context & ((1 << 8 * k) - 1)) << 8) | symbol
         nodes, first, inverse = np.unique(node, return_index=True, return_inverse=True)
-        summed = np.bincount(inverse, np.where(length == k, counts, longer)[rows], len(nodes))
+        summed = np.bincount(inverse, longer, len(nodes))
         longer = np.zeros(n)
-        longer[rows[first]] = summed > 0
-        groups[k] = (rows, nodes >> 8, rows[first], summed, inverse)
-        count_at[k] = np.zeros(n)
-        count_at[k][rows] = summed[inverse]
+        longer[first] = summed > 0
+        groups[k] = (nodes >> 8, first, summed, inverse)
+        count_at[k] = summed[inverse]
     excluded, excluded_kinds = np.zeros(n), np.zeros(n)
-    for k in range(max(groups, default=1), -1, -1):
-        total, kinds, below = np.zeros(n), np.zeros(n), np.zeros(n)
+    for k in range(ORDER, -1, -1):
         if k >= 2:
-            rows, owner, one, summed, inverse = groups[k]
+            owner, first, summed, inverse = groups[k]
             _, context_of = np.unique(owner, return_inverse=True)
             seen = summed > 0
             per_context = lambda x: np.bincount(context_of, x)[context_of][inverse]
-            total[rows], kinds[rows] = per_context(summed), per_context(seen.astype(float))
-            below[rows] = per_context(np.where(seen, count_at[k - 1][one], 0))
+            total, kinds = per_context(summed), per_context(seen.astype(float))
+            below = per_context(np.where(seen, count_at[k - 1][first], 0))
         elif k == 1:
             last = context & 0xFF
             total, kinds = pairs.sum(axis=1)[last], (pairs > 0).sum(axis=1)[last].astype(float)
             below = np.where(pairs > 0, singles, 0).sum(axis=1)[last]
         else:
-            total, kinds = np.full(n, singles.sum()), np.full(n, float((singles > 0).sum()))
-        here = open_ & (length >= k) & (total > 0)
+            total, kinds, below = np.full(n, singles.sum()), np.full(n, float((singles > 0).sum())), np.zeros(n)
+        here = open_ & (total > 0)
         left, left_kinds = total - excluded, kinds - excluded_kinds
         choice = here & (left_kinds > 0)
         found = choice & (count_at[k] > 0)
@@ -124,34 +165,33 @@ def score(docs: DataFrame, training: Column | None = None) -> DataFrame:
     split = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), flag.alias("flag"), docs["text"].alias("text"))
     split = split.mapInArrow(_lower_split, "doc_id bigint, flag boolean, words array<string>")
     folder = fresh_folder(spark, "word-scores")
-    word_table(block_vocabulary(split)).withColumn("word_id", F.monotonically_increasing_id()).write.parquet(f"{folder}/words")
+    is_edge = F.substring("word", 1, 1) == F.lit(bytearray([END]))
+    table = word_table(split.mapInArrow(_words_and_edges, "block bigint, number int, word binary, flagged_uses bigint"))
+    table.withColumn("word_id", F.monotonically_increasing_id()).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
 
     ends = docs.where(flag).count()
-    uses, kinds = words.where("flagged_uses > 0").agg(F.coalesce(F.sum("flagged_uses"), F.lit(0)), F.count("*")).first()
+    uses, kinds = words.where((F.col("flagged_uses") > 0) & ~is_edge).agg(F.coalesce(F.sum("flagged_uses"), F.lit(0)), F.count("*")).first()
     train_tokens, distinct = uses + ends, kinds + (ends > 0)
 
     def spell(batches):
         for batch in batches:
-            word, keys = trie_keys(batch["word"].to_pylist())
-            ids, counts = (batch[c].to_numpy()[word] for c in ("word_id", "flagged_uses"))
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(keys), pa.array(counts)], ["word_id", "key", "uses"])
+            edge = np.array([w[:1] == b"\xff" for w in batch["word"].to_pylist()], bool)
+            for part, keys_of in ((batch.filter(pa.array(~edge)), word_keys), (batch.filter(pa.array(edge)), _packed_edge_keys)):
+                row, keys = keys_of(part["word"].to_pylist())
+                ids, counts = (part[c].to_numpy()[row] for c in ("word_id", "flagged_uses"))
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(keys), pa.array(counts)], ["word_id", "key", "uses"])
 
     spelt = words.select("word_id", "word", "flagged_uses").mapInArrow(spell, "word_id bigint, key bigint, uses bigint")
     spelt.groupBy("key").agg(F.sum("uses").alias("uses")).write.parquet(f"{folder}/trie")
     trie = spark.read.parquet(f"{folder}/trie")
 
     # Counts of a byte after a byte: 65,536 at most, whatever the corpus.
-    lengths = F.shiftright("key", 8 * ORDER + 8)
-    after_two = trie.where((F.col("uses") > 0) & (lengths > 1)).select(F.col("key").bitwiseAND(0xFFFFFF).alias("key")).distinct()
-    after_one = after_two.withColumn("uses", F.lit(1)).unionByName(trie.where(lengths == 1)).groupBy(F.col("key").bitwiseAND(0xFFFF).alias("pair"))
+    after_two = trie.where("uses > 0").select(F.col("key").bitwiseAND(0xFFFFFF).alias("key")).distinct()
     pairs = np.zeros((256, 256))
-    for pair, n in after_one.agg(F.sum("uses")).collect():
+    for pair, n in after_two.groupBy(F.col("key").bitwiseAND(0xFFFF).alias("pair")).count().collect():
         pairs[pair >> 8, pair & 0xFF] = n
-    pairs[SPACE, END] += ends
     shared = spark.sparkContext.broadcast(pairs)
-    end_key = np.array([(1 << (8 * ORDER + 8)) | (SPACE << 8) | END])
-    end_score = float(log_probabilities(end_key, np.array([float(ends)]), pairs)[0])
 
     def weigh(table: pa.Table) -> pa.Table:
         keys = table["key"].to_numpy()
@@ -159,14 +199,19 @@ def score(docs: DataFrame, training: Column | None = None) -> DataFrame:
 
     costs = _tails(trie).groupBy("tail").applyInArrow(weigh, "key bigint, cost double")
     word_costs = spelt.select("word_id", "key").join(costs, "key").groupBy("word_id").agg(F.sum("cost").alias("cost"))
+    # What tells a word's edges: its first and last bytes.
+    sides = F.when(F.length("word") <= 2 * SIDE, F.col("word")).otherwise(F.concat(F.substring("word", 1, SIDE), F.substring("word", -SIDE, SIDE)))
     values = (
-        words.join(word_costs, "word_id")
-        .select(F.explode("places").alias("place"), "flagged_uses", "cost")
-        .select("place.block", "place.number", "flagged_uses", "cost")
+        words.join(word_costs, "word_id", "left")  # words of few bytes lie within their edges
+        .select(F.explode("places").alias("place"), "flagged_uses", F.coalesce("cost", F.lit(0.0)).alias("cost"), F.when(~is_edge, sides).alias("sides"))
+        .select("place.block", "place.number", "flagged_uses", "cost", "sides")
     )
 
     def read_off(doc_ids, flags, lengths, numbers, table):
-        seen, cost = table["flagged_uses"].to_numpy().astype(float), table["cost"].to_numpy()
+        n_words = len(table) - table["sides"].null_count
+        seen, cost = table["flagged_uses"].to_numpy()[:n_words].astype(float), table["cost"].to_numpy()
+        edges = text_edges(table["sides"][:n_words].to_pylist(), numbers, lengths).indices.to_numpy()
+        edge_cost = np.add.reduceat(cost[n_words:][edges], np.cumsum(lengths + 1) - lengths - 1)
         starts = np.concatenate([[0], np.cumsum(lengths)])
         base = lambda n: np.log10((n + 1) / (train_tokens + 1 * (distinct + 1)))
 
@@ -178,7 +223,7 @@ def score(docs: DataFrame, training: Column | None = None) -> DataFrame:
             "doc_id": doc_ids, "training": flags.astype(bool), "n_tokens": lengths + 1,
             "n_known": per_doc((seen > 0).astype(float), ends > 0).astype(np.int64),
             "train_tokens": np.full(len(doc_ids), train_tokens, np.int64),
-            "base_score": per_doc(base(seen), base(ends)), "score": per_doc(cost, end_score),
+            "base_score": per_doc(base(seen), base(ends)), "score": per_doc(cost[:n_words], edge_cost),
         })
 
     return join_back(
@@ -187,6 +232,32 @@ def score(docs: DataFrame, training: Column | None = None) -> DataFrame:
     )
 
 
+def _packed_edge_keys(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    data = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, 1 + 2 * SIDE)
+    return edge_keys(np.ascontiguousarray(data[:, 1:]).view("<u8").ravel())
+
+
+def _words_and_edges(batches):
+    """The distinct words of each block, then its distinct edges as 0xFF and eight bytes, with their uses in flagged texts."""
+    for b in blocks(batches, None, BLOCK_WORDS):
+        words = b.words.cast(pa.binary())
+        edges = text_edges(words.to_pylist(), b.numbers, b.lengths)
+        packed = np.full((len(edges.dictionary), 1 + 2 * SIDE), END, np.uint8)
+        packed[:, 1:] = edges.dictionary.to_numpy().astype("<u8").view(np.uint8).reshape(-1, 2 * SIDE)
+        offsets = pa.py_buffer(np.arange(len(packed) + 1, dtype=np.int32) * (1 + 2 * SIDE))
+        units = pa.concat_arrays([words, pa.Array.from_buffers(pa.binary(), len(packed), [None, offsets, pa.py_buffer(packed.tobytes())])])
+        flagged = np.concatenate([
+            np.bincount(b.numbers, np.repeat(b.flags, b.lengths), len(words)),
+            np.bincount(edges.indices.to_numpy(), np.repeat(b.flags, b.lengths + 1), len(packed)),
+        ]).astype(np.int64)
+        yield from pa.Table.from_pydict({
+            "block": pa.array(np.full(len(units), b.key), pa.int64()),
+            "number": pa.array(np.arange(len(units)), pa.int32()),
+            "word": units,
+            "flagged_uses": pa.array(flagged),
+        }).to_batches(max_chunksize=20_000)
+
+
 def _lower_split(batches):
     for batch in lean(batches):
         words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(batch["text"], "")))

@@ -74,7 +74,7 @@ class _Block:
         self.key = int(np.array(digest.intdigest(), np.uint64).view(np.int64))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], split_rest, block_words: int) -> Iterator[_Block]:
+def blocks(batches: Iterator[pa.RecordBatch], split_rest, block_words: int) -> Iterator[_Block]:
     parts, held = [], 0
     for batch in short(batches):  # few texts at a time become Python strings
         ids = batch["doc_id"].to_numpy(zero_copy_only=False)
@@ -107,7 +107,7 @@ def block_texts(docs: DataFrame, split_rest: Callable[[str], list[str]] | None =
     """
 
     def run(batches):
-        for b in _blocks(batches, split_rest, block_words):
+        for b in blocks(batches, split_rest, block_words):
             yield pa.RecordBatch.from_pydict({
                 "block": pa.array([b.key], pa.int64()),
                 "doc_ids": pa.array([b.doc_ids.tobytes()], pa.binary()),
@@ -123,7 +123,7 @@ def block_vocabulary(docs: DataFrame, split_rest: Callable[[str], list[str]] | N
     """The distinct words of each block with their uses, and their uses in flagged documents."""
 
     def run(batches):
-        for b in _blocks(batches, split_rest, block_words):
+        for b in blocks(batches, split_rest, block_words):
             weights = np.repeat(b.flags, b.lengths)
             flagged = np.bincount(b.numbers, weights=weights, minlength=len(b.words)).astype(np.int64)
             yield from pa.Table.from_pydict({

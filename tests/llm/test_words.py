@@ -36,25 +36,25 @@ def test_bpe_of_nothing(docs):
     assert bpe.round_trip_digests(docs.limit(0)).count() == 0
 
 
-def brute_score(trained: list[bytes], word: bytes) -> float:
-    """Partial matching by its definition, with dictionaries."""
+def brute_score(trained: list[bytes], text: bytes) -> float:
+    """Partial matching by its definition, with dictionaries; a text starts with its first context."""
     seen = defaultdict(Counter)
-    for text in trained:
-        for p in range(1, len(text)):
-            for k in range(min(ppm.ORDER, p), -1, -1):
-                new = text[p] not in seen[text[p - k : p]]
-                seen[text[p - k : p]][text[p]] += 1
-                if k < min(ppm.ORDER, p) and not new or not new:
+    for t in trained:
+        for p in range(ppm.ORDER, len(t)):
+            for k in range(ppm.ORDER, -1, -1):
+                new = t[p] not in seen[t[p - k : p]]
+                seen[t[p - k : p]][t[p]] += 1
+                if not new:
                     break
     total = 0.0
-    for p in range(1, len(word)):
+    for p in range(ppm.ORDER, len(text)):
         excluded = set()
-        for k in range(min(ppm.ORDER, p), -1, -1):
-            node = seen.get(word[p - k : p], {})
+        for k in range(ppm.ORDER, -1, -1):
+            node = seen.get(text[p - k : p], {})
             rest = {s: n for s, n in node.items() if s not in excluded}
             if rest:
-                if word[p] in rest:
-                    total += math.log10((rest[word[p]] - 0.5) / sum(rest.values()))
+                if text[p] in rest:
+                    total += math.log10((rest[text[p]] - 0.5) / sum(rest.values()))
                     break
                 total += math.log10(len(rest) / 2 / sum(rest.values()))
             excluded |= set(node)
@@ -66,16 +66,23 @@ def brute_score(trained: list[bytes], word: bytes) -> float:
 def test_scores_match_brute_force(docs):
     trained = F.col("doc_id") % 3 != 0
     got = {r.doc_id: r for r in ppm.score(docs, trained).collect()}
-    tokens = {i: [*(t or "").encode().lower().split(), None] for i, t in enumerate(ODD)}
+    tokens = {i: [*(t or "").encode().lower().split(), b"\xff"] for i, t in enumerate(ODD)}
     counts = Counter(w for i, ws in tokens.items() if i % 3 for w in ws)
-    known = [b" \xff" if w is None else b" " + w + b" " for w, n in counts.items() for _ in range(n)]
-    for i in (0, 2, 4, 7, 9, 13, 14):
-        spelt = [b" \xff" if w is None else b" " + w + b" " for w in tokens[i]]
+    spelt = {i: b"\xff\xff\xff\xff " + b" ".join(ws) for i, ws in tokens.items()}
+    known = [t for i, t in spelt.items() if i % 3]
+    for i in range(len(ODD)):
         base = sum(math.log10((counts[w] + 1) / (counts.total() + len(counts) + 1)) for w in tokens[i])
         assert got[i].n_tokens == len(tokens[i])
         assert got[i].n_known == sum(counts[w] > 0 for w in tokens[i])
         assert got[i].base_score == pytest.approx(base)
-        assert got[i].score == pytest.approx(sum(brute_score(known, w) for w in spelt))
+        assert got[i].score == pytest.approx(brute_score(known, spelt[i]))
+
+
+def test_word_order_changes_the_score(spark):
+    rows = [(0, "the cat sat on a mat"), (1, "mat a on sat cat the")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    score = {r.doc_id: r.score for r in ppm.score(docs, F.col("doc_id") == 0).collect()}
+    assert score[0] > score[1] + 1
 
 
 def test_scores_without_training_or_rows(docs):
