@@ -13,6 +13,16 @@ from rollbook.llm import bpe, decontaminate, language, lines, simhash
 from rollbook.session import fresh_folder
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """`docs` with a key of its own for each row, _row, as doc_id may repeat or be null.
+
+    Stored, as the keys could differ when computed again.
+    """
+    folder = fresh_folder(spark, "numbered-rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    return spark.read.parquet(f"{folder}/rows")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be determined: those without a letter."""
     found = language.identify(docs, language.fit_on_documents(docs))
@@ -28,15 +38,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each near-duplicate component."""
-    found = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(found, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of each near-duplicate component: that of the smallest doc_id, a null one only if there is no other."""
+    rows = _numbered(spark, docs)
+    found = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").join(found, "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more are benchmark passages."""
-    found = decontaminate.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    rows = _numbered(spark, docs)
+    found = decontaminate.contamination(rows.select(F.col("_row").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return rows.join(found.where("contaminated").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
