@@ -24,8 +24,14 @@ def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be determined: those without a letter."""
-    found = language.identify(docs, language.fit_on_documents(docs))
+    """Drop documents whose language cannot be determined: those without a letter.
+
+    The others stay, also when no row has a language to learn from.
+    """
+    model = language.fit_on_documents(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model)
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 
 

@@ -16,3 +16,8 @@ def test_contaminated_rows_with_repeated_and_null_ids(spark, tmp_path):
     docs = spark.createDataFrame([(1, passage), (1, "clean"), (None, passage), (None, "clean too")], "doc_id bigint, text string")
     kept = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()
     assert sorted(r.text for r in kept) == ["clean", "clean too"]
+
+
+def test_unlabelled_documents_stay(spark):
+    docs = spark.createDataFrame([(1, "Some words", None), (2, "12 !?", None), (3, None, None)], "doc_id bigint, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
