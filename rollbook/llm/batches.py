@@ -14,7 +14,15 @@ def lean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     keep their largest batch with them.
     """
     pa.set_memory_pool(pa.system_memory_pool())
-    yield from batches
+    try:
+        yield from batches
+    finally:
+        hand_back()
+
+
+def hand_back() -> None:
+    """Return the memory that this process has freed to the system."""
+    pa.system_memory_pool().release_unused()
 
 
 def short(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:

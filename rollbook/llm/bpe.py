@@ -31,6 +31,10 @@ WORDS = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Words that are encoded before their ids are packed for the blocks: more pack tighter.
 GATHERED_WORDS = 100_000
 
+_ENCODED = "doc_id bigint, ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
+_DIGESTS = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+
 
 def default_tokenizer() -> str:
     """The tokenizer file in the folder that TOKENIZER_DIR names."""
@@ -91,6 +95,15 @@ def encode(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
 
     `docs` must come from a stored table or a checkpoint, as it is read twice.
     """
+    return _encoded(docs, tokenizer_file, lambda encoded: encoded, _ENCODED)
+
+
+def _encoded(docs: DataFrame, tokenizer_file: str | None, finish: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    """What `finish` makes of the encoded texts (doc_id, ids).
+
+    It runs where the ids are joined to the texts, so that a task needs one
+    Python worker, not two.
+    """
     definition = _read(tokenizer_file or default_tokenizer())
     specials = [t["content"] for t in json.loads(definition)["added_tokens"]]
     shared = docs.sparkSession.sparkContext.broadcast(definition)  # a vocabulary file, not data
@@ -136,12 +149,13 @@ def encode(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
         per_word = pc.list_value_length(ids).to_numpy(zero_copy_only=False).astype(np.int64)[numbers]
         ends = np.concatenate([[0], np.cumsum(per_word)])[np.concatenate([[0], np.cumsum(lengths)])]
         flat = ids.take(pa.array(numbers)).flatten()
-        return pa.table({"doc_id": doc_ids, "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)})
+        encoded = pa.record_batch({"doc_id": doc_ids, "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)})
+        return pa.Table.from_batches([finish(part) for part in short([encoded])] or [finish(encoded)])
 
     # Sorting brings the places of a word together without an array of them, which would grow with the corpus.
     distinct = block_vocabulary(split, split_rest).select("word", "block", "number").repartition("word").sortWithinPartitions("word")
     values = distinct.mapInArrow(encode_words, "block bigint, packed binary")
-    return join_back(block_texts(split, split_rest), values, read_off, "doc_id bigint, ids array<int>", unpack_ids)
+    return join_back(block_texts(split, split_rest), values, read_off, schema, unpack_ids)
 
 
 def pieces(spark: SparkSession, tokenizer_file: str | None = None) -> DataFrame:
@@ -181,19 +195,23 @@ def _decoder(spark: SparkSession, tokenizer_file: str | None) -> Callable[[pa.Ar
     return texts
 
 
+def _with_text(spark: SparkSession, tokenizer_file: str | None) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    texts = _decoder(spark, tokenizer_file)
+    return lambda batch: pa.record_batch({"doc_id": batch["doc_id"], "ids": batch["ids"], "text": pa.array(texts(batch["ids"]), pa.string())})
+
+
 def decode(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """`encoded` (doc_id, ids) with the decoded `text` added.
 
     Bytes that are not valid UTF-8 become the replacement character.
     """
-    texts = _decoder(encoded.sparkSession, tokenizer_file)
+    add_text = _with_text(encoded.sparkSession, tokenizer_file)
+    return encoded.select("doc_id", "ids").mapInArrow(lambda batches: map(add_text, short(batches)), _DECODED)
 
-    def run(batches):
-        for batch in short(batches):
-            decoded = pa.array(texts(batch["ids"]), pa.string())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], decoded], ["doc_id", "ids", "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids array<int>, text string")
+def round_trip(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """Encode every text and decode it again: (doc_id, ids, text)."""
+    return _encoded(docs, tokenizer_file, _with_text(docs.sparkSession, tokenizer_file), _DECODED)
 
 
 def _value_bytes(column: pa.Array) -> bytes:
@@ -208,23 +226,21 @@ def round_trip_digests(docs: DataFrame, tokenizer_file: str | None = None) -> Da
     """Encode and decode every text: (doc_id, n_tokens, ids_sha256, decoded_sha256).
 
     The first digest is that of the ids as little-endian 32-bit integers.
-    Decoding and digests share a pass, so that a task needs one Python worker less.
     """
     texts = _decoder(docs.sparkSession, tokenizer_file)
     sha256 = lambda data: hashlib.sha256(data).hexdigest()
 
-    def run(batches):
-        for batch in short(batches):
-            flat = batch["ids"].flatten().to_numpy(zero_copy_only=False).astype("<u4")
-            ends = np.concatenate([[0], np.cumsum(pc.list_value_length(batch["ids"]).to_numpy())])
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(np.diff(ends), pa.int64()),
-                 pa.array([sha256(flat[a:b].tobytes()) for a, b in zip(ends, ends[1:])], pa.string()),
-                 pa.array([sha256(t.encode()) for t in texts(batch["ids"])], pa.string())],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
-
-    return encode(docs, tokenizer_file).mapInArrow(run, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    def digest(batch):
+        flat = batch["ids"].flatten().to_numpy(zero_copy_only=False).astype("<u4")
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(batch["ids"]).to_numpy())])
+        return pa.record_batch({
+            "doc_id": batch["doc_id"],
+            "n_tokens": pa.array(np.diff(ends), pa.int64()),
+            "ids_sha256": pa.array([sha256(flat[a:b].tobytes()) for a, b in zip(ends, ends[1:])], pa.string()),
+            "decoded_sha256": pa.array([sha256(t.encode()) for t in texts(batch["ids"])], pa.string()),
+        })
+
+    return _encoded(docs, tokenizer_file, digest, _DIGESTS)
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,7 +86,7 @@ class Model:
         weights = [
             _separate(rows[(own := (names == classes[a]) | (names == classes[b]))], names[own] == classes[a]) for a, b in pairs
         ]
-        return classes, pairs, np.array(weights, np.float32).reshape(len(pairs), -1)
+        return classes, pairs, np.array(weights, np.float32).reshape(len(pairs), BINS + 1)
 
     @staticmethod
     def _vote(x: np.ndarray, classes, pairs, weights) -> tuple[str, float]:

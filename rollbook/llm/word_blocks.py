@@ -31,11 +31,11 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.batches import short
+from rollbook.llm.batches import hand_back, short
 
 BLOCK_WORDS = 2_000_000
 
-_TEXTS = "block bigint, doc_ids binary, flags binary, lengths binary, numbers binary"
+_TEXTS = "block bigint, doc_ids binary, nameless binary, flags binary, lengths binary, numbers binary"
 _WORDS = "block bigint, number int, word string, uses bigint, flagged_uses bigint"
 
 
@@ -52,13 +52,11 @@ def unpack(packed: bytes) -> np.ndarray:
 
 
 class _Block:
-    """Documents of one block: ids, flags, words per document, word numbers, distinct words."""
+    """Documents of one block: ids, which ids are null, flags, words per document, word numbers, distinct words."""
 
-    def __init__(self, parts: list[tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]]):
-        self.doc_ids = np.concatenate([p[0] for p in parts])
-        self.flags = np.concatenate([p[1] for p in parts])
-        self.lengths = np.concatenate([p[2] for p in parts])
-        encoded = pa.chunked_array([p[3] for p in parts], pa.string()).combine_chunks().dictionary_encode()
+    def __init__(self, parts: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.Array]]):
+        self.doc_ids, self.nameless, self.flags, self.lengths = (np.concatenate([p[k] for p in parts]) for k in range(4))
+        encoded = pa.chunked_array([p[4] for p in parts], pa.string()).combine_chunks().dictionary_encode()
         numbers = encoded.indices.to_numpy(zero_copy_only=False)
         # Frequent words get small numbers, which makes the high planes nearly empty.
         uses = np.bincount(numbers, minlength=len(encoded.dictionary))
@@ -71,13 +69,15 @@ class _Block:
         self.packed = pack(self.numbers)
         digest = xxhash.xxh64(self.packed)
         digest.update(self.doc_ids.tobytes())
+        digest.update(self.nameless.tobytes())
         self.key = int(np.array(digest.intdigest(), np.uint64).view(np.int64))
 
 
 def blocks(batches: Iterator[pa.RecordBatch], split_rest, block_words: int) -> Iterator[_Block]:
     parts, held = [], 0
     for batch in short(batches):  # few texts at a time become Python strings
-        ids = batch["doc_id"].to_numpy(zero_copy_only=False)
+        ids = pc.fill_null(batch["doc_id"], 0).to_numpy()  # nulls are told apart by a mask: floats would round large ids
+        nameless = batch["doc_id"].is_null().to_numpy(zero_copy_only=False)
         flags = batch["flag"].to_numpy(zero_copy_only=False).astype(np.uint8)
         lists = batch["words"]
         if split_rest is not None and batch["rest"].null_count < len(batch):
@@ -89,7 +89,8 @@ def blocks(batches: Iterator[pa.RecordBatch], split_rest, block_words: int) -> I
         while first < len(ids):  # a batch of long texts is cut between documents
             done = ends[first - 1] if first else 0
             last = max(first + 1, int(np.searchsorted(ends, done + block_words - held, side="right")))
-            parts.append((ids[first:last], flags[first:last], lengths[first:last], flat.slice(done, ends[last - 1] - done)))
+            cut = slice(first, last)
+            parts.append((ids[cut], nameless[cut], flags[cut], lengths[cut], flat.slice(done, ends[last - 1] - done)))
             held += ends[last - 1] - done
             first = last
             if held >= block_words or first < len(ids):
@@ -111,6 +112,7 @@ def block_texts(docs: DataFrame, split_rest: Callable[[str], list[str]] | None =
             yield pa.RecordBatch.from_pydict({
                 "block": pa.array([b.key], pa.int64()),
                 "doc_ids": pa.array([b.doc_ids.tobytes()], pa.binary()),
+                "nameless": pa.array([b.nameless.tobytes()], pa.binary()),
                 "flags": pa.array([b.flags.tobytes()], pa.binary()),
                 "lengths": pa.array([b.lengths.tobytes()], pa.binary()),
                 "numbers": pa.array([b.packed], pa.binary()),
@@ -152,7 +154,7 @@ def word_table(vocabulary: DataFrame) -> DataFrame:
 def join_back(
     texts: DataFrame,
     values: DataFrame,
-    read_off: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.Table], pa.Table],
+    read_off: Callable[[pa.Array, np.ndarray, np.ndarray, np.ndarray, pa.Table], pa.Table],
     schema: str,
     prepare: Callable[[pa.Table], pa.Table] | None = None,
 ) -> DataFrame:
@@ -165,14 +167,20 @@ def join_back(
     """
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        pa.set_memory_pool(pa.system_memory_pool())
+        hand_back()
         right = (prepare(right) if prepare else right).sort_by("number").combine_chunks()
+        number = right["number"].to_numpy()
+        if (number[1:] == number[:-1]).any():  # equal blocks, from rows that repeat, have equal values
+            right = right.filter(pa.array(np.append(True, number[1:] != number[:-1]))).combine_chunks()
         tables = []
         for row in left.to_pylist():
             numbers = unpack(row["numbers"]) if row["numbers"] else np.zeros(0, np.uint32)
             if len(numbers) and int(numbers.max()) >= len(right):
                 raise RuntimeError("a block lacks words: the documents differed between two passes; store them first")
             tables.append(read_off(
-                np.frombuffer(row["doc_ids"], np.int64), np.frombuffer(row["flags"], np.uint8),
+                pa.array(np.frombuffer(row["doc_ids"], np.int64), mask=np.frombuffer(row["nameless"], bool)),
+                np.frombuffer(row["flags"], np.uint8),
                 np.frombuffer(row["lengths"], np.int64), numbers, right,
             ))
         if not tables:

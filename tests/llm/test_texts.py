@@ -95,3 +95,10 @@ def test_neighbours(spark):
         hits += len({v for v, _ in found} & set(want))
         assert len(found) == 10 and all(s == pytest.approx(distance[v]) for v, s in found)
     assert hits >= 0.9 * 150
+
+
+@pytest.mark.parametrize("known", [{"en": "the cat and the dog of"}, {"en": "the cat and the dog of", "de": "der Hund und die Katze", "zh": "那只猫和那条狗"}])
+def test_language_families_of_one(spark, known):
+    rows = [(n, f"{text} {n}", code) for n in range(30) for code, text in known.items()]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert language.identify(docs, language.fit(docs)).where("lang_pred != lang").count() == 0

@@ -36,6 +36,16 @@ def test_bpe_of_nothing(docs):
     assert bpe.round_trip_digests(docs.limit(0)).count() == 0
 
 
+def test_null_large_and_repeated_ids_stay_with_their_rows(spark):
+    big = 2**60 + 1
+    rows = [(1, "one two"), (None, "three"), (big, "four five six"), *[(None, "same")] * 6]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(5)
+    by_name = lambda row: (row[0] is None, row)
+    assert sorted(((r.doc_id, r.text) for r in bpe.round_trip(docs.checkpoint()).collect()), key=by_name) == sorted(rows, key=by_name)
+    scored = ppm.score(docs.checkpoint()).collect()
+    assert sorted(((r.doc_id, r.n_tokens) for r in scored), key=by_name) == sorted(((i, len(t.split()) + 1) for i, t in rows), key=by_name)
+
+
 def brute_score(trained: list[bytes], text: bytes) -> float:
     """Partial matching by its definition, with dictionaries; a text starts with its first context."""
     seen = defaultdict(Counter)
