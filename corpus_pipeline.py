@@ -6,6 +6,8 @@ written as Parquet and read again as the next stage's `docs`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +15,24 @@ from rollbook.llm import bpe, decontaminate, language, lines, simhash
 from rollbook.session import fresh_folder
 
 
+def _aside(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What `work` keeps of `docs`, with all columns of `docs` as they were.
+
+    `work` sees doc_id, text, lang and `row`, which holds every column, so
+    that no name a step adds can clash with one of the documents.
+    """
+    lang = docs["lang"] if "lang" in docs.columns else F.lit(None).cast("string")
+    kept = work(docs.select("doc_id", "text", lang.alias("lang"), F.struct(*docs.columns).alias("row")))
+    return kept.select("row.*")
+
+
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """`docs` with a key of its own for each row, _row, as doc_id may repeat or be null.
+    """`docs` with a key of its own for each row, row_key, as doc_id may repeat or be null.
 
     Stored, as the keys could differ when computed again.
     """
     folder = fresh_folder(spark, "numbered-rows")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
     return spark.read.parquet(f"{folder}/rows")
 
 
@@ -28,40 +41,60 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The others stay, also when no row has a language to learn from.
     """
-    model = language.fit_on_documents(docs)
-    if model is None:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify(docs, model)
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    def known(rows: DataFrame) -> DataFrame:
+        model = language.fit_on_documents(rows)
+        if model is None:
+            return rows.where(F.col("text").rlike(r"\p{L}"))
+        return language.identify(rows, model).where(F.col("lang_pred") != language.UNDETERMINED)
+
+    return _aside(docs, known)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that repeat an earlier one, and drop documents that had nothing else."""
-    cut = lines.drop_repeated_lines(docs)
-    emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(r"\S")
-    columns = [F.char_length("text").cast("bigint").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns]
-    return cut.where(~emptied).select(*columns)
+    """Cut lines that repeat an earlier one, and drop documents that had nothing else.
+
+    `n_chars` follows the new text.
+    """
+
+    def cut(rows: DataFrame) -> DataFrame:
+        found = lines.drop_repeated_lines(rows)
+        emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(r"\S")
+        row = F.col("row").withField("text", F.col("text"))
+        if "n_chars" in docs.columns:
+            row = row.withField("n_chars", F.char_length("text").cast("bigint"))
+        return found.where(~emptied).select(row.alias("row"))
+
+    return _aside(docs, cut)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each near-duplicate component: that of the smallest doc_id, a null one only if there is no other."""
-    rows = _numbered(spark, docs)
-    found = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = rows.select("_row", "doc_id").join(found, "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+
+    def one_of_each(rows: DataFrame) -> DataFrame:
+        rows = _numbered(spark, rows)
+        found = simhash.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"))
+        found = found.select(F.col("doc_id").alias("row_key"), "component_id")
+        order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+        first = rows.select("row_key", "doc_id").join(found, "row_key").groupBy("component_id").agg(F.min_by("row_key", order).alias("row_key"))
+        return rows.join(first, "row_key", "left_semi")
+
+    return _aside(docs, one_of_each)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more are benchmark passages."""
-    rows = _numbered(spark, docs)
-    found = decontaminate.contamination(rows.select(F.col("_row").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return rows.join(found.where("contaminated").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
+
+    def clean(rows: DataFrame) -> DataFrame:
+        rows = _numbered(spark, rows)
+        found = decontaminate.contamination(rows.select(F.col("row_key").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+        return rows.join(found.where("contaminated").select(F.col("doc_id").alias("row_key")), "row_key", "left_anti")
+
+    return _aside(docs, clean)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, with the text that they decode to."""
-    return bpe.decode(bpe.encode(docs))
+    return bpe.round_trip(docs)
 
 
 STAGES = [
