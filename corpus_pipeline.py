@@ -18,12 +18,13 @@ from rollbook.session import fresh_folder
 def _aside(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """What `work` keeps of `docs`, with all columns of `docs` as they were.
 
-    `work` sees doc_id, text, lang and `row`, which holds every column, so
-    that no name a step adds can clash with one of the documents.
+    `work` sees doc_id, text, lang and `row`, which holds every column but
+    the text, so that no name a step adds can clash with one of the documents.
     """
     lang = docs["lang"] if "lang" in docs.columns else F.lit(None).cast("string")
-    kept = work(docs.select("doc_id", "text", lang.alias("lang"), F.struct(*docs.columns).alias("row")))
-    return kept.select("row.*")
+    others = F.struct(*(c for c in docs.columns if c != "text"))
+    kept = work(docs.select("doc_id", "text", lang.alias("lang"), others.alias("row")))
+    return kept.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -59,10 +60,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     def cut(rows: DataFrame) -> DataFrame:
         found = lines.drop_repeated_lines(rows)
         emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(r"\S")
-        row = F.col("row").withField("text", F.col("text"))
+        kept = found.where(~emptied)
         if "n_chars" in docs.columns:
-            row = row.withField("n_chars", F.char_length("text").cast("bigint"))
-        return found.where(~emptied).select(row.alias("row"))
+            kept = kept.withColumn("row", F.col("row").withField("n_chars", F.char_length("text").cast("bigint")))
+        return kept
 
     return _aside(docs, cut)
 
