@@ -1,8 +1,9 @@
 """High-school summative files, one per school year, to their fact.
 
-ELA and English were dropped from the files from 2023-24 on. Years in which
-an area has no value at all leave it out of the upsert, so stored values
-survive; a file may lack the area's columns altogether.
+The vendor changes the files' columns from year to year; ELA and English were
+dropped from 2023-24 on. A column that a file lacks, or leaves empty in every
+row, keeps its stored values when the file is loaded. A column that is there
+overwrites them, also with NULL where a cell is empty or unreadable.
 """
 
 from __future__ import annotations
@@ -29,14 +30,28 @@ from rollbook.warehouse.tables import (
 log = logging.getLogger(__name__)
 
 COHORT = ("school_year", "school_number", "grade")
-RETIRED_AREAS = ("ela", "english")
+
+
+def _fed_columns() -> dict[str, tuple[str, ...]]:
+    """The fact's columns that each column of a file feeds, ranks included."""
+    fed = {"statewide_student_id": ("ssid",), "actual_grade_of_student": ("grade",), "reporting_school_number": ("school_number",)}
+    for a in ASPIRE_AREAS:
+        fed[f"{a}_scale_score"] = (f"{a}_scale_score", f"{a}_class_rank", f"{a}_quartile")
+        if a in ASPIRE_PROFICIENCY:
+            fed[f"{a}_proficiency_level"] = (f"{a}_proficiency",)
+        if a in ASPIRE_PREDICTED:
+            for end, target in (("", ""), ("_range_low", "_low"), ("_range_high", "_high")):
+                fed[f"{a}_predicted_act_score{end}"] = (f"{a}_predicted_act{target}",)
+    return fed
+
+
+FED_COLUMNS = _fed_columns()
 
 
 def typed_scores(raw: DataFrame) -> DataFrame:
     """Every row typed: integer ids, school year from the file name, numbers.
-    A score column that the files lack is NULL."""
-    def number(name: str):
-        return to_number(name) if name in raw.columns else to_number(F.lit(None).cast("string"))
+    A column that no file has is NULL."""
+    raw = raw.withColumns({c: F.lit(None).cast("string") for c in FED_COLUMNS if c not in raw.columns})
 
     cols = [
         to_int_id("local_student_id").alias("local_id"),
@@ -48,38 +63,40 @@ def typed_scores(raw: DataFrame) -> DataFrame:
         "src_line",
     ]
     for a in ASPIRE_AREAS:
-        cols.append(number(f"{a}_scale_score").alias(f"{a}_scale_score"))
+        cols.append(to_number(f"{a}_scale_score").alias(f"{a}_scale_score"))
         if a in ASPIRE_PROFICIENCY:
-            cols.append(number(f"{a}_proficiency_level").alias(f"{a}_proficiency"))
+            cols.append(to_number(f"{a}_proficiency_level").alias(f"{a}_proficiency"))
         if a in ASPIRE_PREDICTED:
             base = f"{a}_predicted_act_score"
             cols += [
-                number(base).alias(f"{a}_predicted_act"),
-                number(f"{base}_range_low").alias(f"{a}_predicted_act_low"),
-                number(f"{base}_range_high").alias(f"{a}_predicted_act_high"),
+                to_number(base).alias(f"{a}_predicted_act"),
+                to_number(f"{base}_range_low").alias(f"{a}_predicted_act_low"),
+                to_number(f"{base}_range_high").alias(f"{a}_predicted_act_high"),
             ]
     return raw.select(*cols)
 
 
 def aspire_batch(raw: DataFrame) -> DataFrame:
-    """Rows with a local id, first per (local id, year) in input order, each
-    scale score ranked within (year, school, grade)."""
+    """The fact's columns and `src_file`: rows with a local id, first per
+    (local id, year) in input order, each scale score ranked within (year,
+    school, grade)."""
     kept = keep_first(typed_scores(raw).where(F.col("local_id").isNotNull()), ["local_id", "school_year"])
     ranked = add_rank_pairs(kept, {f"{a}_": f"{a}_scale_score" for a in ASPIRE_AREAS}, list(COHORT))
-    return ranked.select(*FACT_ASPIRE_PLUS.column_names)
+    return ranked.select(*FACT_ASPIRE_PLUS.column_names, "src_file")
 
 
-def years_by_empty_areas(batch: DataFrame, areas=RETIRED_AREAS) -> dict[tuple[str, ...], list[int]]:
-    """School years by the retired areas in which they have no value at all.
+def files_by_absent_columns(raw: DataFrame) -> dict[tuple[str, ...], list[str]]:
+    """Files by the columns they lack: those without a cell in any row.
 
-    Only values as landed count; ranks are derived from them. One small
-    aggregate with a row for each year."""
-    landed = {a: [c for c in batch.columns if c.startswith(a + "_") and "rank" not in c and "quartile" not in c] for a in areas}
-    filled = [F.max(F.coalesce(*[F.col(c).cast("string") for c in cs]).isNotNull()).alias(a) for a, cs in landed.items()]
-    years: dict[tuple[str, ...], list[int]] = {}
-    for row in batch.groupBy("school_year").agg(*filled).collect():
-        years.setdefault(tuple(a for a in areas if not row[a]), []).append(row["school_year"])
-    return years
+    Judged by the raw cells, as a cell that can't be read is still there. One
+    small aggregate with a row for each file."""
+    present = [c for c in FED_COLUMNS if c in raw.columns]
+    found = raw.groupBy("src_file").agg(*[F.max(F.col(c).isNotNull()).alias(c) for c in present])
+    files: dict[tuple[str, ...], list[str]] = {}
+    for row in found.collect():
+        absent = tuple(c for c in FED_COLUMNS if c not in present or not row[c])
+        files.setdefault(absent, []).append(row["src_file"])
+    return files
 
 
 def load_aspire_plus(store: TableStore, raw: DataFrame, raise_on_failure: bool = True) -> LoadResult:
@@ -91,9 +108,9 @@ def load_aspire_plus(store: TableStore, raw: DataFrame, raise_on_failure: bool =
         log.info("aspire_plus: %d rows dropped for unreadable local ids", bad_ids)
         batch = materialize(aspire_batch(raw))
         rows = require_valid_keys(batch, FACT_ASPIRE_PLUS.key, FACT_ASPIRE_PLUS.name)
-        for absent, years in years_by_empty_areas(batch).items():
-            kept = batch.drop(*[c for c in batch.columns if c.split("_")[0] in absent])
-            store.upsert(FACT_ASPIRE_PLUS, kept.where(F.col("school_year").isin(years)))
+        for absent, files in files_by_absent_columns(raw).items():
+            rows_of_files = batch.where(F.col("src_file").isin(files))
+            store.upsert(FACT_ASPIRE_PLUS, rows_of_files.drop("src_file", *[c for a in absent for c in FED_COLUMNS[a]]))
         return rows
 
     return audited(store, "aspire_plus", steps, raise_on_failure)
@@ -106,7 +123,8 @@ def aspire_plus_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(FACT_ASPIRE_PLUS)
 
 
-def _aspire_sql() -> str:
+def summative_sql(source: str = "aspire_plus_scores") -> str:
+    """The fact's rows as plain SQL over a table or subquery of landed rows."""
     cols = []
     for a in ASPIRE_AREAS:
         cols.append(f"{q.number(f'{a}_scale_score')} AS {a}_scale_score")
@@ -128,7 +146,7 @@ WITH typed AS (
   SELECT {q.int_id('local_student_id')} AS local_id, {q.year_of_path('src_file')} AS school_year,
     {q.int_id('statewide_student_id')} AS ssid, {q.int_id('actual_grade_of_student', 'INTEGER')} AS grade,
     {q.int_id('reporting_school_number', 'INTEGER')} AS school_number, src_file, src_line, {", ".join(cols)}
-  FROM aspire_plus_scores
+  FROM {source}
 ),
 kept AS (
   SELECT * FROM (
@@ -141,4 +159,4 @@ SELECT {", ".join(FACT_ASPIRE_PLUS.column_names)} FROM (SELECT *, {ranks} FROM k
 
 
 # The high-school summative fact as plain SQL.
-ASPIRE_PLUS_SQL = _aspire_sql()
+ASPIRE_PLUS_SQL = summative_sql()

@@ -19,6 +19,7 @@ import csv
 import re
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,42 +45,58 @@ def list_files(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(st.getPath().toString()) for st in found if st.isFile())
 
 
+class Layout(NamedTuple):
+    """What files must have in common to be read in one scan."""
+
+    columns: tuple[str, ...]
+    line_end: str
+    preamble: int
+    """Records before the header; empty lines are none."""
+
+
 def first_lines(spark: SparkSession, path: str, n: int) -> list[str]:
-    """The first `n` lines of a file, read on the driver without scanning the rest."""
-    jvm, p, fs = _jvm_fs(spark, path)
-    stream = fs.open(p)
+    """The first `n` lines of a file with their line ends, read on the driver without scanning the rest."""
+    _, p, fs = _jvm_fs(spark, path)
+    stream, data = fs.open(p), b""
     try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        out = []
-        for _ in range(n):
-            line = reader.readLine()
-            if line is None:
-                break
-            out.append(line)
-        return out
+        while data.count(b"\n") < n and (chunk := bytes(stream.readNBytes(1 << 16))):
+            data += chunk
     finally:
         stream.close()
+    return re.findall(r"[^\n]*\n|[^\n]+", data.decode("utf-8-sig", "replace"))[:n]
 
 
-def header_groups(spark: SparkSession, files: Sequence[str], threads: int = 16) -> dict[tuple[str, ...], list[str]]:
-    """Files grouped by their header line, in name order within each group.
+def file_layout(spark: SparkSession, path: str, preamble_lines: int = 0) -> Layout | None:
+    """The layout of a file whose header follows `preamble_lines` lines; None if it has no header."""
+    head = first_lines(spark, path, preamble_lines + 1)
+    if len(head) <= preamble_lines:
+        return None
+    line_end = "\r\n" if head[-1].endswith("\r\n") else "\n"
+    preamble = sum(line != line_end for line in head[:-1])
+    return Layout(tuple(split_header(head[-1].rstrip("\r\n"))), line_end, preamble)
+
 
-    Only each file's first line is read; the reads are I/O-bound, so a small
+def layout_groups(
+    spark: SparkSession, files: Sequence[str], preamble_lines: int = 0, threads: int = 16
+) -> dict[Layout, list[str]]:
+    """Files grouped by their layout, in name order within each group.
+
+    Only each file's first lines are read; the reads are I/O-bound, so a small
     thread pool overlaps them (many files on an object store otherwise take
     one round trip each, in series).
     """
     with ThreadPoolExecutor(max_workers=max(1, min(threads, len(files)))) as pool:
-        heads = list(pool.map(lambda f: first_lines(spark, f, 1), files))
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for f, head in zip(files, heads):
-        if head:
-            groups.setdefault(tuple(split_header(head[0])), []).append(f)
+        layouts = list(pool.map(lambda f: file_layout(spark, f, preamble_lines), files))
+    groups: dict[Layout, list[str]] = {}
+    for f, layout in zip(files, layouts):
+        if layout:
+            groups.setdefault(layout, []).append(f)
     return groups
 
 
 def split_header(line: str) -> list[str]:
     """Column names of a CSV header line (double quotes, doubled to escape)."""
-    return next(csv.reader([line.lstrip("\ufeff")]))
+    return next(csv.reader([line]))
 
 
 def na_to_null(df: DataFrame, tokens: Iterable[str] = NA_TOKENS, keep: Sequence[str] = ()) -> DataFrame:
@@ -133,22 +150,21 @@ def _with_position(df: DataFrame) -> DataFrame:
     return joined.withColumn("src_line", line).drop("_block", "_seq", "_file", "_split", "_first", "_offset")
 
 
-def read_csv_group(spark: SparkSession, paths: Sequence[str], columns: Sequence[str], line_breaks: bool = True) -> DataFrame:
-    """Files that share one header, read in one scan with every column as text.
+def read_csv_group(spark: SparkSession, paths: Sequence[str], layout: Layout, line_breaks: bool = True) -> DataFrame:
+    """Files of one layout, read in one scan with every column as text.
 
     Cells may hold line breaks, which makes one task read each file whole;
     large files without them are split among tasks with `line_breaks=False`.
     """
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    df = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("escape", '"')
-        .option("multiLine", line_breaks)
-        .option("mode", "PERMISSIVE")
-        .csv(list(paths))
-    )
-    return _with_position(df)
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in layout.columns])
+    reader = spark.read.schema(schema).option("escape", '"').option("mode", "PERMISSIVE").option("multiLine", line_breaks)
+    # A given line end keeps line breaks inside cells as they are.
+    reader = reader.option("lineSep", layout.line_end) if line_breaks else reader
+    if not layout.preamble:
+        return _with_position(reader.option("header", True).csv(list(paths)))
+    rows = _with_position(reader.csv(list(paths)))
+    before = layout.preamble + 1  # the preamble and the header
+    return rows.where(F.col("src_line") > before).withColumn("src_line", F.col("src_line") - before)
 
 
 def read_csv_history(
@@ -157,45 +173,61 @@ def read_csv_history(
     na_tokens: Iterable[str] | None = NA_TOKENS,
     keep_text: Sequence[str] = (),
     line_breaks: bool = True,
+    preamble_lines: int = 0,
 ) -> DataFrame | None:
     """Every file matching `pattern`, aligned by column name, with input order.
 
-    Columns absent from some files are NULL there. Returns None when no
+    Each file's header follows `preamble_lines` lines of other text. Columns absent from some files are NULL there. Returns None when no
     file matches, so callers decide whether that is an error. See
     `read_csv_group` for `line_breaks`.
     """
     files = list_files(spark, pattern)
     if not files:
         return None
-    groups = header_groups(spark, files)
     out = None
-    for header, paths in groups.items():
-        part = read_csv_group(spark, paths, header, line_breaks)
+    for layout, paths in layout_groups(spark, files, preamble_lines).items():
+        part = read_csv_group(spark, paths, layout, line_breaks)
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     if out is not None and na_tokens is not None:
         out = na_to_null(out, na_tokens, keep=("src_file", *keep_text))
     return out
 
 
+def read_csv_cells(spark: SparkSession, pattern: str, na_tokens: Iterable[str] = NA_TOKENS) -> DataFrame | None:
+    """(src_file, src_line, cells array<struct<header, value>>) of every file matching `pattern`.
+
+    One scan reads files of any number of headers, which suits feeds where
+    nearly every file has its own. Cells without a value are left out. Returns
+    None when no file matches.
+    """
+    layouts = layout_groups(spark, list_files(spark, pattern))
+    if not layouts:
+        return None
+    width = max(len(layout.columns) for layout in layouts)
+    names = tuple(f"c{n}" for n in range(width))
+    out = None
+    for line_end in sorted({layout.line_end for layout in layouts}):
+        paths = [path for layout, files in layouts.items() if layout.line_end == line_end for path in files]
+        schema = T.StructType([T.StructField(c, T.StringType(), True) for c in names])
+        reader = spark.read.schema(schema).option("escape", '"').option("multiLine", True).option("lineSep", line_end)
+        part = _with_position(reader.csv(paths)).select("src_file", "src_line", F.array(*names).alias("values"))
+        out = part if out is None else out.union(part)
+    headers = out.where("src_line = 1").select(F.col("src_file").alias("_file"), F.col("values").alias("_headers"))
+    rows = out.where("src_line > 1").join(F.broadcast(headers), F.col("src_file") == F.col("_file"))  # a row for each file
+    cells = F.zip_with("_headers", "values", lambda header, value: F.struct(header.alias("header"), value.alias("value")))
+    filled = F.filter(cells, lambda cell: cell["value"].isNotNull() & ~cell["value"].isin(list(na_tokens)))
+    return rows.select("src_file", (F.col("src_line") - 1).alias("src_line"), filled.alias("cells"))
+
+
 def read_csv_with_preamble(spark: SparkSession, path: str, preamble_lines: int) -> DataFrame:
-    """A CSV whose header follows `preamble_lines` lines of other text.
+    """One CSV whose header follows `preamble_lines` lines of other text.
 
-    The file is read as lines with their position; the preamble is dropped,
-    the header line names the columns and the data lines are parsed with
-    `from_csv`. Records must not span lines.
+    Rows are numbered from the one after the header; cells may hold line breaks.
     """
-    head = first_lines(spark, path, preamble_lines + 1)
-    if len(head) <= preamble_lines:
+    layout = file_layout(spark, path, preamble_lines)
+    if layout is None:
         raise ValueError(f"{path}: no header after {preamble_lines} preamble lines")
-    columns = split_header(head[preamble_lines])
-    ddl = ", ".join(f"`{c.replace('`', '')}` string" for c in columns)
-    lines = _with_position(spark.read.text(path))
-    data = lines.where((F.col("src_line") > preamble_lines + 1) & (F.trim("value") != ""))
-    parsed = data.select(
-        F.from_csv("value", ddl, {"escape": '"'}).alias("_r"), "src_file",
-        (F.col("src_line") - preamble_lines - 1).cast("bigint").alias("src_line"),
-    )
-    return parsed.select("_r.*", "src_file", "src_line")
+    return read_csv_group(spark, [path], layout)
 
 
 def latest_file(spark: SparkSession, pattern: str) -> str:
@@ -272,11 +304,10 @@ def read_state_test_tree(
         files = list_files(spark, pattern)
         if not files:
             continue
-        groups = header_groups(spark, files)
         table = None
-        for header, paths in groups.items():
-            part = read_csv_group(spark, paths, header)
-            renamed = {c: short_state_test_header(c) for c in header if short_state_test_header(c) != c}
+        for layout, paths in layout_groups(spark, files).items():
+            part = read_csv_group(spark, paths, layout)
+            renamed = {c: short_state_test_header(c) for c in layout.columns if short_state_test_header(c) != c}
             part = part.withColumnsRenamed(renamed)
             table = part if table is None else table.unionByName(part, allowMissingColumns=True)
         table = na_to_null(table, keep=("src_file",))

@@ -77,3 +77,12 @@ def run_audited(store, source: str, load: Callable[[], int], raise_on_failure: b
     if not result.ok and raise_on_failure:
         raise LoadFailed(result)
     return result
+
+
+def record_failure(store, source: str, error: Exception) -> LoadResult:
+    """Audit a load that could not start."""
+
+    def fail() -> int:
+        raise error
+
+    return run_audited(store, source, fail, raise_on_failure=False)

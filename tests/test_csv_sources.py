@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from rollbook.sources import read_csv_history, read_csv_with_preamble
 
 
@@ -53,6 +55,47 @@ def test_preamble_is_skipped_and_lines_numbered(spark, tmp_path):
     ]
 
 
+def test_cells_keep_line_breaks_commas_and_spaces(spark, tmp_path):
+    # made-up rosters for the test, one with each kind of line end
+    rows = 'ACT ID,Note\n" A1 ","one,\ntwo ""2"""\nA2,"three\r\nfour"\n'
+    for name, text in (("a", f"Roster\n\nGenerated, today\n{rows}"), ("b", "Roster\r\n\r\nx\r\nNote,ACT ID\r\n\"p\nq\",A3\r\n")):
+        (tmp_path / f"act_{name}.csv").write_bytes(text.encode())
+    df = read_csv_history(spark, str(tmp_path / "act_*.csv"), preamble_lines=3)
+    assert sorted((r["ACT ID"], r["Note"], r["src_line"]) for r in df.collect()) == [
+        (" A1 ", 'one,\ntwo "2"', 1), ("A2", "three\r\nfour", 2), ("A3", "p\nq", 1)
+    ]
+
+
+def test_vendor_headers_name_landed_columns():
+    from rollbook.sources.vendor import landed_name
+
+    headers = ["Student State ID", "C&A Score", "ID_StateAssign", "LocalStudentID", "CompositePredictedACTScoreRangeLow", "SSID", "Contact1 Last Name", "ELAScaleScore"]
+    assert [landed_name(h) for h in headers] == [
+        "student_state_id", "ca_score", "id_stateassign", "local_student_id", "composite_predicted_act_score_range_low", "ssid", "contact1_last_name", "ela_scale_score",
+    ]
+
+
+def test_vendor_files_become_landed_feeds(spark, tmp_path):
+    from rollbook.sources.vendor import read_vendor_feed
+
+    # made-up vendor files for the test
+    _write(tmp_path / "act" / "act_2025-03.csv", "Roster\nGenerated\n\nACT ID,Test Date,ACT STEM score\nA1,March 2025,NA\n")
+    _write(tmp_path / "rise" / "24-25" / "ela3.csv", "Student ID,Grade,Enrolled School,Summative: ELA Grade 3 Scale Score,X\n7,3,\"A, B\",201,N/A\n")
+    _write(tmp_path / "rise" / "24-25" / "math4.csv", "Grade,Student ID,Summative: Math Grade 4 Scale Score\n4,8,230\n")
+    _write(tmp_path / "toscrf" / "24-25" / "BOY.csv", "ID,School Name\n1,\n2,NA\n")
+    (act,) = read_vendor_feed(spark, str(tmp_path), "act_sittings").collect()
+    assert (act.act_id, act.test_date, act.act_stem_score, act.act_math_score, act.src_line) == ("A1", "March 2025", None, None, 4)
+    rise = read_vendor_feed(spark, str(tmp_path), "rise_scores").orderBy("student_id").collect()
+    assert [(r.student_id, r.grade, r.enrolled_school, [tuple(a) for a in r.answers], r.src_line) for r in rise] == [
+        ("7", "3", "A, B", [("Summative: ELA Grade 3 Scale Score", "201")], 1),
+        ("8", "4", None, [("Summative: Math Grade 4 Scale Score", "230")], 1),
+    ]
+    sheet = read_vendor_feed(spark, str(tmp_path), "toscrf_scores").orderBy("id").collect()
+    assert [(r.id, r.school_name, r.form) for r in sheet] == [("1", "", ""), ("2", "NA", "")]
+    with pytest.raises(FileNotFoundError):
+        read_vendor_feed(spark, str(tmp_path), "student_export")
+
+
 def test_yearly_files_skip_missing_years(spark, tmp_path):
     import pytest
 

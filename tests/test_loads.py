@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from rollbook.operators import require_valid_keys
 from rollbook.operators.quality import KeyViolation
@@ -66,20 +65,29 @@ def test_load_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, name, query, sql
         assert_same(query(spark, odd_dir), duck_odd, sql)
 
 
-def test_scores_of_retired_areas_survive(spark, tiny_dir):
-    """Stored ELA scores outlive files without them, and levels outlive unreadable scores."""
-    store = fresh_store(spark, "retired_areas")
-    raw = read_feed(spark, tiny_dir, "aspire_plus_scores")
-    # Made-up scores for a year whose files have none.
-    late = F.col("src_file").contains("24-25")
-    aspire_plus.load_aspire_plus(store, raw.withColumn("ela_scale_score", F.when(late, F.lit("420")).otherwise(F.col("ela_scale_score"))))
-    # Levels of another year, beside scores that cannot be read.
-    levels = F.when(F.col("src_file").contains("25-26"), F.lit("3"))
-    later = raw.withColumn("ela_scale_score", F.lit("--")).withColumn("ela_proficiency_level", levels)
-    aspire_plus.load_aspire_plus(store, later.drop("english_predicted_act_score_range_low"))
-    fact = store.read(FACT_ASPIRE_PLUS)
-    assert fact.where("school_year = '24-25' and ela_scale_score = 420").count() > 0
-    assert fact.where("school_year = '25-26' and ela_proficiency = 3").count() > 0
+def test_only_columns_that_a_file_has_overwrite(spark):
+    """On a reload, a present column overwrites, with null too; an absent one keeps its values. Judged for each file."""
+    # Made-up scores of one student in two yearly files.
+    columns = [
+        "local_student_id", "statewide_student_id", "actual_grade_of_student", "reporting_school_number",
+        "ela_scale_score", "math_scale_score", "math_proficiency_level",
+    ]
+    schema = "src_file string, src_line bigint, " + ", ".join(f"{c} string" for c in columns)
+    first = [(f"aspire_plus/{year}.csv", 1, "7", "70", "9", "304", "500", "410", "3") for year in ("23-24", "24-25")]
+    again = [
+        ("aspire_plus/23-24.csv", 1, "7", "71", "9", "304", "--", None, "2"),  # unreadable, absent, present
+        ("aspire_plus/24-25.csv", 1, "7", None, "9", "304", None, "", "--"),  # absent, present but empty, unreadable
+    ]
+    store = fresh_store(spark, "absent_columns")
+    aspire_plus.load_aspire_plus(store, spark.createDataFrame(first, schema))
+    for _ in range(2):  # loading again changes nothing
+        aspire_plus.load_aspire_plus(store, spark.createDataFrame(again, schema))
+        found = store.read(FACT_ASPIRE_PLUS).orderBy("school_year").select(
+            "ssid", "ela_scale_score", "ela_class_rank", "math_scale_score", "math_class_rank", "math_proficiency", "composite_scale_score"
+        )
+        assert [tuple(r) for r in found.collect()] == [
+            (71, None, None, 410.0, 1, 2.0, None), (70, 500.0, 1, None, None, None, None),
+        ]
 
 
 def test_year_without_rows_loads_as_zero_rows(spark, tiny_dir):
