@@ -10,7 +10,8 @@ A commit counts once Spark's `_SUCCESS` marker is in it, so a write that
 dies halfway leaves the table exactly as before. For an unpartitioned table
 the newest commit is the table; for a partitioned one each partition value
 is read from the newest commit that holds it, so replacing a school year
-writes only that year. Append tables are the union of all commits.
+writes only that year. Dimensions are partitioned by a hash of their key, so
+that a small batch rewrites a small part of them. Append tables are the union of all commits.
 Nothing is deleted: old commits stay until an operator removes them.
 
 Folder listing goes through the Hadoop FileSystem of the path, so the same
@@ -24,13 +25,15 @@ import re
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rollbook.warehouse.tables import TableSpec
+from rollbook.warehouse.tables import BUCKET_COLUMN, TableSpec
 
 COMMIT_PREFIX = "commit="
+# In the name of a commit that replaces every partition.
+WHOLE_TABLE = "-all-"
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Partition values Spark writes into folder names without escaping.
 _SAFE_VALUE = re.compile(r"^[A-Za-z0-9 _.-]+$")
@@ -97,12 +100,13 @@ class TableStore:
         commits = self.commits(spec)
         if spec.mode == "append":
             return [f"{base}/{c}" for c in commits]
-        if spec.partition_by is None:
+        if spec.folder_column is None:
             return [f"{base}/{commits[-1]}"] if commits else []
+        whole = [n for n, c in enumerate(commits) if WHOLE_TABLE in c]
         latest: dict[str, str] = {}
-        for c in commits:
+        for c in commits[whole[-1] if whole else 0 :]:
             for d in self.fs.list_dirs(f"{base}/{c}"):
-                if d.startswith(spec.partition_by + "="):
+                if d.startswith(spec.folder_column + "="):
                     latest[d] = c
         wanted = None if partitions is None else set(partitions)
         return [
@@ -115,27 +119,29 @@ class TableStore:
         """Folder name Spark gives a partition value, or None when the value
         holds characters Spark would escape."""
         if value is None:
-            return f"{spec.partition_by}={DEFAULT_PARTITION}"
+            return f"{spec.folder_column}={DEFAULT_PARTITION}"
         text = str(value)
         if not _SAFE_VALUE.match(text):
             return None
-        return f"{spec.partition_by}={text}"
+        return f"{spec.folder_column}={text}"
 
     # ------------------------------------------------------------------ read
     def read(self, spec: TableSpec, partition_values: Iterable | None = None) -> DataFrame:
-        """The table as it stands, in declared column order and types."""
+        """The table as it stands, in declared column order and types, or only
+        the given partition values (bucket numbers where it has buckets)."""
         parts = None
         values = None if partition_values is None else list(partition_values)
-        if values is not None and spec.partition_by is not None:
+        if values is not None and spec.folder_column is not None:
             names = [self.partition_dir_name(spec, v) for v in values]
             if all(n is not None for n in names):
                 parts = names
         paths = self.current_paths(spec, parts)
         if not paths:
             return self.spark.createDataFrame([], spec.schema)
-        read_schema = T.StructType(
-            [*spec.schema.fields, T.StructField("commit", T.StringType(), True)]
-        )
+        folders = [T.StructField("commit", T.StringType(), True)]
+        if spec.buckets:
+            folders.append(T.StructField(BUCKET_COLUMN, T.IntegerType(), True))
+        read_schema = T.StructType([*spec.schema.fields, *folders])
         df = (
             self.spark.read.schema(read_schema)
             .option("basePath", self.table_dir(spec))
@@ -157,24 +163,27 @@ class TableStore:
         micro-batch exactly once)."""
         return any(c.endswith(f"-{tag}") for c in self.commits(spec))
 
-    def _write_commit(self, spec: TableSpec, df: DataFrame, tag: str | None = None) -> str:
+    def _write_commit(self, spec: TableSpec, df: DataFrame, tag: str | None = None, whole: bool = False) -> str:
         if tag is not None and not re.fullmatch(r"[A-Za-z0-9_.]+", tag):
             raise ValueError(f"commit tag must be letters, digits, '_' or '.': {tag!r}")
         name = new_stamp() + (f"-{tag}" if tag else "")
+        name = name.replace("-", WHOLE_TABLE, 1) if whole else name
         path = f"{self.table_dir(spec)}/{COMMIT_PREFIX}{name}"
-        if spec.partition_by is not None:
+        if spec.buckets:
+            df = df.withColumn(BUCKET_COLUMN, bucket_of(spec))
+        if spec.folder_column is not None:
             # AQE sizes the files of each partition and splits a partition
             # value that holds a large share of the rows.
-            df = df.hint("rebalance", spec.partition_by)
+            df = df.hint("rebalance", spec.folder_column)
         if spec.key:
             # The writer sorts by the partition column anyway; extending that
             # sort with the key gives row groups tight min/max statistics on
             # the key, so lookups by student or date skip most of a file.
-            order = [c for c in [spec.partition_by, *spec.key] if c]
+            order = [c for c in [spec.folder_column, *spec.key] if c]
             df = df.sortWithinPartitions(*order)
         writer = df.write.mode("errorifexists")
-        if spec.partition_by is not None:
-            writer = writer.partitionBy(spec.partition_by)
+        if spec.folder_column is not None:
+            writer = writer.partitionBy(spec.folder_column)
         writer.parquet(path)
         return path
 
@@ -202,7 +211,7 @@ class TableStore:
             raise ValueError(f"{spec.name} is partitioned; use replace_partitions")
         if spec.mode == "append":
             raise ValueError(f"{spec.name} is append-only")
-        self._write_commit(spec, self.conform(spec, df), tag)
+        self._write_commit(spec, self.conform(spec, df), tag, whole=spec.buckets > 0)
 
     def append(self, spec: TableSpec, df: DataFrame, tag: str | None = None) -> None:
         """Add rows; nothing stored changes."""
@@ -228,8 +237,8 @@ class TableStore:
 
         Only the batch's columns change on a matched key, and a NULL in the
         batch does overwrite; columns the batch lacks keep their stored value
-        (NULL on insert). When the table is partitioned on a key column only
-        the batch's partitions are read and rewritten.
+        (NULL on insert). Only the partitions or buckets that the batch's rows
+        fall in are read and rewritten.
         """
         key = list(spec.key)
         batch = self.conform(spec, batch, partial=True)
@@ -243,16 +252,26 @@ class TableStore:
             # Nothing stored yet: the batch is the table (absent columns are NULL).
             self._write_commit(spec, self.conform(spec, batch), tag)
             return
-        if spec.partition_by is not None:
-            values = [r[0] for r in batch.select(spec.partition_by).distinct().collect()]
-            if not values:
-                return
-            stored = self.read(spec, values)
-        else:
-            stored = self.read(spec)
+        stored = self.read_beside(spec, batch)
+        if stored is None:
+            return
         merged = merge_by_key(stored, batch, key, spec.column_names)
         self._write_commit(spec, merged, tag)
 
+    def read_beside(self, spec: TableSpec, batch: DataFrame) -> DataFrame | None:
+        """The stored partitions or buckets that the rows of `batch` fall in;
+        None for an empty batch of a table that has any."""
+        if spec.folder_column is None:
+            return self.read(spec)
+        folder = bucket_of(spec) if spec.buckets else F.col(spec.partition_by)
+        values = [r[0] for r in batch.select(folder.alias("folder")).distinct().collect()]
+        return self.read(spec, values) if values else None
+
+
+def bucket_of(spec: TableSpec) -> Column:
+    """The bucket of a row that has the table's types."""
+    return F.pmod(F.xxhash64(*(spec.bucket_by or spec.key)), F.lit(spec.buckets)).cast("int")
+
 
 def merge_by_key(
     stored: DataFrame, batch: DataFrame, key: Sequence[str], columns: Sequence[str]

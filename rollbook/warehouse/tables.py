@@ -12,19 +12,30 @@ from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
+#: Holds a row's bucket; it exists in the stored files only.
+BUCKET_COLUMN = "key_bucket"
 WRITE_MODES = ("upsert", "replace", "append", "overwrite")
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A warehouse table: columns and types, key, partition column and write mode."""
+    """A warehouse table: columns and types, key, partition column and write mode.
+
+    A large table without a natural partition column is split into `buckets`
+    by a hash of `bucket_by` (the key, if not given), so that an upsert
+    rewrites only the buckets that its rows fall in.
+    """
     name: str
     schema: T.StructType
     key: tuple[str, ...] = ()
     partition_by: str | None = None
     mode: str = "upsert"
+    buckets: int = 0
+    bucket_by: tuple[str, ...] = ()
 
     def __post_init__(self):
+        if self.buckets and (self.partition_by or not self.key):
+            raise ValueError(f"{self.name}: buckets need a key and no partition column")
         if self.mode not in WRITE_MODES:
             raise ValueError(f"unknown write mode {self.mode}")
         missing = [c for c in (*self.key, *(p for p in [self.partition_by] if p)) if c not in self.column_names]
@@ -36,6 +47,11 @@ class TableSpec:
         """Column names in declared order."""
         return [f.name for f in self.schema.fields]
 
+    @property
+    def folder_column(self) -> str | None:
+        """The column by which the table's files lie in folders."""
+        return BUCKET_COLUMN if self.buckets else self.partition_by
+
     @property
     def ddl(self) -> str:
         """The columns as `name type, ...` text."""
@@ -99,6 +115,7 @@ DIM_STUDENTS = _spec(
     "migrant string, email string, contact1_last string, contact1_first string, "
     "contact1_email string",
     key=("local_id",),
+    buckets=8,
 )
 
 DIM_HOMEROOM = _spec(

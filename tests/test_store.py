@@ -69,3 +69,30 @@ def test_append_table_keeps_all_commits(spark, store):
     store.append(spec, spark.createDataFrame([("a", t)], spec.schema))
     store.append(spec, spark.createDataFrame([("b", t)], spec.schema))
     assert sorted(r["id"] for r in store.read(spec).collect()) == ["a", "b"]
+
+
+BUCKETED = TableSpec("bk", schema_of("k bigint, a bigint"), key=("k",), buckets=8)
+
+
+def bucket_folders(store, spec):
+    """The newest commit's folders: what the last write rewrote."""
+    return store.fs.list_dirs(f"{store.table_dir(spec)}/{store.commits(spec)[-1]}")
+
+
+def test_small_upsert_rewrites_one_bucket(spark, store):
+    store.upsert(BUCKETED, spark.range(1000).selectExpr("id AS k", "0L AS a"))
+    assert len(bucket_folders(store, BUCKETED)) == 8
+    store.upsert(BUCKETED, spark.createDataFrame([(7, 1)], "k int, a int"))
+    assert len(bucket_folders(store, BUCKETED)) == 1
+    found = store.read(BUCKETED)
+    assert found.columns == ["k", "a"] and found.count() == 1000 and rows(found.where("a = 1")) == [(7, 1)]
+    store.upsert(BUCKETED, found.limit(0))
+    store.upsert(BUCKETED, spark.createDataFrame([(None, 2), (None, 3)], BUCKETED.schema).limit(1))
+    assert store.read(BUCKETED).count() == 1001
+
+
+def test_overwriting_a_bucketed_table_leaves_no_old_bucket(spark, store):
+    store.upsert(BUCKETED, spark.range(100).selectExpr("id AS k", "0L AS a"))
+    store.overwrite(BUCKETED, spark.createDataFrame([(7, 1)], BUCKETED.schema))
+    store.upsert(BUCKETED, spark.createDataFrame([(8, 1)], BUCKETED.schema))
+    assert rows(store.read(BUCKETED)) == [(7, 1), (8, 1)]
