@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -57,6 +57,43 @@ def key_violations(
     return counts.selectExpr(f"stack({len(rules)}, {stack}) as (rule, violations)")
 
 
+def rule_violations(
+    df: DataFrame,
+    key: Sequence[str] = (),
+    required: Sequence[str] = (),
+    known: Mapping[str, tuple[str, DataFrame]] | None = None,
+) -> DataFrame:
+    """Rows that break each rule that applies, as rows `(rule, violations)`, zeros included.
+
+    null_key and duplicate_key, with a key: rows with any key column NULL, and
+    rows whose key without NULLs is held by several. missing_value, with
+    `required` columns: rows where any of them is NULL. `known` maps further
+    rules to a column and the one-column table of its known values: rows with
+    another value, not NULL.
+
+    The table is read once, for all rules together.
+    """
+    flags = {"missing_value": _any_null(required)} if required else {}
+    for n, (rule, (column, values)) in enumerate((known or {}).items()):
+        marked = values.toDF(f"_value{n}").where(F.col(f"_value{n}").isNotNull()).distinct().withColumn(f"_known{n}", F.lit(True))
+        df = df.join(marked, df[column] == marked[f"_value{n}"], "left")
+        flags[rule] = df[column].isNotNull() & F.col(f"_known{n}").isNull()
+    counts = [F.count_if(flag).alias(rule) for rule, flag in flags.items()]
+    if key:
+        # Rows are counted by key first, so that one pass serves keys and flags.
+        null_key = _any_null(key)
+        groups = df.groupBy(*key).agg(F.count("*").alias("_rows"), *counts)
+        of_keys = {"null_key": null_key, "duplicate_key": ~null_key & (F.col("_rows") > 1)}
+        totals = groups.agg(
+            *(F.sum(F.when(broken, F.col("_rows"))).alias(rule) for rule, broken in of_keys.items()), *(F.sum(r).alias(r) for r in flags)
+        )
+        rules = [*of_keys, *flags]
+    else:
+        totals, rules = df.agg(*counts), list(flags)
+    each = F.array(*(F.struct(F.lit(r).alias("rule"), F.coalesce(r, F.lit(0)).cast("bigint").alias("violations")) for r in rules))
+    return totals.select(F.inline(each))
+
+
 def require_valid_keys(df: DataFrame, key: Sequence[str], table: str, shown: int = 10) -> int:
     """Raise `KeyViolation` when the batch has a NULL or repeated key;
     otherwise return the batch's row count.

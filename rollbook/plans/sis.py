@@ -57,11 +57,13 @@ def one_row_per_student(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     return keep_first_by_priority(rows, ["local_id"], "school_id")
 
 
-def student_batch(raw: DataFrame) -> DataFrame:
+def student_batch(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """One row per student: the row with the lowest school id (NULLs last),
-    then the earliest in the export."""
-    one = keep_first_by_priority(student_rows(raw), ["local_id"], "school_id")
+    then the earliest in the export. `per` names columns of which each value
+    has an export of its own, such as the night."""
+    one = keep_first_by_priority(student_rows(raw), [*per, "local_id"], "school_id")
     return one.select(
+        *per,
         "local_id",
         F.col("ssid_id").alias("ssid"),
         "ferpa_opt_out",
@@ -160,9 +162,11 @@ _STUDENT_TYPED = f"""
   FROM student_export
 """
 
-# The student dimension, one row per student, as plain SQL.
-STUDENT_DIMENSION_SQL = f"""
-WITH typed AS ({_STUDENT_TYPED}),
+
+def student_dimension_sql(source: str = "student_export") -> str:
+    """The student dimension as plain SQL over a table or subquery of export rows."""
+    return f"""
+WITH typed AS ({_STUDENT_TYPED.replace('student_export', source)}),
 kept AS (SELECT * FROM typed WHERE grade IS DISTINCT FROM -1 AND local_id IS NOT NULL),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY local_id ORDER BY school_id ASC NULLS LAST, src_file, src_line) AS rn
@@ -184,6 +188,10 @@ SELECT local_id, ssid_id AS ssid, ferpa_opt_out,
 FROM ranked WHERE rn = 1
 """
 
+
+# The student dimension, one row per student.
+STUDENT_DIMENSION_SQL = student_dimension_sql()
+
 # The school dimension as plain SQL (valid when no school id has two names).
 SCHOOL_DIMENSION_SQL = f"""
 WITH typed AS ({_STUDENT_TYPED})

@@ -27,6 +27,7 @@ SITTINGS = TableSpec(
         "composite_score int, src_file string, src_line bigint"
     ),
     key=("act_id", "test_date"),
+    buckets=8,
 )
 OUTPUT_COLUMNS = ("act_id", "test_date", "ssid", "school_year", "school_org_number", "composite_score")
 JOB = "act"
@@ -53,9 +54,11 @@ def apply_sitting_batch(store: TableStore, batch: DataFrame, crosswalk: DataFram
             F.lit("unreadable test_date").alias("reason"),
             F.lit(utc_now()).cast("timestamp").alias("quarantined_at"),
         ), tag=tag)
-    good = typed.where(F.col("school_year").isNotNull())
-    stored = store.read(SITTINGS).join(good.select("act_id", "test_date").distinct(), ["act_id", "test_date"], "left_semi")
-    store.upsert(SITTINGS, keep_first(stored.unionByName(good), ["act_id", "test_date"]), tag=tag)
+    good = store.conform(SITTINGS, typed.where(F.col("school_year").isNotNull()))
+    beside = store.read_beside(SITTINGS, good)
+    if beside is not None:
+        stored = beside.join(good.select("act_id", "test_date").distinct(), ["act_id", "test_date"], "left_semi")
+        store.upsert(SITTINGS, keep_first(stored.unionByName(good), ["act_id", "test_date"]), tag=tag)
     typed.unpersist()
 
 

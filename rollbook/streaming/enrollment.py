@@ -24,6 +24,7 @@ CURRENT_ENROLMENT = TableSpec(
         "track_id bigint"
     ),
     key=("local_id",),
+    buckets=8,
 )
 OUTPUT_COLUMNS = (
     "local_id", "school_year", "school_code", "grade", "student_status", "is_projected", "exit_date", "active",
@@ -64,8 +65,10 @@ def apply_enrolment_batch(store: TableStore, batch: DataFrame, batch_id: int, jo
     tag = batch_tag(job, batch_id)
     if store.has_tag(CURRENT_ENROLMENT, tag):
         return
-    incoming = latest_per_student(candidates(batch))
-    stored = store.read(CURRENT_ENROLMENT)
+    incoming = store.conform(CURRENT_ENROLMENT, latest_per_student(candidates(batch)))
+    stored = store.read_beside(CURRENT_ENROLMENT, incoming)
+    if stored is None:
+        return
     touched = stored.join(incoming.select("local_id"), "local_id", "left_semi")
     store.upsert(CURRENT_ENROLMENT, latest_per_student(touched.unionByName(incoming)), tag=tag)
 

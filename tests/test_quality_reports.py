@@ -32,3 +32,16 @@ def test_removed_plus_kept_is_input(spark, odd_dir):
     assert totals["acadience"] == spark.read.parquet(odd_dir + "/acadience_benchmark.parquet").count()
     assert totals["wida"] == spark.read.parquet(odd_dir + "/wida_scores.parquet").count()
     assert report.count() == 11
+
+
+def test_every_rule_finds_its_violation(spark):
+    from rollbook.operators.quality import rule_violations
+
+    rows = [(1, "a", 10, 7), (1, "a", None, 7), (2, None, 10, 7), (2, None, 10, 8), (3, "c", None, None), (4, "d", 10, 9)]
+    table = spark.createDataFrame(rows, "k int, l string, v int, student int")
+    students = spark.createDataFrame([(7,), (7,), (None,)], "id int")
+    known = {"unknown_student": ("student", students)}
+    found = {r.rule: r.violations for r in rule_violations(table, ["k", "l"], ["v"], known).collect()}
+    assert found == {"null_key": 2, "duplicate_key": 2, "missing_value": 2, "unknown_student": 2}
+    assert [tuple(r) for r in rule_violations(table, known=known).collect()] == [("unknown_student", 2)]
+    assert {r.violations for r in rule_violations(table.limit(0), ["k"], ["v"], known).collect()} == {0}
