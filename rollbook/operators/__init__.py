@@ -1,6 +1,6 @@
 """Domain-free DataFrame operators."""
 
-from rollbook.operators.dedup import keep_first, keep_first_by_priority
+from rollbook.operators.dedup import keep_first, keep_first_by_priority, keep_latest_per
 from rollbook.operators.ranking import add_rank_pair, add_rank_pairs
 from rollbook.operators.rollup import daily_attendance, median_collapse
 from rollbook.operators.reshape import (
@@ -19,11 +19,13 @@ from rollbook.operators.quality import (
     profile_batch,
     reject_counts,
     require_valid_keys,
+    rule_violations,
 )
 
 __all__ = [
     "keep_first",
     "keep_first_by_priority",
+    "keep_latest_per",
     "add_rank_pair",
     "add_rank_pairs",
     "daily_attendance",
@@ -43,4 +45,5 @@ __all__ = [
     "profile_batch",
     "reject_counts",
     "require_valid_keys",
+    "rule_violations",
 ]

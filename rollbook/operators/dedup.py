@@ -48,3 +48,13 @@ def keep_first_by_priority(
     """One row per key: lowest `priority` first with NULLs last, then `order`."""
     p = F.col(priority) if isinstance(priority, str) else priority
     return keep_first(df, keys, [p.isNull(), p, *_as_cols(order)])
+
+
+def keep_latest_per(df: DataFrame, key: str, order: Sequence[Column], columns: Sequence[str]) -> DataFrame:
+    """`key` and the given columns of each key's row that is greatest in `order`.
+
+    The columns come from one row: a NULL there stays NULL, whatever earlier
+    rows hold.
+    """
+    latest = F.max_by(F.struct(*columns), F.struct(*order))
+    return df.groupBy(key).agg(latest.alias("_latest")).select(key, *(F.col("_latest")[c].alias(c) for c in columns))

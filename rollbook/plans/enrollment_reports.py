@@ -51,7 +51,7 @@ def mobility(stints: DataFrame) -> DataFrame:
     summed membership, each repeated row counted once."""
     distinct_rows = actual_stints(stints).dropDuplicates()
     agg = distinct_rows.groupBy("student_id", "schyear").agg(
-        F.count_distinct("trkuniq", "edate").alias("stints"),
+        F.count_distinct(F.struct("trkuniq", "edate")).alias("stints"),
         F.count_distinct(to_int_id("schoolc", "int")).alias("schools"),
         F.sum("membership").alias("membership"),
     )
