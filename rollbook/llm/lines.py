@@ -8,11 +8,13 @@ and a key needs only its earliest line, never the pairs of its group.
 
 Most lines have no near line, and a line of n characters has n deletions, so
 variants are emitted only for lines that share their first or their second
-half with another line, as lines within one edit must.
+half with another line, as lines within one edit must. In a long line the
+characters around a deletion are hashed in blocks, so that a deletion costs the
+length of its block, not of its line.
 
 Lines are compared without the white space around them. Blank lines always
-stay. Lines of fewer than `min_chars` characters go only when they repeat an
-earlier line exactly: one edit turns them into another word.
+stay. A caller may give `min_chars`: lines of fewer characters then go only when
+they repeat an earlier line exactly.
 Earlier means a smaller doc_id (null first), then a smaller line number.
 """
 
@@ -23,7 +25,10 @@ from pyspark.sql import functions as F
 
 from rollbook.session import fresh_folder
 
-MIN_CHARS = 30
+#: Lines of up to this many characters are hashed whole for each deletion.
+BLOCK_CHARS = 256
+#: More characters than a text can have after any place.
+REST = 2**30
 #: Lines with a possible near line, at most, for which every task may hold all names (about 50 MB).
 BROADCAST_ROWS = 500_000
 
@@ -42,7 +47,42 @@ def _half_keys(line: Column) -> Column:
     return F.array(*keys)
 
 
-def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def _without(text: str, place: Column) -> Column:
+    """The text without the character at a place from 1 on."""
+    return F.concat(F.substring(text, F.lit(1), place - 1), F.substring(text, place + 1, F.lit(REST)))
+
+
+def _in_blocks(lines: DataFrame, size: Column) -> DataFrame:
+    """Long `lines` (id, line) once for each block that a line of `size` characters has: (..., block, from, width)."""
+    width = F.greatest(F.lit(BLOCK_CHARS), F.ceil(F.sqrt(size)).cast("int"))
+    blocks = F.explode(F.sequence(F.lit(0), F.floor((size - 1) / F.col("width")).cast("int")))
+    return lines.withColumn("width", width).withColumn("block", blocks).withColumn("from", F.col("block") * F.col("width"))
+
+
+def _offers(texts: DataFrame) -> DataFrame:
+    """(id, key, cut): a key for each deletion from each line, and with cut 0 those of the line as another's deletion."""
+    size = F.char_length("line")
+    places = lambda text: F.explode(F.sequence(F.lit(1), F.char_length(text))).alias("cut")
+    short = texts.where(size <= BLOCK_CHARS).select("id", "line", places("line"))
+    short = short.select("id", F.xxhash64(_without("line", F.col("cut"))).alias("key"), "cut")
+    whole = texts.where(size < BLOCK_CHARS).select("id", F.xxhash64("line").alias("key"), F.lit(0).alias("cut"))
+
+    def around(after: Column) -> Column:
+        return F.xxhash64("block", F.substring("line", F.lit(1), F.col("from")), F.substring("line", after, F.lit(REST))).alias("around")
+
+    first, last = F.col("from") + 1, F.col("from") + F.col("width")
+    long = _in_blocks(texts.where(size > BLOCK_CHARS), size)
+    long = long.select("id", "from", around(last + 1), F.substring("line", first, F.col("width")).alias("inside"))
+    long = long.select("id", "from", "around", "inside", places("inside"))
+    long = long.select("id", F.xxhash64("around", _without("inside", F.col("cut"))).alias("key"), (F.col("from") + F.col("cut")).alias("cut"))
+    # As the deletion of a line with one character more, whose blocks it takes.
+    lacking = _in_blocks(texts.where(size >= BLOCK_CHARS), size + 1)
+    lacking = lacking.select("id", around(last), F.substring("line", first, F.col("width") - 1).alias("inside"))
+    lacking = lacking.select("id", F.xxhash64("around", "inside").alias("key"), F.lit(0).alias("cut"))
+    return short.union(whole).union(long).union(lacking)
+
+
+def repeated_lines(docs: DataFrame, min_chars: int = 1) -> DataFrame:
     """(doc_id, text_key, line_no, first_doc_id, first_line_no) of each line to drop.
 
     text_key is the XXH64 of the text, which tells rows of one doc_id apart;
@@ -80,24 +120,23 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     wanted = F.broadcast(wanted) if suspects.count() <= BROADCAST_ROWS else wanted
     texts = stored(full_lines.where(is_long).join(wanted, "name").where("place = at").select("id", "place", "line"), "texts")
 
-    every = F.sequence(F.lit(1), F.char_length("line"))
-    without = lambda i: F.concat(F.substring("line", F.lit(1), i - 1), F.substring("line", i + 1, F.char_length("line")))
-    deletions = texts.select("id", "line", F.explode(every).alias("cut")).select("id", F.xxhash64(without(F.col("cut"))).alias("key"), "cut")
-    whole = texts.select("id", F.xxhash64("line").alias("key"), F.lit(0).alias("cut"))
     # Stored, as each deletion costs a pass over its line and is read twice.
-    offered = stored(deletions.unionByName(whole), "deletions")
+    offered = stored(_offers(texts), "deletions")
     variants = stored(shared(offered, "key").join(texts.select("id", "place"), "id"), "variants")
     # Substitutions meet at the same deletion (key, cut); a missing character where a deletion equals a whole line.
-    earliest = lambda df, *by: df.groupBy(*by).agg(F.min("place").alias("first"))
+    # Each meeting keeps its deletions, so that checking it costs no more than reading both lines.
+    earliest = lambda df, *by: df.groupBy(*by).agg(F.min(F.struct("place", F.col("cut").alias("other_cut"))).alias("met"))
     cuts, wholes = variants.where("cut > 0"), variants.where("cut = 0")
-    met = (
-        cuts.join(earliest(cuts, "key", "cut"), ["key", "cut"]).select("place", "first")
-        .union(cuts.join(earliest(wholes, "key"), "key").select("place", "first"))
-        .union(wholes.join(earliest(cuts, "key"), "key").select("place", "first"))
-        .where(F.col("first") < F.col("place")).distinct()
-    )
+    meetings = [(cuts, cuts, ["key", "cut"]), (cuts, wholes, ["key"]), (wholes, cuts, ["key"])]
+    met = None
+    for ours, others, by in meetings:
+        some = ours.join(earliest(others, *by), by).select("place", F.col("met.place").alias("first"), "cut", "met.other_cut")
+        met = some if met is None else met.union(some)
+    met = met.where(F.col("first") < F.col("place")).groupBy("place", "first").agg(F.min(F.struct("cut", "other_cut")).alias("cuts"))
     left, right = texts.select("place", "line"), texts.select(F.col("place").alias("first"), F.col("line").alias("other"))
-    near = met.join(left, "place").join(right, "first").where(F.levenshtein("line", "other", 1) >= 0)
+    shorn = lambda text, cut: F.when(cut == 0, F.col(text)).otherwise(_without(text, cut))
+    same = shorn("line", F.col("cuts.cut")) == shorn("other", F.col("cuts.other_cut"))
+    near = met.join(left, "place").join(right, "first").where(same)
     near = near.groupBy("place").agg(F.min("first").alias("near"))
 
     # A line goes if its text stood earlier, or if an earlier line is near the text's first place.
@@ -109,7 +148,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     )
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 1) -> DataFrame:
     """`docs` with repeated lines cut out of `text`, and n_dropped, the number of lines cut.
 
     Needs doc_id and text; other columns stay as they are. A null text stays

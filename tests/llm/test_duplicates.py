@@ -4,6 +4,8 @@ import random
 
 import numpy as np
 
+import pytest
+
 from rollbook.llm import decontaminate, lines, simhash
 
 
@@ -61,9 +63,11 @@ def within_one_edit(a: str, b: str) -> bool:
     return a[i + 1 :] == b[i + 1 :] or a[i + 1 :] == b[i:] or a[i:] == b[i + 1 :]
 
 
-def test_repeated_lines(spark):
+@pytest.mark.parametrize("min_chars,block_chars", [(1, 256), (8, 256), (1, 5)])
+def test_repeated_lines(spark, monkeypatch, min_chars, block_chars):
+    monkeypatch.setattr(lines, "BLOCK_CHARS", block_chars)
     rng = random.Random(5)
-    base = ["".join(rng.choice("abcé ") for _ in range(rng.choice([4, 9, 10, 11, 12, 30]))) for _ in range(12)]
+    base = ["".join(rng.choice("abcé ") for _ in range(rng.choice([1, 2, 4, 5, 9, 10, 11, 12, 30]))) for _ in range(12)]
 
     def edited(x):
         i, kind = rng.randrange(len(x)), rng.random()
@@ -75,19 +79,29 @@ def test_repeated_lines(spark):
         kept = []
         for line in (text or "").split("\n"):
             bare = line.strip()
-            near = [s for s in seen if len(s) >= 8 and within_one_edit(bare, s)] if len(bare) >= 8 else []
+            near = [s for s in seen if len(s) >= max(1, min_chars) and within_one_edit(bare, s)] if len(bare) >= min_chars else []
             if not bare or not (near or bare in seen):
                 kept.append(line)
             seen.append(bare)
         want[i] = None if text is None else "\n".join(kept)
     frame = spark.createDataFrame([(*d, "clash") for d in docs], "doc_id bigint, text string, line string")
-    assert {r.doc_id: r.text for r in lines.drop_repeated_lines(frame, 8).collect()} == want
+    assert {r.doc_id: r.text for r in lines.drop_repeated_lines(frame, min_chars).collect()} == want
     assert lines.drop_repeated_lines(frame.limit(0)).count() == 0
 
 
-def test_short_lines_go_only_when_repeated_exactly(spark):
+def test_long_near_lines(spark):
+    """Near lines of a megabyte meet by substitution and by a missing character, at block edges too."""
+    rng = random.Random(8)
+    line = "".join(rng.choices("abcdefgh ", k=300_000)).strip() + "x"
+    edits = [line[:299_500] + "#" + line[299_501:], line[:1096] + line[1097:], line[:-1], "#" + line]
+    far = line[:5] + "##" + line[7:]
+    docs = spark.createDataFrame(list(enumerate([line, *edits, far])), "doc_id bigint, text string")
+    assert [r.n_dropped for r in lines.drop_repeated_lines(docs).orderBy("doc_id").collect()] == [0, 1, 1, 1, 1, 0]
+
+
+def test_lines_below_a_given_length_go_only_when_repeated_exactly(spark):
     docs = spark.createDataFrame([(1, "Share\n\nOne"), (2, " Share \n\nOnes\nOne")], "doc_id bigint, text string")
-    assert {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()} == {1: "Share\n\nOne", 2: "\nOnes"}
+    assert {r.doc_id: r.text for r in lines.drop_repeated_lines(docs, 5).collect()} == {1: "Share\n\nOne", 2: "\nOnes"}
 
 
 def test_contamination(spark):
