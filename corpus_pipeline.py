@@ -86,9 +86,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop documents of which a twentieth or more are benchmark passages."""
 
     def clean(rows: DataFrame) -> DataFrame:
-        rows = _numbered(spark, rows)
-        found = decontaminate.contamination(rows.select(F.col("row_key").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-        return rows.join(found.where("contaminated").select(F.col("doc_id").alias("row_key")), "row_key", "left_anti")
+        # Rows that share an id and a text share the verdict, so they need no keys of their own.
+        keyed = rows.withColumn("row_key", F.xxhash64("doc_id", "text"))
+        found = decontaminate.contamination(keyed.select(F.col("row_key").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+        return keyed.join(found.where("contaminated").select(F.col("doc_id").alias("row_key")), "row_key", "left_anti")
 
     return _aside(docs, clean)
 
