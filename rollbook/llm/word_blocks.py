@@ -8,10 +8,9 @@ the distinct words of a block. A block then leaves the task in two parts:
 * its texts as compressed word numbers (about a byte and a half per word);
 * one row for each distinct word: (block, number, word, uses).
 
-`word_table` groups the second part by word: one row for each distinct word
-of the corpus, with the places that wait for its value. Once the caller has
-computed a value for each word, `join_back` returns the values to their
-blocks, where the documents are read off by position.
+The caller computes a value for each distinct word of the second part, and
+`join_back` returns the values to their blocks, where the documents are read
+off by position.
 
 Both parts are computed from the same documents in separate passes, so the
 documents must come from a stored table or a checkpoint. The block key is a
@@ -29,7 +28,6 @@ import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollbook.llm.batches import hand_back, short
 
@@ -139,18 +137,6 @@ def block_vocabulary(docs: DataFrame, split_rest: Callable[[str], list[str]] | N
     return docs.mapInArrow(run, _WORDS)
 
 
-def word_table(vocabulary: DataFrame) -> DataFrame:
-    """One row for each distinct word: word, flagged_uses, places array<struct<block, number>>.
-
-    A word occurs once in a block, so the array is no longer than the number
-    of blocks, however frequent the word is.
-    """
-    return vocabulary.groupBy("word").agg(
-        F.sum("flagged_uses").alias("flagged_uses"),
-        F.collect_list(F.struct("block", "number")).alias("places"),
-    )
-
-
 def join_back(
     texts: DataFrame,
     values: DataFrame,

@@ -88,6 +88,17 @@ def test_scores_match_brute_force(docs):
         assert got[i].score == pytest.approx(brute_score(known, spelt[i]))
 
 
+def test_merging_in_several_steps_changes_nothing(docs, monkeypatch):
+    spread = docs.repartition(6).checkpoint()
+    scores = lambda: sorted(map(tuple, ppm.score(spread, F.col("doc_id") % 3 != 0).collect()))
+    at_once = scores()
+    monkeypatch.setattr(ppm, "FAN", 2)
+    monkeypatch.setattr(ppm, "BLOCK_BYTES", 2_000)
+    in_steps = scores()
+    assert [row[:5] for row in in_steps] == [row[:5] for row in at_once]
+    assert [row[5:] for row in in_steps] == [pytest.approx(row[5:]) for row in at_once]
+
+
 def test_word_order_changes_the_score(spark):
     rows = [(0, "the cat sat on a mat"), (1, "mat a on sat cat the")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
