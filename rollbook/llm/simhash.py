@@ -203,26 +203,24 @@ def _by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """(doc_id, fingerprint bigint, component_id) for each row of `docs` (doc_id, text).
 
-    component_id is the smallest doc_id that links reach, itself included.
+    component_id is the smallest doc_id that links reach, itself included; null
+    where no linked row has an id. Different texts under one id stay apart.
     """
     spark = docs.sparkSession
     folder = fresh_folder(spark, "near-duplicates")
     fingerprints(docs, shingle_words).write.parquet(f"{folder}/fingerprints")
     marked = spark.read.parquet(f"{folder}/fingerprints")
-    # One node for each distinct fingerprint, named by its smallest document.
-    firsts = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    firsts.write.parquet(f"{folder}/distinct")
+    # One node for each distinct fingerprint, so an id that repeats joins nothing.
+    marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).write.parquet(f"{folder}/distinct")
     nodes = spark.read.parquet(f"{folder}/distinct")
     links(nodes, max_bits).write.parquet(f"{folder}/links")
     found = spark.read.parquet(f"{folder}/links")
-    named = (
-        found.join(nodes.select(F.col("fingerprint").alias("src"), F.col("first").alias("a")), "src")
-        .join(nodes.select(F.col("fingerprint").alias("dst"), F.col("first").alias("b")), "dst")
-        .select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    )
-    linked = named.select(F.col("src").alias("node")).union(named.select("dst")).distinct()
-    labels = connected_components(linked, named).select(F.col("node").alias("first"), "label")
-    classes = nodes.join(labels, "first", "left").select("fingerprint", F.coalesce("label", "first").alias("component_id"))
+    linked = found.select(F.col("src").alias("node")).union(found.select("dst")).distinct()
+    labels = connected_components(linked, found).join(nodes.withColumnRenamed("fingerprint", "node"), "node")
+    # A hot label holds one row for each distinct fingerprint; the minimum combines them before the shuffle.
+    smallest = labels.groupBy("label").agg(F.min("first").alias("smallest"))
+    reached = labels.join(smallest, "label").select(F.col("node").alias("fingerprint"), "smallest")
+    classes = nodes.join(reached, "fingerprint", "left").select("fingerprint", F.coalesce("smallest", "first").alias("component_id"))
     return marked.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 

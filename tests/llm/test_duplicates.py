@@ -5,6 +5,7 @@ import random
 import numpy as np
 
 import pytest
+import xxhash
 
 from rollbook.llm import decontaminate, lines, simhash
 
@@ -36,6 +37,24 @@ def test_near_duplicates(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_under_one_id_link_nothing(spark):
+    """Three unrelated texts share an id; a fourth has none."""
+    rng = random.Random(5)
+    one, two, three, four = (" ".join(f"w{rng.randrange(500)}" for _ in range(100)) for _ in range(4))
+    rows = [(9, one), (2, one), (9, two), (5, two), (9, three), (None, four)]
+    found = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(2, 2), (5, 5), (9, 2), (9, 5), (9, 9), (None, None)}
+
+
+def test_fingerprint_by_its_definition():
+    words = "the cat sat on THE mat and The cat sat on it".split()
+    text = "  " + " \t".join(words) + "\n"
+    lowered = [w.lower() for w in words]
+    hashes = [xxhash.xxh64(" ".join(lowered[i : i + 3]).encode(), seed=42).intdigest() for i in range(len(words) - 2)]
+    want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+    assert simhash.fingerprint(text, 3) % 2**64 == want
+
+
 def test_links_across_shards(spark, monkeypatch):
     rng = np.random.default_rng(4)
     seeds = rng.integers(0, 2**63, 200)
