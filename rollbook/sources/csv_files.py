@@ -124,8 +124,8 @@ def _with_position(df: DataFrame) -> DataFrame:
     monotonically increasing id grows by one per row. Rows are counted per
     (file, split) in a small aggregate, a running total over each file's
     splits gives every split its offset, and the row's line is offset plus
-    its place in the split. No row is shuffled or sorted, however large one
-    file is.
+    its place in the split. That table has one small row for each split and is
+    broadcast, so no row of a file is shuffled or sorted, however large it is.
     """
     base = df.select(
         "*",
@@ -144,7 +144,7 @@ def _with_position(df: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
     )
     joined = base.join(
-        splits, (base["src_file"] == splits["_file"]) & (base["_block"] == splits["_split"]), "inner"
+        F.broadcast(splits), (base["src_file"] == splits["_file"]) & (base["_block"] == splits["_split"]), "inner"
     )
     line = (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("bigint")
     return joined.withColumn("src_line", line).drop("_block", "_seq", "_file", "_split", "_first", "_offset")

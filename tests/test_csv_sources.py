@@ -42,6 +42,20 @@ def test_large_files_without_line_breaks_are_split(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
 
 
+def test_rows_are_numbered_without_a_shuffle(spark, tmp_path):
+    # made-up exports for the test
+    _write(tmp_path / "n" / "a.csv", "id\n1\n2\n")
+    _write(tmp_path / "n" / "b.csv", "id,x\n1,a\n")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for files too large to broadcast
+    try:
+        df = read_csv_history(spark, str(tmp_path / "n" / "*.csv"))
+        assert "SortMergeJoin" not in df._jdf.queryExecution().executedPlan().toString()
+        assert df.where("cast(id as bigint) != src_line").isEmpty() and df.count() == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
 def test_history_of_no_files_is_none(spark, tmp_path):
     assert read_csv_history(spark, str(tmp_path / "none" / "*.csv")) is None
 
