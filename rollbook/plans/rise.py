@@ -10,7 +10,7 @@ lower-cased with each run of other characters turned into `_`.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,50 +71,66 @@ def _column_name(header: str) -> str:
 
 
 def cell(name: str) -> Column:
-    """Text of the cell whose header maps to column `name`, else NULL."""
-    hits = F.filter("cells", lambda c: c["name"] == F.lit(name))
-    return F.try_element_at(hits, F.lit(1))["value"]
+    """Text of the first cell whose header maps to column `name`, else NULL."""
+    place = F.array_position("names", F.lit(name)) - 1
+    return F.get("answers", place.cast("int"))["value"]
+
+
+def with_column_names(raw: DataFrame) -> DataFrame:
+    """Add `names`, the columns that the cells of `answers` feed, in their order.
+
+    The rows of a file share its headers, so each header is named once a file,
+    not once a cell. That table has a row for each file and is broadcast.
+    """
+    lists = raw.select(F.col("src_file").alias("_file"), F.col("answers.header").alias("_headers")).distinct()
+    headers = lists.select("_file", F.explode("_headers").alias("_header")).distinct()
+    named = headers.select("_file", "_header", column_name_of_header(F.col("_header")).alias("_name"))
+    named = named.groupBy("_file").agg(F.collect_list(F.struct("_header", "_name")).alias("_named"))
+    named = named.select("_file", F.col("_named._header").alias("_headers"), F.col("_named._name").alias("_names"))
+    joined = raw.join(F.broadcast(named), F.col("src_file") == F.col("_file"), "left")
+    place = lambda header: (F.array_position("_headers", header) - 1).cast("int")
+    names = F.transform("answers.header", lambda header: F.get("_names", place(header)))
+    return joined.select(*(raw[c] for c in raw.columns), names.alias("names"))
 
 
 def typed_rows(raw: DataFrame, subjects: Sequence[str]) -> DataFrame:
     """Every row of the given subjects' files, typed: subject and school year
-    from the path, integer state id and grade, cells named by column."""
-    return raw.select(
+    from the path, integer state id and grade, and the cells with the names of
+    their columns (see `cell`)."""
+    of_subjects = raw.where(subject_of_path("src_file").isin(list(subjects)))
+    return with_column_names(of_subjects).select(
         subject_of_path("src_file").alias("subject"),
         school_year_from_path("src_file").alias("school_year"),
         to_int_id("student_id").alias("ssid"),
         to_int_id("grade", "int").alias("grade"),
         F.col("enrolled_school").alias("school_name"),
-        F.transform(
-            "answers",
-            lambda a: F.struct(column_name_of_header(a["header"]).alias("name"), a["value"].alias("value")),
-        ).alias("cells"),
+        "names",
+        "answers",
         "src_file",
         "src_line",
-    ).where(F.col("subject").isin(list(subjects)))
+    )
 
 
-def result_rows(raw: DataFrame, subjects: Sequence[str]) -> DataFrame:
+def result_rows(raw: DataFrame, subjects: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
     """Rows of the given subjects' files as the loads keep them: integer
     state id and grade (rows lacking either dropped), the first row per
-    (subject, ssid, year, grade) in input order."""
+    (subject, ssid, year, grade) in input order.
+
+    `measures` are taken from the cells first, so that only they are shuffled."""
     rows = typed_rows(raw, subjects)
     rows = rows.where(F.col("ssid").isNotNull() & F.col("grade").isNotNull())
-    return keep_first(rows, ["subject", "ssid", "school_year", "grade"])
+    context = ["subject", *KEY, "school_name", "src_file", "src_line"]
+    rows = rows.select(*context, *(value.alias(name) for name, value in measures.items()))
+    return keep_first(rows, ["subject", *KEY])
 
 
 def subject_batch(raw: DataFrame, subject: str) -> DataFrame:
     """One subject's fact rows: scale score, levels, and the rank pair of the
     scale score within (year, school, grade)."""
     spec: TableSpec = SUBJECT_SPECS[subject]
-    rows = result_rows(raw, [subject])
-    levels = [performance_level(cell("performance")).alias("performance")]
-    levels += [
-        performance_level(cell(f"{s}_performance")).alias(f"{s}_performance")
-        for s in RISE_STRANDS[subject]
-    ]
-    typed = rows.select(*KEY, "school_name", to_number(cell("scale_score")).alias("scale_score"), *levels)
-    ranked = add_rank_pair(typed, "scale_score", list(COHORT))
+    levels = ["performance", *(f"{s}_performance" for s in RISE_STRANDS[subject])]
+    measures = {"scale_score": to_number(cell("scale_score")), **{c: performance_level(cell(c)) for c in levels}}
+    ranked = add_rank_pair(result_rows(raw, [subject], measures), "scale_score", list(COHORT))
     return ranked.select(*spec.column_names)
 
 
@@ -127,8 +143,6 @@ def writing_batch(raw: DataFrame) -> DataFrame:
     is. An empty or missing total becomes composition + conventions (NULL
     unless both are numbers); a non-numeric total stays and reads as NULL.
     """
-    rows = result_rows(raw, ["writing"])
-
     def filled(c: Column) -> Column:
         return c.isNotNull() & (F.trim(c) != "")
 
@@ -139,20 +153,19 @@ def writing_batch(raw: DataFrame) -> DataFrame:
     total = F.coalesce(cell("score"), cell("scale_score"))
     writing_score = F.when(filled(total), to_number(total)).otherwise(composition + conventions)
     prompt = F.when(filled(inf_comp), F.lit("informative")).when(filled(arg_comp), F.lit("argument"))
-    rubric = [
-        to_number(cell(_column_name(f"{t}: {header}"))).alias(f"{t}_{suffix}")
+    rubric = {
+        f"{t}_{suffix}": to_number(cell(_column_name(f"{t}: {header}")))
         for t in WRITING_RUBRIC_TYPES
         for header, suffix in WRITING_TRAIT_HEADERS.items()
-    ]
-    out = rows.select(
-        *KEY, "school_name",
-        writing_score.alias("writing_score"),
-        *rubric,
-        composition.alias("composition_score"),
-        conventions.alias("conventions_score"),
-        prompt.alias("writing_prompt_type"),
-    )
-    return out.select(*FACT_RISE_WRITING.column_names)
+    }
+    measures = {
+        "writing_score": writing_score,
+        **rubric,
+        "composition_score": composition,
+        "conventions_score": conventions,
+        "writing_prompt_type": prompt,
+    }
+    return result_rows(raw, ["writing"], measures).select(*FACT_RISE_WRITING.column_names)
 
 
 def load_rise(

@@ -89,3 +89,25 @@ def test_upsert_rewrites_only_the_batch_years(spark):
     latest = store.commits(spec)[-1]
     assert store.fs.list_dirs(f"{store.table_dir(spec)}/{latest}") == ["y=25-26"]
     assert sorted(tuple(r) for r in store.read(spec).collect()) == [(1, "24-25", 1), (1, "25-26", 3)]
+
+
+def test_headers_are_named_once_a_file(spark):
+    """Not once a cell: a state-test file has many rows and few headers."""
+    # made-up results for the test; the rows of a file may lack cells, in any order
+    raw = spark.createDataFrame(
+        [
+            ("rise/25-26/ela3.csv", 2, "1", "3", "S", [("Summative: ELA Grade 3 Scale Score", "7"), ("Reading: Literature Performance", "2")]),
+            ("rise/25-26/ela3.csv", 3, "2", "3", "S", [("Reading: Literature Performance", "3"), ("Summative: ELA Grade 3 Scale Score", "9")]),
+            ("rise/25-26/ela4.csv", 2, "3", "4", "S", [("Summative: ELA Grade 4 Scale Score", "5")]),
+            ("rise/25-26/ela5.csv", 2, "4", "5", "S", []),
+        ],
+        "src_file string, src_line bigint, student_id string, grade string, enrolled_school string, "
+        "answers array<struct<header:string,value:string>>",
+    )
+    from rollbook.plans import rise
+
+    batch = rise.subject_batch(raw, "ela")
+    assert "regexp_replace(lambda" not in batch._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r["ssid"], r["scale_score"], r["reading_literature_performance"]) for r in batch.collect()) == [
+        (1, 7.0, 2), (2, 9.0, 3), (3, 5.0, None), (4, None, None)
+    ]
