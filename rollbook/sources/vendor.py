@@ -17,6 +17,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.session import fresh_folder
 from rollbook.sources.csv_files import NA_TOKENS, column_named, read_csv_cells, read_csv_history
 from rollbook.warehouse.tables import FACT_ACADIENCE_MATH, FACT_ACADIENCE_READING
 
@@ -76,7 +77,18 @@ def _expected(feed: str) -> list[str]:
 
 
 def read_vendor_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """The landed table of `feed`, read from the CSV files below `folder`."""
+    """The landed table of `feed`, read from the CSV files below `folder`.
+
+    One task reads each file, since cells may hold line breaks, and a load reads
+    its input several times. So the files are read once, into a Parquet table in
+    the session's shared folder, which all later steps share among their tasks.
+    """
+    landed = f"{fresh_folder(spark, 'vendor-feed')}/{feed}.parquet"
+    _parsed_feed(spark, folder, feed).write.parquet(landed)
+    return spark.read.parquet(landed)
+
+
+def _parsed_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     pattern = f"{folder.rstrip('/')}/{FILE_PATTERNS[feed]}"
     preamble = PREAMBLE_LINES.get(feed, 0)
     is_sheet = feed == "toscrf_scores"
