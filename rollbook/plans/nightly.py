@@ -171,6 +171,15 @@ def raw_snapshot_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_snapshot(store, sis.RAW_SNAPSHOT, raw, keep_all=True)
 
 
+def compare_bags(a: DataFrame, b: DataFrame) -> tuple[int, int, bool]:
+    """Rows of `a`, rows of `b`, and whether both hold the same rows equally often, in one pass."""
+    columns = [F.col(f"`{c}`") for c in a.columns]
+    both = a.select(*columns, F.lit(1).alias("_a"), F.lit(0).alias("_b")).union(b.select(*columns, F.lit(0), F.lit(1)))
+    each = both.groupBy(*columns).agg(F.sum("_a").alias("_a"), F.sum("_b").alias("_b"))
+    found = each.agg(F.sum("_a"), F.sum("_b"), F.count_if(F.col("_a") != F.col("_b"))).first()
+    return found[0] or 0, found[1] or 0, found[2] == 0
+
+
 RESTART_FEEDS = ("sis", "attendance", "acadience", "rise")
 
 
@@ -205,9 +214,7 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     specs = {**{name: ALL_TABLES[name] for name in tables}, **snapshots}
     rows = []
     for name, spec in specs.items():
-        a, b = clean.read(spec), stopped.read(spec)
-        same = a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
-        rows.append((name, a.count(), b.count(), same))
+        rows.append((name, *compare_bags(clean.read(spec), stopped.read(spec))))
     return spark.createDataFrame(rows, "table_name string, clean_rows bigint, rerun_rows bigint, identical boolean")
 
 

@@ -45,3 +45,11 @@ def test_failing_feeds_are_isolated_and_the_run_exits_non_zero(spark, odd_dir):
     for spec in (DIM_SCHOOLS, DIM_STUDENTS, FACT_ACADIENCE_PM):
         assert store.read(spec).count() == 0
     assert store.read(FACT_ATTENDANCE_DAILY).count() > 0
+
+
+def test_warehouses_are_compared_as_bags(spark):
+    # made-up rows for the test
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (None, None)], "k int, v string")
+    assert nightly.compare_bags(rows, rows) == (3, 3, True)
+    assert nightly.compare_bags(rows, rows.distinct().union(rows.where("k is null"))) == (3, 3, False)
+    assert nightly.compare_bags(rows, rows.limit(0)) == (3, 0, False)
